@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetstream.operators import frames as fr
 from fleetstream.operators import history as hist
@@ -38,6 +39,14 @@ from fleetstream.streaming import rollup as srl
 from fleetstream.streaming import transcode as stc
 from fleetstream.sources.topic import stream_frames, stream_messages
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("record_ts", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 # The insert time that sink_rows stamps when the caller fixes the clock.
 SINK_CLOCK = dt.datetime(2025, 3, 4, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -313,13 +322,13 @@ def console_output(spark, tables_dir):
 
 def quarantine_job(spark, tables_dir):
     run, _ = _rollup_job(spark, tables_dir, console=False)
-    return read_batch_table(spark, run.quarantine_table).select("partition", "offset", "record_ts", "value", "reason")
+    return read_batch_table(spark, run.quarantine_table, schema=QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def write_accounting(spark, tables_dir):
     """Counts of one rollup run: rows read, records, rejected, accepted, windows, late."""
     run, counts = _rollup_job(spark, tables_dir, console=False)
-    rejected = read_batch_table(spark, run.quarantine_table).count()
+    rejected = read_batch_table(spark, run.quarantine_table, schema=QUARANTINE_SCHEMA).count()
     row = (
         int(counts["rows_read"]), int(counts["accepted"]) + int(rejected), int(rejected),
         int(counts["accepted"]), int(counts["windows_written"]), int(counts["late_dropped"]),

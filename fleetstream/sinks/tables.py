@@ -29,8 +29,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_batch_table(spark: SparkSession, path: str, keep_batch_id: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_batch_table(spark: SparkSession, path: str, keep_batch_id: bool = False, schema=None) -> DataFrame:
+    """Read a batch table back; with ``schema``, a table no batch has written
+    to yet reads as empty."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if schema is not None and not _exists(spark, path):
+        df = spark.createDataFrame([], schema)
+    else:
+        df = reader.parquet(path)
     return df if keep_batch_id else df.drop(BATCH_COL)
 
 
@@ -50,7 +56,8 @@ class BatchTable:
     def _earlier_keys(self, spark, batch: DataFrame, batch_id: int) -> DataFrame | None:
         if not _exists(spark, self.path):
             return None
-        table = spark.read.parquet(self.path).filter(F.col(BATCH_COL) < F.lit(batch_id))
+        schema = batch.withColumn(BATCH_COL, F.lit(0).cast("long")).schema
+        table = spark.read.schema(schema).parquet(self.path).filter(F.col(BATCH_COL) < F.lit(batch_id))
         if self.range_col and self.group_col:
             bounds = batch.groupBy(self.group_col).agg(
                 F.min(self.range_col).alias("lo"), F.max(self.range_col).alias("hi")
@@ -87,8 +94,8 @@ class BatchTable:
             out.unpersist()
         return n
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_batch_table(spark, self.path)
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        return read_batch_table(spark, self.path, schema=schema)
 
 
 def table_dir(root: str, name: str) -> str:

@@ -2,6 +2,10 @@ import os
 
 import pytest
 
+# Python workers need the package too; they inherit PYTHONPATH from the JVM.
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_REPO, os.environ.get("PYTHONPATH", "")) if p)
+
 from fleetstream.session import build_session
 
 
