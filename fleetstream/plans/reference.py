@@ -33,9 +33,13 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for ``name``, with the base relations in front."""
-    body = _read(name).strip().rstrip(";")
+    lines = [ln for ln in _read(name).strip().rstrip(";").splitlines() if not ln.lstrip().startswith("--")]
+    body = "\n".join(lines).strip()
     ctes = []
     for rel, sql in BASE_RELATIONS.items():
         text = _read(rel) if sql is None else sql
         ctes.append(f"{rel} AS (\n{text.strip().rstrip(';')}\n)")
+    if body[:4].upper() == "WITH":
+        # The statement's own common table expressions follow the base ones.
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + body
