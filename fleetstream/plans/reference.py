@@ -33,7 +33,12 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for ``name``, with the base relations in front."""
-    lines = [ln for ln in _read(name).strip().rstrip(";").splitlines() if not ln.lstrip().startswith("--")]
+    return with_base_relations(_read(name))
+
+
+def with_base_relations(statement: str) -> str:
+    """Put the base relations in front of a statement that uses them."""
+    lines = [ln for ln in statement.strip().rstrip(";").splitlines() if not ln.lstrip().startswith("--")]
     body = "\n".join(lines).strip()
     ctes = []
     for rel, sql in BASE_RELATIONS.items():

@@ -28,14 +28,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow scan at least one partition per core before heavy parsing.
+
+    A landed table kept in a few large files scans as a few tasks, and the
+    JSON or protobuf parse that follows would then use a few cores.  When the
+    scan has fewer partitions than the session's default parallelism, the raw
+    rows are redistributed round-robin first.  A table large enough to matter
+    scans as many more partitions than that, so it is never shuffled here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed JSON topic as envelope rows (copies not yet removed)."""
-    return read_table(spark, tables_dir, MESSAGES_TABLE).select(*ENVELOPE_SCHEMA.fieldNames())
+    return spread(read_table(spark, tables_dir, MESSAGES_TABLE).select(*ENVELOPE_SCHEMA.fieldNames()))
 
 
 def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed binary topic as envelope rows with a BINARY value."""
-    return read_table(spark, tables_dir, FRAMES_TABLE).select(*FRAME_SCHEMA.fieldNames())
+    return spread(read_table(spark, tables_dir, FRAMES_TABLE).select(*FRAME_SCHEMA.fieldNames()))
 
 
 def distinct_records(envelopes: DataFrame, *keep_together: str) -> DataFrame:
