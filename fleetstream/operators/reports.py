@@ -148,10 +148,11 @@ def reject_reason_counts(rejected: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Messages published more than once: equal value text and record time at
-    several offsets.  ``records`` may still hold landing copies; they share the
-    group key, so one exchange on (value, record_ts) serves the dedup too."""
+    several offsets.  ``records`` may still hold landing copies; both steps
+    (one row per record, then one per payload) are aggregates that combine
+    map-side, so a payload repeated very many times is not a hot task."""
     rec = records.filter(F.col("value").isNotNull()).select("partition", "offset", "record_ts", "value")
-    rec = rec.repartition("value", "record_ts").dropDuplicates(["value", "record_ts", "partition", "offset"])
+    rec = rec.dropDuplicates(["partition", "offset"])
     groups = rec.groupBy("value", "record_ts").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("partition", "offset")).alias("first")
     )

@@ -40,16 +40,17 @@ def window_averages(
     """Average each vehicle's metrics per tumbling window of ``time_col``.
 
     ``readings`` may still hold landing copies (same ``partition, offset``).
-    Copies share the vehicle and the window, so with ``drop_copies`` the rows
-    are hash-partitioned once on (vehicle_id, window) and both the dedup and
-    the aggregate run inside that partitioning: a single exchange.  Streams
-    drop copies before the watermark instead and pass ``drop_copies=False``.
+    With ``drop_copies`` they are removed by an aggregate on the record key,
+    which combines copies inside each task before its exchange, so even a
+    record landed a billion times costs one row per task.  The averages are
+    then a second aggregate that also combines map-side, so no single
+    vehicle or window becomes a hot task.  Streams drop copies before the
+    watermark instead and pass ``drop_copies=False``.
     """
-    df = readings.withColumn("window", F.window(time_col, _duration(window_seconds)))
+    df = readings
     if drop_copies:
-        df = df.repartition("vehicle_id", "window").dropDuplicates(
-            ["vehicle_id", "window", "partition", "offset"]
-        )
+        df = df.dropDuplicates(["partition", "offset"])
+    df = df.withColumn("window", F.window(time_col, _duration(window_seconds)))
     agg = df.groupBy("vehicle_id", "window").agg(*metric_means())
     return agg.select(
         "vehicle_id",

@@ -106,6 +106,18 @@ class RollupRun:
     def quarantine_table(self) -> str:
         return os.path.join(self.root, "quarantine")
 
+    @property
+    def late_table(self) -> str:
+        return os.path.join(self.root, "late_readings")
+
+    @property
+    def watermark_table(self) -> str:
+        return os.path.join(self.root, "_watermarks")
+
+    @property
+    def late_checkpoint(self) -> str:
+        return os.path.join(self.root, "_checkpoints", "late")
+
     @property
     def rollup_checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoints", "rollup")
@@ -156,6 +168,64 @@ def quarantine_writer(run: RollupRun):
     return write
 
 
+LATE_COLUMNS = ("partition", "offset", "vehicle_id", "record_ts", "window_start", "watermark")
+
+
+def late_side_writer(run: RollupRun, window_seconds: int, delay_seconds: int):
+    """``foreachBatch`` function keeping the readings a watermark drops.
+
+    The watermark in force for a batch is the largest record time of all
+    earlier batches minus the delay, as in Spark's own stateful operators.
+    Each batch's largest record time goes to a tiny table keyed by batch id,
+    so a retried batch sees the same watermark.  A reading is kept when its
+    window ends at or before that watermark.
+    """
+    from pyspark.sql import types as T
+
+    late = BatchTable(run.late_table, key_cols=("partition", "offset"), partition_cols=("partition",),
+                      skip_existing=True, range_col="offset", group_col="partition")
+    marks = BatchTable(run.watermark_table)
+    mark_schema = T.StructType([T.StructField("max_us", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        from fleetstream.sinks.tables import read_batch_table
+
+        earlier = read_batch_table(spark, run.watermark_table, keep_batch_id=True, schema=mark_schema)
+        best = earlier.filter(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_us")).first()[0]
+        if best is not None:
+            wm_us = best - delay_seconds * 1_000_000
+            size_us = window_seconds * 1_000_000
+            wstart_us = F.floor(F.unix_micros("record_ts") / F.lit(size_us)).cast("long") * F.lit(size_us)
+            dropped = batch.filter(wstart_us + F.lit(size_us) <= F.lit(wm_us)).select(
+                "partition", "offset", "vehicle_id", "record_ts",
+                F.timestamp_micros(wstart_us).alias("window_start"),
+                F.timestamp_micros(F.lit(wm_us)).alias("watermark"),
+            )
+            late.write(dropped, batch_id)
+        marks.write(batch.agg(F.max(F.unix_micros("record_ts")).alias("max_us")).filter(F.col("max_us").isNotNull()), batch_id)
+
+    return write
+
+
+def start_late_side_output(
+    envelope_stream: DataFrame,
+    run: RollupRun,
+    window_seconds: int = DEFAULT_WINDOW_SECONDS,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    available_now: bool = True,
+):
+    """A query beside the rollup that writes, instead of losing, the readings
+    whose window had closed when they arrived."""
+    rd = readings(parse_records(envelope_stream))
+    writer = rd.writeStream.foreachBatch(late_side_writer(run, window_seconds, delay_seconds)).option(
+        "checkpointLocation", run.late_checkpoint
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_rollup_job(
     envelope_stream: DataFrame,
     run: RollupRun,

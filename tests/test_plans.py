@@ -13,7 +13,9 @@ def test_rollup_plan_parses_once_without_python(spark, sf01):
     assert plan.count("from_json(") == 1
     physical = _plan(df)
     assert "EvalPython" not in physical and "PythonUDF" not in physical
-    assert physical.count("hashpartitioning(") == 1
+    # Copies dropped on the record key, then the averages: both combine map-side.
+    assert physical.count("hashpartitioning(") == 2
+    assert physical.count("partial_") >= 2
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf01):

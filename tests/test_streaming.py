@@ -35,3 +35,19 @@ def test_watermark_sequence_across_restarts(spark):
     }
     assert out == {0: (20.0, 3), 5: (100.0, 1), 10: (250.0, 2)}
     assert read_batch_table(spark, run.rollup_table).count() == 3
+
+
+def test_late_side_output_keeps_dropped_readings(spark):
+    root = new_work_dir(spark, "test-late-side")
+    source = os.path.join(root, "source")
+    run = srl.RollupRun(os.path.join(root, "job"))
+    offset = 0
+    for rows in DELIVERIES[:7]:
+        env = [(0, offset + i, T0 + dt.timedelta(seconds=s), _value(s, v)) for i, (s, v) in enumerate(rows)]
+        offset += len(rows)
+        spark.createDataFrame(env, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        srl.start_late_side_output(stream_messages(spark, source, name="*"), run).awaitTermination()
+    late = read_batch_table(spark, run.late_table).collect()
+    # Files 4 and 5 arrive after the watermark reached 5 s: window [0, 5) had closed.
+    assert sorted(r["offset"] for r in late) == [5, 6]
+    assert {int((r["watermark"].replace(tzinfo=dt.timezone.utc) - T0).total_seconds()) for r in late} == {5}
