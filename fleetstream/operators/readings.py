@@ -36,7 +36,7 @@ def parse_records(envelopes: DataFrame) -> DataFrame:
     ).withColumn("msg", F.col("msg").dropFields(CORRUPT))
 
 
-def route(parsed: DataFrame, keep: Column, *columns) -> DataFrame:
+def route(parsed: DataFrame, keep: Column, *columns, carry=("partition", "offset")) -> DataFrame:
     """Rows of ``parsed`` where ``keep`` holds, projected to ``columns``.
 
     A plain ``filter`` would be pushed below the projection that parses the
@@ -44,9 +44,21 @@ def route(parsed: DataFrame, keep: Column, *columns) -> DataFrame:
     projection.  Routing through ``inline`` of a zero- or one-element array
     keeps the parse in a single projection: each record is parsed once, and
     later filters on reading columns stay above the generator.
+
+    ``columns`` are column names or ``(name, Column)`` pairs.  Names listed in
+    ``carry`` pass through the generator unchanged, so a partitioning on the
+    record key survives it.
     """
-    cols = [c if isinstance(c, Column) else F.col(c) for c in columns]
-    return parsed.select(F.inline(F.when(keep, F.array(F.struct(*cols))).otherwise(F.array())))
+    names, passed, made = [], [], []
+    for c in columns:
+        name, expr = (c, None) if isinstance(c, str) else c
+        names.append(name)
+        if expr is None and name in carry:
+            passed.append(name)
+        else:
+            made.append((F.col(name) if expr is None else expr).alias(name))
+    gen = F.inline(F.when(keep, F.array(F.struct(*made))).otherwise(F.array()))
+    return parsed.select(*passed, gen).select(*names)
 
 
 def accepted(parsed: DataFrame, *columns) -> DataFrame:
@@ -71,9 +83,15 @@ def reading_columns(msg: str = "msg") -> dict[str, Column]:
     return {name: cols[name].alias(name) for name in READING_COLUMNS}
 
 
+def reading_select(msg: str = "msg") -> list:
+    """Reading columns for ``route``: the record key by name, the rest computed."""
+    cols = reading_columns(msg)
+    return [name if name in ("partition", "offset") else (name, cols[name]) for name in READING_COLUMNS]
+
+
 def readings(parsed: DataFrame) -> DataFrame:
     """Accepted records as flat readings; landing copies are still present."""
-    return accepted(parsed, *reading_columns().values())
+    return accepted(parsed, *reading_select())
 
 
 def parse_readings(envelopes: DataFrame) -> DataFrame:

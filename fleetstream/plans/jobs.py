@@ -63,7 +63,7 @@ def run_transcode(spark: SparkSession, frames: DataFrame, out_root: str) -> dict
     try:
         good = distinct_records(route(
             decoded, F.col("reason").isNull(), "partition", "offset", "record_ts",
-            message_to_json(F.col("msg")).alias("value"),
+            ("value", message_to_json(F.col("msg"))),
         ))
         json_path = os.path.join(out_root, "json_topic")
         write_partitioned(good, json_path, "partition")

@@ -71,7 +71,7 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct accepted records with their full parsed message."""
     parsed = parse_records(read_messages(spark, tables_dir))
     kept = accepted(parsed, "partition", "offset", "record_ts", "payload_ts",
-                    F.col("msg.vehicleId").alias("vehicle_id"), "msg")
+                    ("vehicle_id", F.col("msg.vehicleId")), "msg")
     return _distinct(kept)
 
 
@@ -80,6 +80,15 @@ def _rollups(spark: SparkSession, tables_dir: str, window_seconds: int = 5, time
     return ro.window_averages(rd, window_seconds, time_col)
 
 
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed JSON topic as a file stream, spread over the session's cores."""
+    return stream_messages(spark, tables_dir, spread_to=spark.sparkContext.defaultParallelism)
+
+
+def _frame_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_frames(spark, tables_dir, spread_to=spark.sparkContext.defaultParallelism)
+
+
 # -- parsing -----------------------------------------------------------------
 
 def topic_scan(spark, tables_dir):
@@ -295,18 +304,18 @@ def _stream_to_table(df: DataFrame, spark: SparkSession, purpose: str) -> DataFr
 
 
 def stream_window_averages(spark, tables_dir):
-    return _stream_to_table(srl.stream_window_averages(stream_messages(spark, tables_dir)), spark, "stream_window_averages")
+    return _stream_to_table(srl.stream_window_averages(_message_stream(spark, tables_dir)), spark, "stream_window_averages")
 
 
 def stream_fleet_window_averages(spark, tables_dir):
     return _stream_to_table(
-        srl.stream_fleet_window_averages(stream_messages(spark, tables_dir)), spark, "stream_fleet_window_averages"
+        srl.stream_fleet_window_averages(_message_stream(spark, tables_dir)), spark, "stream_fleet_window_averages"
     )
 
 
 def _rollup_job(spark, tables_dir, console: bool = True):
     run = srl.RollupRun(new_work_dir(spark, "rollup_job"))
-    counts = srl.run_rollup_job(spark, stream_messages(spark, tables_dir), run, console=console)
+    counts = srl.run_rollup_job(spark, _message_stream(spark, tables_dir), run, console=console)
     return run, counts
 
 
@@ -339,7 +348,7 @@ def stream_late_side_output(spark, tables_dir):
     from fleetstream.sinks.tables import read_batch_table
 
     run = srl.RollupRun(new_work_dir(spark, "stream_late_side_output"))
-    srl.start_late_side_output(stream_messages(spark, tables_dir), run).awaitTermination()
+    srl.start_late_side_output(_message_stream(spark, tables_dir), run).awaitTermination()
     return read_batch_table(spark, run.late_table, schema=LATE_SCHEMA).select(*srl.LATE_COLUMNS)
 
 
@@ -378,7 +387,7 @@ def topic_publish(spark, tables_dir):
 
 def transcode_stream_job(spark, tables_dir):
     run = stc.TranscodeRun(new_work_dir(spark, "transcode_stream_job"))
-    stc.start_transcode_job(stream_frames(spark, tables_dir), run).awaitTermination()
+    stc.start_transcode_job(_frame_stream(spark, tables_dir), run).awaitTermination()
     return read_batch_table(spark, run.json_table).select("partition", "offset", "record_ts", "value")
 
 

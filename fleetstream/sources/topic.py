@@ -34,12 +34,15 @@ def spread(df: DataFrame) -> DataFrame:
     A landed table kept in a few large files scans as a few tasks, and the
     JSON or protobuf parse that follows would then use a few cores.  When the
     scan has fewer partitions than the session's default parallelism, the raw
-    rows are redistributed round-robin first.  A table large enough to matter
-    scans as many more partitions than that, so it is never shuffled here.
+    rows are hash-partitioned on the record key ``(partition, offset)`` first:
+    deterministic on retry, and already the distribution that dropping
+    landing copies needs, so that later exchange disappears.  A table large
+    enough to matter scans as many more partitions than that, so it is never
+    shuffled here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "partition", "offset")
     return df
 
 
@@ -64,7 +67,8 @@ def distinct_records(envelopes: DataFrame, *keep_together: str) -> DataFrame:
     return envelopes.dropDuplicates([*keep_together, "partition", "offset"])
 
 
-def _file_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger=None) -> DataFrame:
+def _file_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger=None,
+                 spread_to: int | None = None) -> DataFrame:
     # A file stream reads a directory; the glob keeps it to one table's files.
     reader = (
         spark.readStream.schema(schema)
@@ -72,34 +76,48 @@ def _file_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_fi
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    df = reader.parquet(tables_dir)
+    if spread_to:
+        # Few large files per micro-batch would parse in few tasks.
+        df = df.repartition(spread_to)
+    return df
 
 
-def stream_messages(spark: SparkSession, source_dir: str, name: str = MESSAGES_TABLE, max_files_per_trigger=None) -> DataFrame:
+def stream_messages(spark: SparkSession, source_dir: str, name: str = MESSAGES_TABLE, max_files_per_trigger=None,
+                    spread_to: int | None = None) -> DataFrame:
     """The JSON topic as a stream over landed Parquet files named ``<name>.parquet``.
 
     Each new file in ``source_dir`` is a new delivery; the first micro-batch
     takes every file present at start (unless ``max_files_per_trigger``).
+    ``spread_to`` redistributes each micro-batch's rows over that many tasks
+    before parsing, for deliveries of a few large files.
     """
-    return _file_stream(spark, source_dir, name, ENVELOPE_SCHEMA, max_files_per_trigger)
+    return _file_stream(spark, source_dir, name, ENVELOPE_SCHEMA, max_files_per_trigger, spread_to)
 
 
-def stream_frames(spark: SparkSession, source_dir: str, name: str = FRAMES_TABLE, max_files_per_trigger=None) -> DataFrame:
+def stream_frames(spark: SparkSession, source_dir: str, name: str = FRAMES_TABLE, max_files_per_trigger=None,
+                  spread_to: int | None = None) -> DataFrame:
     """The binary topic as a stream over landed Parquet files."""
-    return _file_stream(spark, source_dir, name, FRAME_SCHEMA, max_files_per_trigger)
+    return _file_stream(spark, source_dir, name, FRAME_SCHEMA, max_files_per_trigger, spread_to)
 
 
-def kafka_stream_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> dict:
+def kafka_stream_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+                         min_partitions: int | None = None) -> dict:
     """Options for ``spark.readStream.format("kafka")``: one topic from the start.
 
     Broker and topic are settings supplied by the caller, never constants.
+    ``min_partitions`` splits large topic partitions into more Spark tasks,
+    so a topic with few partitions still parses on many cores.
     """
-    return {
+    opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
+    return opts
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, binary: bool = False, streaming: bool = True) -> DataFrame:

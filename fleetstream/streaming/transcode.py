@@ -49,7 +49,7 @@ def transcode_writer(run: TranscodeRun):
         decoded = decode_all(batch).persist()
         try:
             good = route(decoded, F.col("reason").isNull(), "partition", "offset", "record_ts",
-                         message_to_json(F.col("msg")).alias("value"))
+                         ("value", message_to_json(F.col("msg"))))
             bad = route(decoded, F.col("reason").isNotNull(), "partition", "offset", "record_ts", "value", "reason")
             out.write(good, batch_id)
             quarantine.write(bad, batch_id)
