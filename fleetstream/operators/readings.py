@@ -28,12 +28,17 @@ def parse_records(envelopes: DataFrame) -> DataFrame:
     malformed, missing_vehicle_id, bad_timestamp, non_finite_metric.
     """
     parsed = envelopes.select(
-        "partition", "offset", "record_ts", "value", parse_message(F.col("value")).alias("msg")
+        "partition", "offset", "record_ts", "value", parse_message(F.col("value")).alias("_m")
+    )
+    # Device time is its own projection step: the reason refers to it inside
+    # a CASE branch, where common subexpressions are not shared.
+    timed = parsed.select("*", parse_device_time(F.col("_m.timestamp")).alias("payload_ts"))
+    return timed.select(
+        "partition", "offset", "record_ts", "value",
+        F.col("_m").dropFields(CORRUPT).alias("msg"),
+        "payload_ts",
+        reject_reason(F.col("value"), F.col("_m"), F.col("payload_ts")).alias("reason"),
     )
-    with_ts = parsed.withColumn("payload_ts", parse_device_time(F.col("msg.timestamp")))
-    return with_ts.withColumn(
-        "reason", reject_reason(F.col("value"), F.col("msg"), F.col("payload_ts"))
-    ).withColumn("msg", F.col("msg").dropFields(CORRUPT))
 
 
 def route(parsed: DataFrame, keep: Column, *columns, carry=("partition", "offset")) -> DataFrame:
@@ -58,7 +63,8 @@ def route(parsed: DataFrame, keep: Column, *columns, carry=("partition", "offset
         else:
             made.append((F.col(name) if expr is None else expr).alias(name))
     gen = F.inline(F.when(keep, F.array(F.struct(*made))).otherwise(F.array()))
-    return parsed.select(*passed, gen).select(*names)
+    out = parsed.select(*passed, gen)
+    return out if out.columns == names else out.select(*names)
 
 
 def accepted(parsed: DataFrame, *columns) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.schema import AVG_COLUMNS, METRIC_COLUMNS, ROLLUP_COLUMNS
+from fleetstream.sources.topic import distinct_records
 
 DEFAULT_WINDOW_SECONDS = 5
 
@@ -49,7 +50,7 @@ def window_averages(
     """
     df = readings
     if drop_copies:
-        df = df.dropDuplicates(["partition", "offset"])
+        df = distinct_records(df)
     df = df.withColumn("window", F.window(time_col, _duration(window_seconds)))
     agg = df.groupBy("vehicle_id", "window").agg(*metric_means())
     return agg.select(
@@ -85,11 +86,11 @@ def fleet_window_averages(readings: DataFrame, window_seconds: int = DEFAULT_WIN
     """Fleet-wide load per window: distinct vehicles, readings, and the means of
     speed, rpm and engine temperature over readings (DOUBLE).
 
-    Copies are dropped on ``(partition, offset)``, which spreads evenly, and the
+    Copies are dropped on the record key, which spreads evenly, and the
     per-window aggregate then combines map-side before its small exchange.
     """
     if drop_copies:
-        readings = readings.dropDuplicates(["partition", "offset"])
+        readings = distinct_records(readings)
     w = F.window("record_ts", _duration(window_seconds))
     agg = readings.groupBy(w.alias("window")).agg(
         F.count_distinct("vehicle_id").alias("vehicles"),

@@ -56,15 +56,17 @@ def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, FRAMES_TABLE).select(*FRAME_SCHEMA.fieldNames()))
 
 
-def distinct_records(envelopes: DataFrame, *keep_together: str) -> DataFrame:
-    """One row per ``(partition, offset)``.
-
-    Copies of a record are identical rows, so any copy will do.  Extra column
-    names in ``keep_together`` join the dedup key; pass the keys of a later
-    grouping that the copies share (for example ``vehicle_id``) so one
-    exchange serves both the dedup and that grouping.
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per record ``(partition, offset)``; copies are identical rows.
+
+    The dedup is an aggregate on the record key, which combines copies inside
+    each task before its exchange, so even a record landed very many times
+    costs one row per task.  It keeps the values as they are: a whole-row
+    ``distinct`` would normalize ``-0.0`` to ``0.0`` in its grouping keys.
+    When the rows are already hash-partitioned on the record key, no
+    exchange is added.
     """
-    return envelopes.dropDuplicates([*keep_together, "partition", "offset"])
+    return records.dropDuplicates(["partition", "offset"])
 
 
 def _file_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger=None,

@@ -118,3 +118,9 @@ def test_accepted_and_rejected_partition_the_records(spark, sf001):
     assert good.intersect(bad).count() == 0
     assert good.union(bad).count() == records.count()
     assert not any(math.isnan(r[0]) for r in parse_readings(env).select("speed").collect())
+
+
+def test_negative_zero_survives_dedup(spark):
+    rows = [(0, 0, '{"vehicleId":"A","telemetry":{"speed":-0.0},' + GOOD_TS + '}')] * 2
+    got = parse_readings(envelopes(spark, rows)).collect()
+    assert len(got) == 1 and str(got[0]["speed"]) == "-0.0"
