@@ -355,7 +355,7 @@ def stream_late_side_output(spark, tables_dir):
 def write_accounting(spark, tables_dir):
     """Counts of one rollup run: rows read, records, rejected, accepted, windows, late."""
     run, counts = _rollup_job(spark, tables_dir, console=False)
-    rejected = read_batch_table(spark, run.quarantine_table, schema=QUARANTINE_SCHEMA).count()
+    rejected = counts["rejected"]
     row = (
         int(counts["rows_read"]), int(counts["accepted"]) + int(rejected), int(rejected),
         int(counts["accepted"]), int(counts["windows_written"]), int(counts["late_dropped"]),
@@ -381,8 +381,13 @@ def transcode_job(spark, tables_dir):
 
 
 def topic_publish(spark, tables_dir):
-    """Publish the bridge's JSON records to an envelope table and read it back."""
-    return transcode_job(spark, tables_dir)
+    """Publish the bridge's JSON records, unkeyed, to an envelope table and read it back."""
+    from fleetstream.sinks.topic import publish_to_table
+
+    records = transcode_job(spark, tables_dir)
+    target = new_work_dir(spark, "topic_publish")
+    publish_to_table(records, target)
+    return spark.read.parquet(target).select("partition", "offset", "record_ts", "value")
 
 
 def transcode_stream_job(spark, tables_dir):

@@ -106,6 +106,10 @@ class RollupRun:
     def quarantine_table(self) -> str:
         return os.path.join(self.root, "quarantine")
 
+    @property
+    def accounting_table(self) -> str:
+        return os.path.join(self.root, "accounting")
+
     @property
     def late_table(self) -> str:
         return os.path.join(self.root, "late_readings")
@@ -127,6 +131,11 @@ class RollupRun:
         return os.path.join(self.root, "_checkpoints", "quarantine")
 
 
+_QUARANTINE_READ_SCHEMA = (
+    "partition INT, offset BIGINT, record_ts TIMESTAMP, value STRING, reason STRING, batch_id BIGINT"
+)
+
+
 def rollup_tables(run: RollupRun) -> tuple[BatchTable, BatchTable]:
     rollups = BatchTable(run.rollup_table, key_cols=("vehicle_id", "window_start"), partition_cols=("window_date",))
     sink = BatchTable(run.sink_table, partition_cols=())
@@ -274,19 +283,50 @@ def _as_dict(x) -> dict:
     return dict(x)
 
 
+ACCOUNTING_SCHEMA = (
+    "run_id STRING, batch_id BIGINT, rows_read BIGINT, accepted BIGINT, rejected BIGINT, "
+    "late_dropped BIGINT, windows_written BIGINT"
+)
+
+
+def _batch_counts(progress) -> dict:
+    """Counts of one micro-batch from its progress report."""
+    p = _as_dict(progress)
+    m = _as_dict(p.get("observedMetrics") or {})
+    late = sum(_as_dict(op).get("numRowsDroppedByWatermark", 0) for op in (p.get("stateOperators") or []))
+    return {
+        "batch_id": int(p["batchId"]),
+        "rows_read": int(_as_dict(m["records_in"]).get("rows_read", 0)) if "records_in" in m else 0,
+        "accepted": int(_as_dict(m["readings"]).get("accepted", 0)) if "readings" in m else 0,
+        "late_dropped": int(late),
+    }
+
+
 def run_rollup_job(spark: SparkSession, envelope_stream: DataFrame, run: RollupRun, **kwargs) -> dict:
-    """Run both queries over everything available now and report the counts."""
+    """Run both queries over everything available now and report the counts.
+
+    Per-batch counts (rows read, readings accepted after copies are dropped,
+    rows dropped as late, windows written) are appended to the run's
+    accounting table, one row per batch, plus a row (batch -1) with the
+    records in the quarantine so far; the totals are returned.
+    """
     q_roll, q_quar = start_rollup_job(envelope_stream, run, **kwargs)
     q_roll.awaitTermination()
     q_quar.awaitTermination()
-    rows_read = accepted = late = 0
-    for p in q_roll.recentProgress:
-        m = _as_dict(p["observedMetrics"]) if "observedMetrics" in _as_dict(p) else {}
-        if "records_in" in m:
-            rows_read += _as_dict(m["records_in"]).get("rows_read", 0)
-        if "readings" in m:
-            accepted += _as_dict(m["readings"]).get("accepted", 0)
-        for op in _as_dict(p).get("stateOperators", []) or []:
-            late += _as_dict(op).get("numRowsDroppedByWatermark", 0)
-    return {"rows_read": rows_read, "accepted": accepted, "late_dropped": late,
-            "windows_written": sum(b["windows_written"] for b in run.batches)}
+    written = {b["batch_id"]: b["windows_written"] for b in run.batches}
+    batches = [_batch_counts(p) for p in q_roll.recentProgress]
+    rejected = quarantine_table(run).read(spark, schema=_QUARANTINE_READ_SCHEMA).count()
+    run_id = str(q_roll.runId)
+    rows = [
+        (run_id, b["batch_id"], b["rows_read"], b["accepted"], 0, b["late_dropped"], written.get(b["batch_id"], 0))
+        for b in batches
+    ]
+    rows.append((run_id, -1, 0, 0, rejected, 0, 0))  # batch -1: rejects in the quarantine so far
+    spark.createDataFrame(rows, ACCOUNTING_SCHEMA).write.mode("append").parquet(run.accounting_table)
+    return {
+        "rows_read": sum(b["rows_read"] for b in batches),
+        "accepted": sum(b["accepted"] for b in batches),
+        "late_dropped": sum(b["late_dropped"] for b in batches),
+        "windows_written": sum(written.values()),
+        "rejected": rejected,
+    }
