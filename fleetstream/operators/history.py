@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.schema import AVG_COLUMNS, ROLLUP_COLUMNS
+from fleetstream.session import materialize
 
 HISTORY_COLUMNS = (*ROLLUP_COLUMNS, "batch_id", "written_at")
 KEY = ("vehicle_id", "window_start")
@@ -47,6 +48,7 @@ def history_gap_check(latest: DataFrame, backfill: DataFrame) -> DataFrame:
     The range runs from the earliest backfill window to the latest warehouse
     window.  One row per key found on one side only, or with different ``n``.
     """
+    backfill = materialize(backfill)  # read twice: its first window, then the keys
     lo = backfill.agg(F.min("window_start")).scalar()
     hi = latest.agg(F.max("window_start")).scalar()
 

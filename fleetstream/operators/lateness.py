@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetstream.functions.time_buckets import window_start
 from fleetstream.operators.ordered_scan import exclusive_running
 from fleetstream.operators.rollup import window_averages
+from fleetstream.session import materialize
 
 DEFAULT_DELAY_SECONDS = 5
 DEFAULT_WINDOW_SECONDS = 5
@@ -109,6 +110,7 @@ def open_windows(
 ) -> DataFrame:
     """Windows still open when input stops: they end after the final watermark,
     so a stream holds them back until more data arrives."""
+    readings = materialize(readings)  # read twice: the final watermark, then the rows
     wm = final_watermark(readings, delay_seconds)
     wstart = window_start(F.col("record_ts"), window_seconds)
     wend = wstart + F.make_dt_interval(secs=F.lit(window_seconds))
@@ -121,7 +123,3 @@ def open_windows(
     )
 
 
-def closed_windows(rollups: DataFrame, readings: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Rollup rows whose window ends at or before the final watermark."""
-    wm = final_watermark(readings, delay_seconds)
-    return rollups.filter(F.col("window_end") <= wm)

@@ -13,6 +13,10 @@ third of all rows, into one task.  Instead the order key is cut into blocks:
 
 The join is a plain equi-join: adaptive execution broadcasts the block table
 when it is small at run time and shuffles it otherwise.
+
+The input is read twice (for the block table and for the rows), so it is
+materialized once first; otherwise each branch would recompute it from the
+raw topic.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstream.session import materialize
+
 _AGGS = {"max": F.max, "sum": F.sum}
 
 
@@ -31,6 +37,7 @@ def exclusive_running(
     kind: str,
     block: Column,
     out: str,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: the ``kind`` ("max" or "sum") of ``value`` over the rows of
     the same group whose integral ``order_col`` is strictly smaller.
@@ -41,6 +48,8 @@ def exclusive_running(
     """
     agg = _AGGS[kind]
     rows = df.withColumn("_blk", block).withColumn("_v", value)
+    if materialize_input:
+        rows = materialize(rows)
     per_block = rows.groupBy(*group_cols, "_blk").agg(agg("_v").alias("_bv"))
     earlier_blocks = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     before_block = per_block.select(*group_cols, "_blk", agg("_bv").over(earlier_blocks).alias("_before"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.functions.time_buckets import seconds_between, utc_date, window_start
 from fleetstream.schema import leaf_paths
+from fleetstream.session import materialize
 
 WINDOW_SECONDS = 5
 
@@ -54,7 +55,9 @@ def _ranked_top(counts: DataFrame, order, k: int) -> DataFrame:
 def hot_vehicles(readings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vehicles sending the most readings, with their share of all readings."""
     counts = readings.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("readings"))
-    total = readings.agg(F.count(F.lit(1))).scalar()
+    # The total comes from the per-vehicle counts: the same aggregate, so its
+    # exchange is reused and the readings are computed once.
+    total = counts.agg(F.sum("readings")).scalar()
     ranked = _ranked_top(counts, [F.desc("readings"), F.asc("vehicle_id")], k)
     return ranked.select("rank", "vehicle_id", "readings", (F.col("readings") / total).cast("double").alias("share"))
 
@@ -196,6 +199,7 @@ def window_zscores(rollups: DataFrame) -> DataFrame:
     splits a skewed vehicle otherwise.
     """
     x = F.col("avg_engine_temp").cast("double")
+    rollups = materialize(rollups)  # read twice: the per-vehicle summary and the windows
     stats = rollups.groupBy("vehicle_id").agg(
         F.avg(x).alias("_mean"), F.stddev_pop(x).alias("_sd"), F.count(F.lit(1)).alias("_k")
     )

@@ -75,3 +75,27 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(local)
     _SHIPPED.add(sc.applicationId)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the Spark context at the shared checkpoint folder if it has none."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write an intermediate once to the shared checkpoint folder and read it from there.
+
+    For operators that read their input twice (a summary and a pass over the
+    rows): without it, both branches would recompute the input from the raw
+    topic, parsing every record twice.  ``checkpoint()`` is reliable: the
+    files live in the shared folder, so a lost executor does not force the
+    parse to run again, and the lineage is cut.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
