@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if root and root.startswith("file:"):
+        root = root[len("file:"):]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder for checkpoints and job tables"
@@ -65,6 +67,12 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = new_work_dir(spark, "package") + ".zip"
+    if "://" in target:
+        # Not a local path: build the archive on the driver; Spark serves it
+        # to the executors itself.
+        import tempfile
+
+        target = os.path.join(tempfile.mkdtemp(prefix="fleetstream-"), "fleetstream.zip")
     local = target[len("file:"):] if target.startswith("file:") else target
     os.makedirs(os.path.dirname(local), exist_ok=True)
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:

@@ -26,8 +26,8 @@ def spark(tmp_path_factory):
     session = build_session("local[8]", "fleetstream-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
     # Tests own their checkpoint folder when the session names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 
