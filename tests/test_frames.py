@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import math
 
 from pyspark.sql import functions as F
 
@@ -116,7 +115,6 @@ def test_json_round_trip_on_messages(spark, sf001):
     assert rows and all(r["same"] for r in rows)
     out = queries.messages_to_json(spark, sf001).filter(F.col("json").contains("\n")).count()
     assert out == 0
-    assert not any(isinstance(v, float) and math.isnan(v) for v in [])
 
 
 def test_binary_topic_laws(spark, sf01):
