@@ -51,3 +51,40 @@ def test_late_side_output_keeps_dropped_readings(spark):
     # Files 4 and 5 arrive after the watermark reached 5 s: window [0, 5) had closed.
     assert sorted(r["offset"] for r in late) == [5, 6]
     assert {int((r["watermark"].replace(tzinfo=dt.timezone.utc) - T0).total_seconds()) for r in late} == {5}
+
+
+def test_bridge_and_quarantine_write_each_record_once_across_restarts(spark):
+    from fleetstream.functions.protobuf_codec import message_class
+    from fleetstream.schema import FRAME_SCHEMA
+    from fleetstream.sources.topic import stream_frames
+    from fleetstream.streaming import transcode as stc
+
+    root = new_work_dir(spark, "test-exactly-once")
+    m = message_class()()
+    m.vehicle_id, m.timestamp = "A", "2024-01-01T00:00:00"
+    good = m.SerializeToString()
+    frames = os.path.join(root, "frames")
+    run = stc.TranscodeRun(os.path.join(root, "bridge"))
+    deliveries = [
+        [(0, 1, good), (0, 2, b"\x0a\x05AB"), (0, 3, good)],  # offset 2 is truncated
+        [(0, 3, good), (0, 2, b"\x0a\x05AB"), (0, 4, good)],  # landing copies of 2 and 3 arrive again
+    ]
+    for rows in deliveries:
+        df = spark.createDataFrame([(p, o, T0, v) for p, o, v in rows], FRAME_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(frames)
+        stc.start_transcode_job(stream_frames(spark, frames, name="*"), run).awaitTermination()
+    out = sorted(r["offset"] for r in read_batch_table(spark, run.json_table).collect())
+    bad = sorted(r["offset"] for r in read_batch_table(spark, run.quarantine_table).collect())
+    assert out == [1, 3, 4] and bad == [2]
+
+    # The rollup's quarantine: a rejected record landed again in a later batch.
+    source = os.path.join(root, "topic")
+    job = srl.RollupRun(os.path.join(root, "rollup"))
+    for rows in ([(0, 10, 1, '{"vehicleId":')], [(0, 10, 1, '{"vehicleId":'), (0, 11, 2, '{"timestamp":"x"}')]):
+        env = [(p, o, T0 + dt.timedelta(seconds=s), v) for p, o, s, v in rows]
+        spark.createDataFrame(env, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        counts = srl.run_rollup_job(spark, stream_messages(spark, source, name="*"), job, console=False)
+    q = {r["offset"]: r["reason"] for r in read_batch_table(spark, job.quarantine_table).collect()}
+    assert q == {10: "malformed", 11: "missing_vehicle_id"}
+    assert counts["rejected"] == 2
+    assert spark.read.parquet(job.accounting_table).count() >= 2
