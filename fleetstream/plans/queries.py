@@ -348,7 +348,7 @@ def stream_late_side_output(spark, tables_dir):
     from fleetstream.sinks.tables import read_batch_table
 
     run = srl.RollupRun(new_work_dir(spark, "stream_late_side_output"))
-    srl.start_late_side_output(_message_stream(spark, tables_dir), run).awaitTermination()
+    srl.run_late_side_output(spark, _message_stream(spark, tables_dir), run)
     return read_batch_table(spark, run.late_table, schema=LATE_SCHEMA).select(*srl.LATE_COLUMNS)
 
 

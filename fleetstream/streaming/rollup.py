@@ -1,4 +1,11 @@
-"""The streaming rollup job and its quarantine query.
+"""The streaming rollup job: parse once, then rollup, quarantine, late rows.
+
+The job is staged.  A parse query reads the topic, parses every record once
+and appends its reading columns, reject reason and (for rejects) the raw
+value to a Parquet table through the exactly-once file sink.  The rollup,
+the quarantine and the late-row queries each stream from that table, with
+their own checkpoints, and never parse JSON again: parsing is the dominant
+cost, and a second parse per downstream query would multiply it.
 
 Readings are watermarked on record time (largest record time minus the
 delay) after rejects are split off, so a bad record never moves the
@@ -19,7 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.functions.time_buckets import utc_date
-from fleetstream.operators.readings import parse_records, readings, rejected
+from pyspark.sql import types as T
+
+from fleetstream.operators.readings import parse_records, reading_columns, readings
+from fleetstream.schema import READING_COLUMNS
 from fleetstream.operators.rollup import metric_means, sink_rows
 from fleetstream.schema import AVG_COLUMNS
 from fleetstream.sinks.console import print_rows
@@ -106,6 +116,14 @@ class RollupRun:
     def quarantine_table(self) -> str:
         return os.path.join(self.root, "quarantine")
 
+    @property
+    def parsed_table(self) -> str:
+        return os.path.join(self.root, "parsed")
+
+    @property
+    def parse_checkpoint(self) -> str:
+        return os.path.join(self.root, "_checkpoints", "parse")
+
     @property
     def accounting_table(self) -> str:
         return os.path.join(self.root, "accounting")
@@ -217,26 +235,82 @@ def late_side_writer(run: RollupRun, window_seconds: int, delay_seconds: int):
     return write
 
 
+PARSED_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("record_ts", T.TimestampType()),
+    T.StructField("payload_ts", T.TimestampType()),
+    *[T.StructField(c, T.FloatType()) for c in READING_COLUMNS[5:]],
+    T.StructField("reason", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
+
+def _mkdirs(spark: SparkSession, path: str) -> None:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
+def start_parse_stage(envelope_stream: DataFrame, run: RollupRun, available_now: bool = True):
+    """Parse every record once and append it to the run's parsed table.
+
+    Accepted and rejected records both land there: the reading columns
+    (missing metrics as 0.0), the reject reason, and the raw value for
+    rejects only.  The file sink commits each micro-batch exactly once.
+    """
+    parsed = parse_records(envelope_stream).observe("records_in", F.count(F.lit(1)).alias("rows_read"))
+    staged = parsed.select(
+        *reading_columns().values(),
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    )
+    writer = (
+        staged.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", run.parse_checkpoint)
+        .option("path", run.parsed_table)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def parsed_stream(spark: SparkSession, run: RollupRun) -> DataFrame:
+    """The run's parsed table as a stream (read through the file sink's log)."""
+    _mkdirs(spark, run.parsed_table)
+    return spark.readStream.schema(PARSED_SCHEMA).parquet(run.parsed_table)
+
+
+def reading_stream(spark: SparkSession, run: RollupRun) -> DataFrame:
+    return parsed_stream(spark, run).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+
+
 def start_late_side_output(
-    envelope_stream: DataFrame,
+    spark: SparkSession,
     run: RollupRun,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
     available_now: bool = True,
 ):
     """A query beside the rollup that writes, instead of losing, the readings
-    whose window had closed when they arrived."""
-    rd = readings(parse_records(envelope_stream))
-    writer = rd.writeStream.foreachBatch(late_side_writer(run, window_seconds, delay_seconds)).option(
-        "checkpointLocation", run.late_checkpoint
-    )
+    whose window had closed when they arrived.  Reads the parsed table."""
+    writer = reading_stream(spark, run).writeStream.foreachBatch(
+        late_side_writer(run, window_seconds, delay_seconds)
+    ).option("checkpointLocation", run.late_checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def start_rollup_job(
-    envelope_stream: DataFrame,
+def run_late_side_output(spark: SparkSession, envelope_stream: DataFrame, run: RollupRun, **kwargs) -> None:
+    """Parse what is available, then keep the late readings of it."""
+    start_parse_stage(envelope_stream, run).awaitTermination()
+    start_late_side_output(spark, run, **kwargs).awaitTermination()
+
+
+def start_downstream(
+    spark: SparkSession,
     run: RollupRun,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
@@ -244,18 +318,12 @@ def start_rollup_job(
     available_now: bool = True,
     clock: dt.datetime | None = None,
 ):
-    """Start the rollup query and its quarantine query; returns both handles.
+    """Start the rollup query and the quarantine query on the parsed table.
 
-    The two queries read the same source with separate checkpoints; the
-    quarantine never touches the rollup's watermark or state.
+    Each has its own checkpoint; the quarantine never touches the rollup's
+    watermark or state, and rejects never reach the watermark.
     """
-    parsed = parse_records(envelope_stream)
-    observed = parsed.observe(
-        "records_in",
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted_rows"),
-    )
-    rd = windowed_readings(readings(observed), window_seconds, delay_seconds)
+    rd = windowed_readings(reading_stream(spark, run), window_seconds, delay_seconds)
     rd = rd.observe("readings", F.count(F.lit(1)).alias("accepted"))
     agg = rd.groupBy("vehicle_id", "window").agg(*metric_means()).select(
         "vehicle_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
@@ -263,7 +331,9 @@ def start_rollup_job(
     )
     writer = agg.writeStream.outputMode("append").foreachBatch(fan_out_writer(run, console, clock))
     writer = writer.option("checkpointLocation", run.rollup_checkpoint)
-    bad = rejected(parse_records(envelope_stream), "partition", "offset", "record_ts", "value", "reason")
+    bad = parsed_stream(spark, run).filter(F.col("reason").isNotNull()).select(
+        "partition", "offset", "record_ts", "value", "reason"
+    )
     qwriter = bad.writeStream.outputMode("append").foreachBatch(quarantine_writer(run)).option(
         "checkpointLocation", run.quarantine_checkpoint
     )
@@ -273,6 +343,20 @@ def start_rollup_job(
     return writer.start(), qwriter.start()
 
 
+def start_rollup_job(envelope_stream: DataFrame, run: RollupRun, **kwargs):
+    """Start the whole job to run continuously: parse, rollup and quarantine.
+
+    The parse query first processes what is available, so the downstream
+    queries start on a committed parsed table; then all three keep running.
+    Returns the three query handles.
+    """
+    spark = envelope_stream.sparkSession
+    kwargs["available_now"] = False
+    q_parse = start_parse_stage(envelope_stream, run, available_now=False)
+    q_parse.processAllAvailable()
+    return (q_parse, *start_downstream(spark, run, **kwargs))
+
+
 def _as_dict(x) -> dict:
     if isinstance(x, dict):
         return x
@@ -284,7 +368,7 @@ def _as_dict(x) -> dict:
 
 
 ACCOUNTING_SCHEMA = (
-    "run_id STRING, batch_id BIGINT, rows_read BIGINT, accepted BIGINT, rejected BIGINT, "
+    "run_id STRING, stage STRING, batch_id BIGINT, rows_read BIGINT, accepted BIGINT, rejected BIGINT, "
     "late_dropped BIGINT, windows_written BIGINT"
 )
 
@@ -303,30 +387,35 @@ def _batch_counts(progress) -> dict:
 
 
 def run_rollup_job(spark: SparkSession, envelope_stream: DataFrame, run: RollupRun, **kwargs) -> dict:
-    """Run both queries over everything available now and report the counts.
+    """Run the job over everything available now and report the counts.
 
-    Per-batch counts (rows read, readings accepted after copies are dropped,
-    rows dropped as late, windows written) are appended to the run's
-    accounting table, one row per batch, plus a row (batch -1) with the
-    records in the quarantine so far; the totals are returned.
+    The parse stage runs first, then the rollup and the quarantine.  Counts
+    are appended to the run's accounting table, one row per micro-batch of
+    each stage (parse: rows read; rollup: readings accepted after copies are
+    dropped, rows dropped as late, windows written; quarantine: records in
+    the quarantine so far); the totals are returned.
     """
-    q_roll, q_quar = start_rollup_job(envelope_stream, run, **kwargs)
+    q_parse = start_parse_stage(envelope_stream, run)
+    q_parse.awaitTermination()
+    q_roll, q_quar = start_downstream(spark, run, **kwargs)
     q_roll.awaitTermination()
     q_quar.awaitTermination()
     written = {b["batch_id"]: b["windows_written"] for b in run.batches}
-    batches = [_batch_counts(p) for p in q_roll.recentProgress]
+    parse_batches = [_batch_counts(p) for p in q_parse.recentProgress]
+    roll_batches = [_batch_counts(p) for p in q_roll.recentProgress]
     rejected = quarantine_table(run).read(spark, schema=_QUARANTINE_READ_SCHEMA).count()
     run_id = str(q_roll.runId)
-    rows = [
-        (run_id, b["batch_id"], b["rows_read"], b["accepted"], 0, b["late_dropped"], written.get(b["batch_id"], 0))
-        for b in batches
+    rows = [(run_id, "parse", b["batch_id"], b["rows_read"], 0, 0, 0, 0) for b in parse_batches]
+    rows += [
+        (run_id, "rollup", b["batch_id"], 0, b["accepted"], 0, b["late_dropped"], written.get(b["batch_id"], 0))
+        for b in roll_batches
     ]
-    rows.append((run_id, -1, 0, 0, rejected, 0, 0))  # batch -1: rejects in the quarantine so far
+    rows.append((run_id, "quarantine", -1, 0, 0, rejected, 0, 0))
     spark.createDataFrame(rows, ACCOUNTING_SCHEMA).write.mode("append").parquet(run.accounting_table)
     return {
-        "rows_read": sum(b["rows_read"] for b in batches),
-        "accepted": sum(b["accepted"] for b in batches),
-        "late_dropped": sum(b["late_dropped"] for b in batches),
+        "rows_read": sum(b["rows_read"] for b in parse_batches),
+        "accepted": sum(b["accepted"] for b in roll_batches),
+        "late_dropped": sum(b["late_dropped"] for b in roll_batches),
         "windows_written": sum(written.values()),
         "rejected": rejected,
     }

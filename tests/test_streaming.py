@@ -46,7 +46,7 @@ def test_late_side_output_keeps_dropped_readings(spark):
         env = [(0, offset + i, T0 + dt.timedelta(seconds=s), _value(s, v)) for i, (s, v) in enumerate(rows)]
         offset += len(rows)
         spark.createDataFrame(env, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        srl.start_late_side_output(stream_messages(spark, source, name="*"), run).awaitTermination()
+        srl.run_late_side_output(spark, stream_messages(spark, source, name="*"), run)
     late = read_batch_table(spark, run.late_table).collect()
     # Files 4 and 5 arrive after the watermark reached 5 s: window [0, 5) had closed.
     assert sorted(r["offset"] for r in late) == [5, 6]
