@@ -102,10 +102,12 @@ def distinct_records(spark, tables_dir):
 
 
 def parse_readings(spark, tables_dir):
+    """Typed readings: one per accepted record, missing metrics as 0.0."""
     return _readings(spark, tables_dir)
 
 
 def rejected_records(spark, tables_dir):
+    """Records that cannot become readings, with the first reason that applies."""
     return _rejected_records(read_messages(spark, tables_dir))
 
 
@@ -136,26 +138,32 @@ def payload_time_parse(spark, tables_dir):
 # -- rollups -----------------------------------------------------------------
 
 def window_averages(spark, tables_dir):
+    """Each vehicle's six means per 5-second window of record time, every window."""
     return _rollups(spark, tables_dir)
 
 
 def window_averages_device_time(spark, tables_dir):
+    """The same means with windows placed by the device's own time."""
     return _rollups(spark, tables_dir, time_col="payload_ts")
 
 
 def window_averages_minute(spark, tables_dir):
+    """The same means over one-minute windows."""
     return _rollups(spark, tables_dir, window_seconds=60)
 
 
 def rollup_of_rollups(spark, tables_dir):
+    """One-minute means weighted from the 5-second rollups, without rereading the topic."""
     return ro.rollup_of_rollups(_rollups(spark, tables_dir), 60)
 
 
 def fleet_window_averages(spark, tables_dir):
+    """Fleet-wide distinct vehicles, readings and means per 5-second window."""
     return ro.fleet_window_averages(_readings(spark, tables_dir), drop_copies=False)
 
 
 def sink_rows(spark, tables_dir):
+    """The eight-column warehouse row of each window, with a fixed insert time."""
     return ro.sink_rows(_rollups(spark, tables_dir), SINK_CLOCK)
 
 
@@ -168,93 +176,115 @@ def rollup_backfill(spark, tables_dir):
 # -- fleet reports -----------------------------------------------------------
 
 def vehicle_activity(spark, tables_dir):
+    """Per vehicle: readings, first and last record time, active windows."""
     return rep.vehicle_activity(_readings(spark, tables_dir))
 
 
 def messages_per_window(spark, tables_dir):
+    """Records received, accepted and rejected per 5-second window."""
     parsed = parse_records(read_messages(spark, tables_dir)).select("partition", "offset", "record_ts", "reason")
     return rep.messages_per_window(_distinct(parsed))
 
 
 def hot_vehicles(spark, tables_dir):
+    """The ten vehicles sending the most readings, with their share."""
     return rep.hot_vehicles(_readings(spark, tables_dir))
 
 
 def top_speed_vehicles(spark, tables_dir):
+    """The ten fastest vehicles on average among those with at least 60 readings."""
     return rep.top_speed_vehicles(_readings(spark, tables_dir))
 
 
 def odometer_span(spark, tables_dir):
+    """Odometer extremes and their difference per vehicle."""
     return rep.odometer_span(_readings(spark, tables_dir))
 
 
 def dtc_code_counts(spark, tables_dir):
+    """Messages and vehicles per diagnostic trouble code."""
     return rep.dtc_code_counts(_messages(spark, tables_dir))
 
 
 def speed_histogram(spark, tables_dir):
+    """Readings per 10 km/h speed bin."""
     return rep.speed_histogram(_readings(spark, tables_dir))
 
 
 def trip_sessions(spark, tables_dir):
+    """Trips per vehicle, split at silences longer than 60 seconds."""
     return rep.trip_sessions(_readings(spark, tables_dir))
 
 
 def last_known_position(spark, tables_dir):
+    """Each vehicle's latest GPS fix."""
     return rep.last_known_position(_messages(spark, tables_dir))
 
 
 def clock_offset_estimate(spark, tables_dir):
+    """Approximate median of record time minus device time per vehicle."""
     return rep.clock_offset_estimate(_readings(spark, tables_dir))
 
 
 def approx_vehicles_per_minute(spark, tables_dir):
+    """Estimated distinct vehicles and exact readings per minute."""
     return rep.approx_vehicles_per_minute(_readings(spark, tables_dir))
 
 
 def reject_reason_counts(spark, tables_dir):
+    """Rejected records per topic partition and reason."""
     return rep.reject_reason_counts(rejected_records(spark, tables_dir))
 
 
 def duplicate_deliveries(spark, tables_dir):
+    """Payloads published more than once at different offsets."""
     return rep.duplicate_deliveries(read_messages(spark, tables_dir))
 
 
 def vehicle_id_variants(spark, tables_dir):
+    """Ids that differ only in letter case or surrounding white space."""
     return rep.vehicle_id_variants(_readings(spark, tables_dir))
 
 
 def field_presence(spark, tables_dir):
+    """Share of accepted messages setting each of the 27 fields."""
     return rep.field_presence(_messages(spark, tables_dir))
 
 
 def window_zscores(spark, tables_dir):
+    """How far each window's engine temperature mean lies from the vehicle's own."""
     return rep.window_zscores(_rollups(spark, tables_dir))
 
 
 def vehicle_daily_summary(spark, tables_dir):
+    """Per vehicle and UTC day: readings, windows, means and top speed."""
     return rep.vehicle_daily_summary(_readings(spark, tables_dir))
 
 
 # -- watermark replay --------------------------------------------------------
 
 def watermark_trace(spark, tables_dir):
+    """The watermark in force when each reading arrives, per partition in offset order."""
     return late.watermark_trace(_readings(spark, tables_dir))
 
 
 def drop_late(spark, tables_dir):
+    """Readings a 5-second watermark drops because their window had closed."""
     return late.drop_late(_readings(spark, tables_dir))
 
 
 def late_row_report(spark, tables_dir):
+    """Per partition: readings behind the watermark and readings dropped."""
     return late.late_row_report(_readings(spark, tables_dir))
 
 
 def window_averages_on_time(spark, tables_dir):
+    """Window means without the readings a record-by-record watermark drops."""
     return late.window_averages_on_time(_readings(spark, tables_dir))
 
 
 def open_windows(spark, tables_dir):
+    """Windows still open when input stops."""
     return late.open_windows(_readings(spark, tables_dir))
 
 
@@ -265,14 +295,17 @@ def _history(spark, tables_dir):
 
 
 def history_latest(spark, tables_dir):
+    """The warehouse rollup table's current row per vehicle and window."""
     return hist.history_latest(_history(spark, tables_dir))
 
 
 def history_rewrites(spark, tables_dir):
+    """Warehouse keys written more than once, and how many versions differ."""
     return hist.history_rewrites(_history(spark, tables_dir))
 
 
 def history_gap_check(spark, tables_dir):
+    """Warehouse against a fresh backfill over the hours both cover."""
     return hist.history_gap_check(hist.history_latest(_history(spark, tables_dir)), _rollups(spark, tables_dir))
 
 
@@ -284,6 +317,7 @@ def rollup_upsert(spark, tables_dir):
 
 
 def sink_replay_cleanup(spark, tables_dir):
+    """The old sink table folded to one row per original result."""
     return hist.sink_replay_cleanup(read_table(spark, tables_dir, "telemetry_sink"))
 
 
@@ -304,10 +338,12 @@ def _stream_to_table(df: DataFrame, spark: SparkSession, purpose: str) -> DataFr
 
 
 def stream_window_averages(spark, tables_dir):
+    """Window means from a stream, emitted once the watermark closes them."""
     return _stream_to_table(srl.stream_window_averages(_message_stream(spark, tables_dir)), spark, "stream_window_averages")
 
 
 def stream_fleet_window_averages(spark, tables_dir):
+    """Fleet-wide window means from a stream, emitted when windows close."""
     return _stream_to_table(
         srl.stream_fleet_window_averages(_message_stream(spark, tables_dir)), spark, "stream_fleet_window_averages"
     )
@@ -320,25 +356,30 @@ def _rollup_job(spark, tables_dir, console: bool = True):
 
 
 def rollup_job(spark, tables_dir):
+    """The streaming rollup job; returns the rollup table it wrote."""
     run, _ = _rollup_job(spark, tables_dir)
     return read_batch_table(spark, run.rollup_table).select(*ROLLUP_COLUMNS)
 
 
 def fan_out_sinks(spark, tables_dir):
+    """The rollup job's table sink, fed in the same batches as the console."""
     return rollup_job(spark, tables_dir)
 
 
 def rollup_table_write(spark, tables_dir):
+    """The rollup table partitioned by window date, as read back."""
     run, _ = _rollup_job(spark, tables_dir, console=False)
     return read_batch_table(spark, run.rollup_table).select(*ROLLUP_COLUMNS, "window_date")
 
 
 def console_output(spark, tables_dir):
+    """The rollup rows the job printed."""
     run, _ = _rollup_job(spark, tables_dir, console=True)
     return read_batch_table(spark, run.rollup_table).select("vehicle_id", *ro.AVG_COLUMNS)
 
 
 def quarantine_job(spark, tables_dir):
+    """The quarantine table written by the rollup job's second query."""
     run, _ = _rollup_job(spark, tables_dir, console=False)
     return read_batch_table(spark, run.quarantine_table, schema=QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
 
@@ -368,14 +409,17 @@ def write_accounting(spark, tables_dir):
 # -- binary topic ------------------------------------------------------------
 
 def frame_decode_errors(spark, tables_dir):
+    """Binary frames that are missing or cannot be decoded."""
     return fr.frame_decode_errors(read_frames(spark, tables_dir))
 
 
 def decode_frames(spark, tables_dir):
+    """Every decodable binary frame once, with its decoded message."""
     return fr.decode_frames(read_frames(spark, tables_dir))
 
 
 def transcode_job(spark, tables_dir):
+    """The bridge in batch: binary frames to proto3 JSON records."""
     out = jobs.run_transcode(spark, read_frames(spark, tables_dir), new_work_dir(spark, "transcode_job"))
     return spark.read.parquet(out["json_topic"]).select("partition", "offset", "record_ts", "value")
 
@@ -391,31 +435,38 @@ def topic_publish(spark, tables_dir):
 
 
 def transcode_stream_job(spark, tables_dir):
+    """The bridge as a stream, exactly one JSON record per frame."""
     run = stc.TranscodeRun(new_work_dir(spark, "transcode_stream_job"))
     stc.start_transcode_job(_frame_stream(spark, tables_dir), run).awaitTermination()
     return read_batch_table(spark, run.json_table).select("partition", "offset", "record_ts", "value")
 
 
 def decode_frames_readings(spark, tables_dir):
+    """Typed readings straight from binary frames."""
     return fr.decode_frames_readings(read_frames(spark, tables_dir))
 
 
 def frames_rollup_job(spark, tables_dir):
+    """Bridge then rollup: window means of the binary topic."""
     out = jobs.run_frames_rollup(spark, read_frames(spark, tables_dir), new_work_dir(spark, "frames_rollup_job"))
     return spark.read.parquet(out["rollups"]).select(*ROLLUP_COLUMNS)
 
 
 def messages_to_json(spark, tables_dir):
+    """Accepted messages as compact proto3 JSON."""
     return fr.messages_to_json(_messages(spark, tables_dir))
 
 
 def json_round_trip(spark, tables_dir):
+    """Whether each message survives JSON export and re-parse."""
     return fr.json_round_trip(_messages(spark, tables_dir))
 
 
 def encode_frames(spark, tables_dir):
+    """Accepted messages as canonical protobuf bytes."""
     return fr.encode_frames(_messages(spark, tables_dir))
 
 
 def binary_round_trip(spark, tables_dir):
+    """Whether each frame survives decode, encode and decode."""
     return fr.binary_round_trip(read_frames(spark, tables_dir))
