@@ -18,6 +18,7 @@ from fleetstream.functions.message_json import export_struct, is_non_finite, mes
 from fleetstream.functions.protobuf_codec import decode_values, encode_messages
 from fleetstream.operators.readings import route
 from fleetstream.schema import METRICS, READING_COLUMNS, message_schema
+from fleetstream.session import ship_package
 from fleetstream.sources.topic import distinct_records
 
 DECODED_SCHEMA = T.StructType([
@@ -56,6 +57,7 @@ def decode_all(frames: DataFrame) -> DataFrame:
 
     ``value`` is kept only for frames that fail, for the quarantine.
     """
+    ship_package(frames.sparkSession)  # the codec runs on the executors
     return frames.select("partition", "offset", "record_ts", "value").mapInArrow(_decode_partition, DECODED_SCHEMA)
 
 
@@ -90,6 +92,7 @@ ENCODED_SCHEMA = T.StructType([
 
 def encode_frames(messages: DataFrame) -> DataFrame:
     """Canonical protobuf bytes for each message: ``partition, offset, record_ts, value``."""
+    ship_package(messages.sparkSession)  # the codec runs on the executors
     return messages.select("partition", "offset", "record_ts", "msg").mapInArrow(_encode_partition, ENCODED_SCHEMA)
 
 

@@ -59,7 +59,8 @@ _SHIPPED = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``fleetstream`` importable on executors (for ``mapInArrow`` and
     ``foreachPartition`` code) by zipping it into the shared work folder and
-    adding it with ``addPyFile``.  Done once per Spark context."""
+    adding it with ``addPyFile``.  Done once per Spark context; a cluster
+    that installs the package on its executors can ignore it."""
     import zipfile
 
     sc = spark.sparkContext

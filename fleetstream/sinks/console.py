@@ -30,4 +30,7 @@ def _print_partition(rows):
 
 def print_rows(df: DataFrame) -> None:
     """Print every row of ``df`` (rollup columns) to standard output."""
+    from fleetstream.session import ship_package
+
+    ship_package(df.sparkSession)  # the printer runs on the executors
     df.select(*CONSOLE_COLUMNS).foreachPartition(_print_partition)
