@@ -39,10 +39,16 @@ DEFAULT_WINDOW_SECONDS = 5
 DEFAULT_DELAY_SECONDS = 5
 
 
-def windowed_readings(reading_stream: DataFrame, window_seconds: int, delay_seconds: int) -> DataFrame:
-    """Watermarked readings with their event-time ``window``; copies dropped."""
-    wm = reading_stream.withWatermark("record_ts", f"{delay_seconds} seconds")
-    wm = wm.withColumn("window", F.window("record_ts", f"{window_seconds} seconds"))
+def windowed_readings(
+    reading_stream: DataFrame, window_seconds: int, delay_seconds: int, time_col: str = "record_ts"
+) -> DataFrame:
+    """Watermarked readings with their event-time ``window``; copies dropped.
+
+    ``time_col`` is the record time by default; ``payload_ts`` windows on the
+    device's own time instead.
+    """
+    wm = reading_stream.withWatermark(time_col, f"{delay_seconds} seconds")
+    wm = wm.withColumn("window", F.window(time_col, f"{window_seconds} seconds"))
     return wm.dropDuplicates(["window", "partition", "offset"])
 
 
@@ -50,9 +56,10 @@ def stream_window_averages(
     envelope_stream: DataFrame,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    time_col: str = "record_ts",
 ) -> DataFrame:
     """Per vehicle and window averages of a stream of JSON topic records."""
-    rd = windowed_readings(readings(parse_records(envelope_stream)), window_seconds, delay_seconds)
+    rd = windowed_readings(readings(parse_records(envelope_stream)), window_seconds, delay_seconds, time_col)
     agg = rd.groupBy("vehicle_id", "window").agg(*metric_means())
     return agg.select(
         "vehicle_id",
@@ -317,13 +324,14 @@ def start_downstream(
     console: bool = True,
     available_now: bool = True,
     clock: dt.datetime | None = None,
+    time_col: str = "record_ts",
 ):
     """Start the rollup query and the quarantine query on the parsed table.
 
     Each has its own checkpoint; the quarantine never touches the rollup's
     watermark or state, and rejects never reach the watermark.
     """
-    rd = windowed_readings(reading_stream(spark, run), window_seconds, delay_seconds)
+    rd = windowed_readings(reading_stream(spark, run), window_seconds, delay_seconds, time_col)
     rd = rd.observe("readings", F.count(F.lit(1)).alias("accepted"))
     agg = rd.groupBy("vehicle_id", "window").agg(*metric_means()).select(
         "vehicle_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

@@ -88,3 +88,20 @@ def test_bridge_and_quarantine_write_each_record_once_across_restarts(spark):
     assert q == {10: "malformed", 11: "missing_vehicle_id"}
     assert counts["rejected"] == 2
     assert spark.read.parquet(job.accounting_table).count() >= 2
+
+
+def test_stream_on_device_time(spark, sf001):
+    from fleetstream.operators.readings import parse_records, readings
+    from fleetstream.operators.rollup import window_averages
+    from fleetstream.plans.queries import _stream_to_table
+    from fleetstream.sources.topic import read_messages
+
+    streamed = _stream_to_table(
+        srl.stream_window_averages(stream_messages(spark, sf001), time_col="payload_ts"), spark, "test-device-time"
+    )
+    batch = window_averages(readings(parse_records(read_messages(spark, sf001))), time_col="payload_ts")
+    got = {(r["vehicle_id"], r["window_start"]): r["n"] for r in streamed.collect()}
+    want = {(r["vehicle_id"], r["window_start"]): r["n"] for r in batch.collect()}
+    # Every emitted window equals its batch value; windows after the final
+    # device-time watermark stay open.
+    assert got and all(want[k] == n for k, n in got.items())
