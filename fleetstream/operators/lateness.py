@@ -109,17 +109,21 @@ def open_windows(
     readings: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS, window_seconds: int = DEFAULT_WINDOW_SECONDS
 ) -> DataFrame:
     """Windows still open when input stops: they end after the final watermark,
-    so a stream holds them back until more data arrives."""
-    readings = materialize(readings)  # read twice: the final watermark, then the rows
-    wm = final_watermark(readings, delay_seconds)
+    so a stream holds them back until more data arrives.
+
+    Readings are first reduced to one row per (vehicle, window) with its
+    count and latest record time; that table is materialized once and gives
+    both the final watermark and the open windows, so the readings are read
+    once.
+    """
     wstart = window_start(F.col("record_ts"), window_seconds)
-    wend = wstart + F.make_dt_interval(secs=F.lit(window_seconds))
-    tail = readings.filter(wend > wm)
-    agg = tail.groupBy("vehicle_id", wstart.alias("window_start")).agg(F.count(F.lit(1)).alias("n"))
-    return agg.select(
-        "vehicle_id", "window_start",
-        (F.col("window_start") + F.make_dt_interval(secs=F.lit(window_seconds))).alias("window_end"),
-        "n", wm.alias("watermark"),
+    per_window = materialize(
+        readings.groupBy("vehicle_id", wstart.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n"), F.max("record_ts").alias("_last")
+        )
+    )
+    wm = per_window.agg(F.max("_last") - F.make_dt_interval(secs=F.lit(delay_seconds))).scalar()
+    wend = F.col("window_start") + F.make_dt_interval(secs=F.lit(window_seconds))
+    return per_window.filter(wend > wm).select(
+        "vehicle_id", "window_start", wend.alias("window_end"), "n", wm.alias("watermark")
     )
-
-
