@@ -64,3 +64,20 @@ def start_transcode_job(frame_stream: DataFrame, run: TranscodeRun, available_no
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_transcode_to_kafka(frame_stream: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
+    """The bridge publishing to a Kafka topic: one unkeyed JSON record per
+    decodable frame.  Needs the spark-sql-kafka package; the broker assigns
+    partitions, offsets and record times, and the Kafka sink is at-least-once,
+    so consumers drop repeats on the record key they carry in the value."""
+    from fleetstream.sinks.topic import kafka_sink_options
+
+    decoded = decode_all(frame_stream)
+    records = route(decoded, F.col("reason").isNull(), ("value", message_to_json(F.col("msg"))))
+    return (
+        records.writeStream.format("kafka")
+        .options(**kafka_sink_options(bootstrap_servers, topic))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
