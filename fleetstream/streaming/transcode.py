@@ -69,8 +69,10 @@ def start_transcode_job(frame_stream: DataFrame, run: TranscodeRun, available_no
 def start_transcode_to_kafka(frame_stream: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
     """The bridge publishing to a Kafka topic: one unkeyed JSON record per
     decodable frame.  Needs the spark-sql-kafka package; the broker assigns
-    partitions, offsets and record times, and the Kafka sink is at-least-once,
-    so consumers drop repeats on the record key they carry in the value."""
+    partitions, offsets and record times.  Spark's Kafka sink is
+    at-least-once: a batch retried after a failure can publish its records
+    again, so for exactly-once output use the envelope-table form
+    (``start_transcode_job``)."""
     from fleetstream.sinks.topic import kafka_sink_options
 
     decoded = decode_all(frame_stream)
