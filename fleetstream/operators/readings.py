@@ -114,10 +114,11 @@ def rejected_records(envelopes: DataFrame) -> DataFrame:
 def strict_readings(envelopes: DataFrame) -> DataFrame:
     """Readings, but any rejected record fails the query.
 
-    The check sits in the filter condition itself, so it cannot be optimized
-    away or reordered after the filter: the first task that meets a rejected
-    record raises an error naming its partition, offset and reason.  A sink
-    fed by this DataFrame commits nothing, because its job fails.
+    The check is the routing condition itself, so it cannot be optimized
+    away or reordered after a filter, and the JSON is still parsed once: the
+    first task that meets a rejected record raises an error naming its
+    partition, offset and reason.  A sink fed by this DataFrame commits
+    nothing, because its job fails.
     """
     parsed = parse_records(envelopes)
     message = F.concat(
@@ -125,5 +126,5 @@ def strict_readings(envelopes: DataFrame) -> DataFrame:
         F.lit(" offset="), F.col("offset").cast("string"),
         F.lit(" reason="), F.col("reason"),
     )
-    checked = parsed.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message)))
-    return distinct_records(checked.select(*reading_columns().values()))
+    guarded = parsed.withColumn("_ok", F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message)))
+    return distinct_records(route(guarded, F.col("_ok"), *reading_select()))

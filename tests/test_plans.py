@@ -23,3 +23,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf01):
     assert "FileScan parquet" in physical
     physical = _plan(queries.vehicle_activity(spark, sf01))
     assert "ReadSchema: struct<partition:int,offset:bigint,record_ts:timestamp,value:string>" in physical
+
+
+def test_strict_parse_plan_parses_once(spark, sf01):
+    df = queries.strict_parse(spark, sf01)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
