@@ -47,13 +47,19 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed JSON topic as envelope rows (copies not yet removed)."""
-    return spread(read_table(spark, tables_dir, MESSAGES_TABLE).select(*ENVELOPE_SCHEMA.fieldNames()))
+    """The landed JSON topic as envelope rows (copies not yet removed).
+
+    The envelope schema is fixed, so it is given rather than inferred from
+    the Parquet footers on every read.
+    """
+    path = table_path(tables_dir, MESSAGES_TABLE)
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
 
 
 def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed binary topic as envelope rows with a BINARY value."""
-    return spread(read_table(spark, tables_dir, FRAMES_TABLE).select(*FRAME_SCHEMA.fieldNames()))
+    path = table_path(tables_dir, FRAMES_TABLE)
+    return spread(spark.read.schema(FRAME_SCHEMA).parquet(path))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
