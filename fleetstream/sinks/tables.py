@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
@@ -81,18 +81,17 @@ class BatchTable:
             earlier = self._earlier_keys(spark, rows, batch_id)
             if earlier is not None:
                 rows = rows.join(earlier, self.key_cols, "left_anti")
-        out = rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).persist()
-        try:
-            n = out.count()
-            (
-                out.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*self.partition_cols, BATCH_COL)
-                .parquet(self.path)
-            )
-        finally:
-            out.unpersist()
-        return n
+        # The row count comes from an observation on the write itself, so
+        # reporting it costs no second pass over the batch.
+        written = Observation(f"written_{batch_id}")
+        out = rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).observe(written, F.count(F.lit(1)).alias("n"))
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partition_cols, BATCH_COL)
+            .parquet(self.path)
+        )
+        return int(written.get.get("n", 0))
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         return read_batch_table(spark, self.path, schema=schema)
