@@ -57,7 +57,7 @@ def measured(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
     t, words, lines, windows = (free_name(keep, x) for x in ("t", "words", "lines", "windows"))
     body = F.coalesce(F.col(text), F.lit(""))
     df = docs.select(*keep, body.alias(t))
-    trimmed = f"btrim({t}, ' \\t\\n\\u000B\\f\\r')"
+    trimmed = f"btrim({t}, ' \\t\\n\\u000B\\u000C\\r')"
     df = df.select(
         *keep,
         t,
