@@ -88,7 +88,7 @@ class Index:
         np.maximum.at(bounds, place, weight)
         first = np.searchsorted(place, np.arange(len(bounds) + 1))
         item = np.array([x[1] for x in found], np.int64)
-        return cls(items, terms, bounds.reshape(-1, blocks), first, item, weight, max(lengths, default=1))
+        return cls(items, terms, bounds.reshape(len(terms) + 1, blocks), first, item, weight, max(lengths, default=1))
 
     def above(self, ids: np.ndarray, least: float) -> Iterator[tuple[int, int, int, float]]:
         """(from, to, item, score) of every passage and item that reach ``least``.

@@ -108,6 +108,7 @@ def _written(folder: str, keys: np.ndarray, values: np.ndarray, counts: np.ndarr
 
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Count the model over all rows of ``docs``; null texts count as empty.
+    Without rows, the model knows only the unknown token, with probability 1.
 
     Words get the positions of their hashes in a sorted array as ids, and a
     pair of ids is one 64-bit key, so up to 2**32 distinct words fit.  Tasks
@@ -192,13 +193,8 @@ def _discounted(counts: np.ndarray, by: tuple[float, float, float]) -> np.ndarra
     return np.maximum(counts - np.array([0.0, *by])[np.minimum(counts, 3)], 0.0)
 
 
-def log_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
-    """Tokens, known tokens, add-one unigram and bigram log10 probability of each text."""
-    words = _open(model.folder, model.words, 1)
-    hashes, sizes = _token_hashes(texts)
-    ids, counts = _ids(hashes, words)
-    starts = np.cumsum(sizes) - sizes
-    base = np.log10((counts + 1) / (model.tokens + model.types + 1))
+def chances(previous: np.ndarray, ids: np.ndarray, model: Model) -> np.ndarray:
+    """The probability of each token after the one before it; -1 is an unknown token."""
     # One more type stands for all unknown words, so probabilities add up to 1.
     total, once, twice, often = model.ending_sizes
     total = max(total, 1)
@@ -207,14 +203,23 @@ def log_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
     _, before = _open(model.folder, model.endings, 1).find(distinct)
     lower = _discounted(before[:, 0], model.ending_discounts) / total + (kept if model.types else 1.0) / (model.types + 1)
     chance = lower[inverse]
-    previous = _previous(ids, sizes, model.types)
     distinct, inverse = np.unique(previous, return_inverse=True)
     _, context = _open(model.folder, model.contexts, 4).find(distinct)
     followers = np.maximum(context[:, 0], 1)
     weight = np.where(context[:, 0] > 0, context[:, 1:] @ np.array(model.discounts) / followers, 1.0)
     distinct, at = np.unique(np.where((previous < 0) | (ids < 0), -1, (previous << 32) | ids), return_inverse=True)
     _, together = _open(model.folder, model.pairs, 1).find(distinct)
-    chance = _discounted(together[at, 0], model.discounts) / followers[inverse] + weight[inverse] * chance
+    return _discounted(together[at, 0], model.discounts) / followers[inverse] + weight[inverse] * chance
+
+
+def log_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
+    """Tokens, known tokens, add-one unigram and bigram log10 probability of each text."""
+    words = _open(model.folder, model.words, 1)
+    hashes, sizes = _token_hashes(texts)
+    ids, counts = _ids(hashes, words)
+    starts = np.cumsum(sizes) - sizes
+    base = np.log10((counts + 1) / (model.tokens + model.types + 1))
+    chance = chances(_previous(ids, sizes, model.types), ids, model)
     return (
         sizes,
         np.add.reduceat((counts > 0).astype(np.int64), starts),
