@@ -22,6 +22,9 @@ from fleetstream.llm.token_count import slices
 from fleetstream.session import ship_package
 
 
+_TASK_IDS = 1 << 24  # ids that one task reads back
+
+
 class Encoder:
     """Encodes whole texts with a byte-level BPE file of the ``tokenizers``
     library into little-endian arrays, remembering the ids of pieces."""
@@ -167,8 +170,10 @@ def read_token_files(index: DataFrame, folder: str, id_bytes: int = 2, with_ids:
             yield pa.RecordBatch.from_arrays(columns, names=names)
         reader.close()
 
+    # The index is narrow, so the number of tasks follows the ids it stands for.
+    tasks = -(-(index.agg(F.sum("n_tokens")).first()[0] or 0) // _TASK_IDS) or 1
     wanted = index.join(bases, "file").select("key", "file", "place", "base")
-    wanted = wanted.repartitionByRange("file", "place").sortWithinPartitions("file", "place")
+    wanted = wanted.repartitionByRange(tasks, "file", "place").sortWithinPartitions("file", "place")
     found = wanted.mapInArrow(run, schema)
     columns = ["key", (F.col("base") + F.col("first")).alias("start"), "n_tokens", "ids_crc32"]
     return found.select(*columns, *(["ids"] if with_ids else []))

@@ -26,6 +26,7 @@ INDEX_SCHEMA = (
 RECORD_SCHEMA = (
     "key long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 )
+_TASK_BYTES = 1 << 24  # compressed records that one task reads
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _IDS = uuid.uuid5(uuid.NAMESPACE_URL, "urn:fleetstream:warc-records")
 
@@ -159,7 +160,9 @@ def read_archives(index: DataFrame, folder: str, payloads: bool = True) -> DataF
     records with one request.  ``payloads=False`` leaves the payload column null.
     """
     ship_package(index.sparkSession)
-    wanted = index.select("file", "offset", "length", "url").repartitionByRange("file", "offset")
+    # The index is narrow, so the number of tasks follows the bytes it stands for.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    wanted = index.select("file", "offset", "length", "url").repartitionByRange(-(-size // _TASK_BYTES) or 1, "file", "offset")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(folder)
