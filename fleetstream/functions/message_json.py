@@ -31,12 +31,39 @@ def parse_message(value: Column) -> Column:
     ``"NaN"``, ``"Infinity"`` and ``"-Infinity"`` are accepted for float fields;
     JSON null and an absent key both give null.
     """
-    return F.from_json(value, _parse_schema(), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(value, _parse_schema(), {
+        "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+    })
 
 
 def is_single_json_value(value: Column) -> Column:
-    """True when the text holds exactly one JSON value and nothing after it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    """True when the text holds exactly one JSON value and nothing after it.
+
+    Wrapped in brackets it must be a list of one.  A bracket in trailing text
+    could close that list early, so one more item must make it a list of two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
+
+
+def has_wrong_type(value: Column, msg: Column) -> Column:
+    """True when a field holds a JSON type that parsing turned into text, or an
+    infinity spelled in a way that JSON export never writes.
+
+    The raw text is searched only where the parsed value looks suspicious.
+    """
+    vehicle = msg.getField("vehicleId")
+    odd_vehicle = vehicle.rlike(r"\A(?:true|false|[{\[])") & value.rlike(r'"vehicleId"\s*:\s*[tf{\[]')
+    codes = F.exists(msg.getField("diagnostics").getField("dtcCodes"), lambda c: c.rlike(r"\A(?:true|false|[-0-9{\[])"))
+    text = r'"(?:[^"\\]|\\.)*+"'
+    odd_codes = codes & value.rlike(rf'"dtcCodes"\s*:\s*\[\s*(?:(?:{text}|null)\s*,\s*)*+[^"n\s\]]')
+    groups = [(f.json_name, c.json_name) for f in MESSAGE_FIELDS if f.kind == "group" for c in f.children if c.kind in (FLOAT, DOUBLE)]
+    infinite = F.lit(False)
+    for group, field in groups:
+        infinite = infinite | F.coalesce(F.abs(msg.getField(group).getField(field)) == F.lit(float("inf")), F.lit(False))
+    odd_number = infinite & value.rlike(r':\s*"(?:[+-]INF|INF|\+Infinity)"')
+    return F.coalesce(odd_vehicle, F.lit(False)) | F.coalesce(odd_codes, F.lit(False)) | odd_number
 
 
 def is_non_finite(x: Column) -> Column:
@@ -62,6 +89,7 @@ def reject_reason(value: Column, msg: Column, device_ts: Column) -> Column:
         | msg.isNull()
         | msg.getField(CORRUPT).isNotNull()
         | ~is_single_json_value(value)
+        | has_wrong_type(value, msg)
     )
     return (
         F.when(malformed, F.lit("malformed"))
@@ -105,6 +133,23 @@ def export_struct(msg: Column) -> Column:
     return F.struct(*parts)
 
 
+def with_defaults(msg: Column) -> Column:
+    """The message with unset fields of present groups at their defaults."""
+    unset = {
+        FLOAT: F.lit(0.0).cast("float"), DOUBLE: F.lit(0.0), BOOL: F.lit(False), STRING: F.lit(""),
+        STRINGS: F.array().cast("array<string>"),
+    }
+    parts = []
+    for f in MESSAGE_FIELDS:
+        col = msg.getField(f.json_name)
+        if f.kind == "group":
+            inner = F.struct(*[F.coalesce(col.getField(c.json_name), unset[c.kind]).alias(c.json_name) for c in f.children])
+            parts.append(F.when(col.isNotNull(), inner).alias(f.json_name))
+        else:
+            parts.append(F.coalesce(col, unset[f.kind]).alias(f.json_name))
+    return F.struct(*parts)
+
+
 def message_to_json(msg: Column) -> Column:
     """Compact proto3-style JSON: camelCase keys, defaults left out.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.functions.device_time import parse_device_time
-from fleetstream.functions.message_json import export_struct, is_non_finite, message_to_json, zero_filled
+from fleetstream.functions.message_json import is_non_finite, message_to_json, with_defaults, zero_filled
 from fleetstream.functions.protobuf_codec import decode_values, encode_messages
 from fleetstream.operators.readings import route
 from fleetstream.schema import METRICS, READING_COLUMNS, message_schema
@@ -127,13 +127,16 @@ def binary_round_trip(frames: DataFrame) -> DataFrame:
 
 
 def json_round_trip(messages: DataFrame) -> DataFrame:
-    """Export to JSON and parse back: ``same`` when the message survives, with
-    zero, false, empty text and empty lists read as left out."""
-    exported = messages.select("partition", "offset", export_struct(F.col("msg")).alias("want"))
-    text = F.to_json(F.col("want"))
-    back = F.from_json(text, message_schema())
-    same = F.coalesce(_canonical_text(F.col("want")) == _canonical_text(back), F.lit(False))
-    return exported.select("partition", "offset", same.alias("same"))
+    """Export to JSON and parse back: ``same`` when the message survives.
+
+    The message itself is compared with what the text reads back as, with
+    fields that are left out filled with their defaults on both sides, so a
+    field that the export forgets shows.
+    """
+    back = F.from_json(message_to_json(F.col("msg")), message_schema())
+    both = messages.select("partition", "offset", with_defaults(F.col("msg")).alias("a"), with_defaults(back).alias("b"))
+    same = F.coalesce(_canonical_text(F.col("a")) == _canonical_text(F.col("b")), F.lit(False))
+    return both.select("partition", "offset", same.alias("same"))
 
 
 def frame_readings_all(decoded: DataFrame) -> DataFrame:

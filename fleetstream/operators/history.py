@@ -84,8 +84,11 @@ def sink_replay_cleanup(sink: DataFrame) -> DataFrame:
 
     Rows equal in vehicleId (null matching null) and all six averages are
     copies of one window's result; keep the earliest insert time and count.
+    Grouping alone takes -0.0 and 0.0 as equal; the averages' text tells them apart.
     """
     keys = ["vehicleId", *AVG_COLUMNS]
-    return sink.groupBy(*keys).agg(
-        F.min("timestamp").alias("first_inserted"), F.count(F.lit(1)).alias("copies")
+    texts = F.concat_ws(",", *(F.col(c).cast("string") for c in AVG_COLUMNS)).alias("texts")
+    found = sink.groupBy("vehicleId", texts, *(F.col(c).isNull() for c in AVG_COLUMNS)).agg(
+        *(F.first(c).alias(c) for c in AVG_COLUMNS), F.min("timestamp").alias("first_inserted"), F.count(F.lit(1)).alias("copies")
     )
+    return found.select(*keys, "first_inserted", "copies")

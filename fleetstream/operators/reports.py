@@ -186,7 +186,7 @@ def field_presence(messages: DataFrame) -> DataFrame:
         F.struct(F.lit(p).alias("field"), F.col(f"c{i}").alias("present")) for i, p in enumerate(paths)
     ]))
     return counts.select("_total", stacked).select(
-        "field", "present", (F.col("present") / F.col("_total")).cast("double").alias("share")
+        "field", "present", F.try_divide("present", "_total").cast("double").alias("share")
     )
 
 

@@ -34,9 +34,22 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
+def input_id(records: DataFrame) -> str:
+    """A name for a set of topic records: a digest of the offsets it spans in
+    each topic partition.  The same records give the same name on every run."""
+    spans = records.groupBy("partition").agg(F.min("offset").alias("a"), F.max("offset").alias("b"))
+    text = F.array_join(F.array_sort(F.collect_list(F.concat_ws(":", "partition", "a", "b"))), ",")
+    return spans.agg(F.sha2(text, 256).alias("id")).first()["id"][:16]
+
+
 def run_backfill(spark: SparkSession, envelopes: DataFrame, out_root: str, window_seconds: int = 5) -> dict:
     """Replay a whole topic table: rollups partitioned by window date, and the
-    rejected records in a quarantine table.  Returns the output paths."""
+    rejected records in a quarantine table.  Returns the output paths.
+
+    Output is kept apart by input, so a rerun replaces what the same records
+    gave before and nothing else.
+    """
+    own = F.lit(input_id(envelopes)).alias("input")
     parsed = parse_records(envelopes)
     narrow = parsed.select(
         *reading_columns().values(), "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
@@ -45,12 +58,12 @@ def run_backfill(spark: SparkSession, envelopes: DataFrame, out_root: str, windo
         good = route(narrow, F.col("reason").isNull(), *READING_COLUMNS)
         rollups = window_averages(good, window_seconds).withColumn("window_date", utc_date(F.col("window_start")))
         rollup_path = os.path.join(out_root, "rollups")
-        write_partitioned(rollups, rollup_path, "window_date")
+        write_partitioned(rollups.select("*", own), rollup_path, "input", "window_date")
         bad = distinct_records(
             route(narrow, F.col("reason").isNotNull(), "partition", "offset", "record_ts", "value", "reason")
         )
         quarantine_path = os.path.join(out_root, "quarantine")
-        write_partitioned(bad, quarantine_path, "partition")
+        write_partitioned(bad.select("*", own), quarantine_path, "input", "partition")
     finally:
         narrow.unpersist()
     return {"rollups": rollup_path, "quarantine": quarantine_path}
@@ -58,7 +71,12 @@ def run_backfill(spark: SparkSession, envelopes: DataFrame, out_root: str, windo
 
 def run_transcode(spark: SparkSession, frames: DataFrame, out_root: str) -> dict:
     """Decode every binary frame once; write proto3 JSON records to an envelope
-    table and undecodable frames to a quarantine table."""
+    table and undecodable frames to a quarantine table.
+
+    Records of earlier runs stay; a rerun over the same frames replaces its own.
+    """
+    name = input_id(frames)
+    own = F.lit(name).alias("input")
     decoded = decode_all(frames).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = distinct_records(route(
@@ -66,22 +84,22 @@ def run_transcode(spark: SparkSession, frames: DataFrame, out_root: str) -> dict
             ("value", message_to_json(F.col("msg"))),
         ))
         json_path = os.path.join(out_root, "json_topic")
-        write_partitioned(good, json_path, "partition")
+        write_partitioned(good.select("*", own), json_path, "input", "partition")
         bad = distinct_records(route(
             decoded, F.col("reason").isNotNull(), "partition", "offset", "record_ts", "value", "reason"
         ))
         quarantine_path = os.path.join(out_root, "frame_quarantine")
-        write_partitioned(bad, quarantine_path, "partition")
+        write_partitioned(bad.select("*", own), quarantine_path, "input", "partition")
     finally:
         decoded.unpersist()
-    return {"json_topic": json_path, "frame_quarantine": quarantine_path}
+    return {"json_topic": json_path, "frame_quarantine": quarantine_path, "input": name}
 
 
 def run_frames_rollup(spark: SparkSession, frames: DataFrame, out_root: str, window_seconds: int = 5) -> dict:
     """Both jobs chained: transcode frames to JSON records, then backfill the
     rollup from those records."""
     bridge = run_transcode(spark, frames, os.path.join(out_root, "bridge"))
-    json_records = spark.read.parquet(bridge["json_topic"]).select("partition", "offset", "record_ts", "value")
+    json_records = spark.read.parquet(bridge["json_topic"]).where(F.col("input") == bridge.pop("input")).select("partition", "offset", "record_ts", "value")
     rollup = run_backfill(spark, json_records, os.path.join(out_root, "rollup"), window_seconds)
     return {**bridge, **rollup}
 

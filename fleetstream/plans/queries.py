@@ -81,12 +81,12 @@ def _rollups(spark: SparkSession, tables_dir: str, window_seconds: int = 5, time
 
 
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed JSON topic as a file stream, spread over the session's cores."""
-    return stream_messages(spark, tables_dir, spread_to=spark.sparkContext.defaultParallelism)
+    """The landed JSON topic as a file stream."""
+    return stream_messages(spark, tables_dir)
 
 
 def _frame_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_frames(spark, tables_dir, spread_to=spark.sparkContext.defaultParallelism)
+    return stream_frames(spark, tables_dir)
 
 
 # -- parsing -----------------------------------------------------------------
@@ -396,9 +396,9 @@ def stream_late_side_output(spark, tables_dir):
 def write_accounting(spark, tables_dir):
     """Counts of one rollup run: rows read, records, rejected, accepted, windows, late."""
     run, counts = _rollup_job(spark, tables_dir, console=False)
-    rejected = counts["rejected"]
+    records = _distinct(read_messages(spark, tables_dir).select("partition", "offset")).count()
     row = (
-        int(counts["rows_read"]), int(counts["accepted"]) + int(rejected), int(rejected),
+        int(counts["rows_read"]), records, int(counts["rejected"]),
         int(counts["accepted"]), int(counts["windows_written"]), int(counts["late_dropped"]),
     )
     return spark.createDataFrame(

@@ -1,8 +1,4 @@
-"""Console output: one printed line per rollup row, printed by the executors.
-
-The rows are printed where they are, partition by partition, as a record-at-
-a-time engine prints from its workers; nothing is collected to the driver.
-"""
+"""Console output: one printed line per rollup row."""
 
 from __future__ import annotations
 
@@ -21,16 +17,12 @@ def format_rollup_line(row: dict) -> str:
     return "(" + ", ".join(parts) + ")"
 
 
-def _print_partition(rows):
-    out = sys.stdout
-    for r in rows:
-        out.write(format_rollup_line(r.asDict()) + "\n")
-    out.flush()
-
-
 def print_rows(df: DataFrame) -> None:
-    """Print every row of ``df`` (rollup columns) to standard output."""
-    from fleetstream.session import ship_package
-
-    ship_package(df.sparkSession)  # the printer runs on the executors
-    df.select(*CONSOLE_COLUMNS).foreachPartition(_print_partition)
+    """Print every row of ``df`` (rollup columns) to the job's standard output.
+
+    Workers' output does not reach it, so the driver prints, holding one
+    partition at a time.  Jobs with very many vehicles leave the console off.
+    """
+    for row in df.select(*CONSOLE_COLUMNS).toLocalIterator():
+        sys.stdout.write(format_rollup_line(row.asDict()) + "\n")
+    sys.stdout.flush()

@@ -28,38 +28,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a narrow scan at least one partition per core before heavy parsing.
-
-    A landed table kept in a few large files scans as a few tasks, and the
-    JSON or protobuf parse that follows would then use a few cores.  When the
-    scan has fewer partitions than the session's default parallelism, the raw
-    rows are hash-partitioned on the record key ``(partition, offset)`` first:
-    deterministic on retry, and already the distribution that dropping
-    landing copies needs, so that later exchange disappears.  A table large
-    enough to matter scans as many more partitions than that, so it is never
-    shuffled here.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "partition", "offset")
-    return df
+def _in_tasks(df: DataFrame, tasks: int | None) -> DataFrame:
+    return df.repartition(tasks, "partition", "offset") if tasks else df
 
 
-def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_messages(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
     """The landed JSON topic as envelope rows (copies not yet removed).
 
+    ``tasks`` redistributes the raw records over that many tasks before they
+    are parsed.  It helps only where a table is a few large files with few row
+    groups; by default records are parsed where they are read.
+
     The envelope schema is fixed, so it is given rather than inferred from
     the Parquet footers on every read.
     """
     path = table_path(tables_dir, MESSAGES_TABLE)
-    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
+    return _in_tasks(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), tasks)
 
 
-def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed binary topic as envelope rows with a BINARY value."""
+def read_frames(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
+    """The landed binary topic as envelope rows with a BINARY value; ``tasks``
+    as in ``read_messages``."""
     path = table_path(tables_dir, FRAMES_TABLE)
-    return spread(spark.read.schema(FRAME_SCHEMA).parquet(path))
+    return _in_tasks(spark.read.schema(FRAME_SCHEMA).parquet(path), tasks)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -72,19 +63,20 @@ def distinct_records(records: DataFrame) -> DataFrame:
     When the rows are already hash-partitioned on the record key, no
     exchange is added.
     """
-    return records.dropDuplicates(["partition", "offset"])
+    # Copies agree on every column.  With the one text column of a reading among
+    # the keys, the aggregate works on a hash table instead of sorting all rows.
+    text = [c for c in ("vehicle_id",) if c in records.columns]
+    return records.dropDuplicates(["partition", "offset", *text])
 
 
 def _file_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger=None,
                  spread_to: int | None = None) -> DataFrame:
-    # A file stream reads a directory; the glob keeps it to one table's files.
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    # The path may be one file, a folder of part files, or a pattern of either.
+    # Spark takes a plain path for a folder, so it is always given as a pattern.
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(tables_dir)
+    df = reader.parquet(os.path.join(tables_dir, f"{name}.parque[t]"))
     if spread_to:
         # Few large files per micro-batch would parse in few tasks.
         df = df.repartition(spread_to)
@@ -93,9 +85,10 @@ def _file_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_fi
 
 def stream_messages(spark: SparkSession, source_dir: str, name: str = MESSAGES_TABLE, max_files_per_trigger=None,
                     spread_to: int | None = None) -> DataFrame:
-    """The JSON topic as a stream over landed Parquet files named ``<name>.parquet``.
+    """The JSON topic as a stream over the landed table ``<name>.parquet``: one
+    file or a folder of part files.  ``name`` may be a pattern.
 
-    Each new file in ``source_dir`` is a new delivery; the first micro-batch
+    Each new file is a new delivery; the first micro-batch
     takes every file present at start (unless ``max_files_per_trigger``).
     ``spread_to`` redistributes each micro-batch's rows over that many tasks
     before parsing, for deliveries of a few large files.
@@ -110,34 +103,34 @@ def stream_frames(spark: SparkSession, source_dir: str, name: str = FRAMES_TABLE
 
 
 def kafka_stream_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
-                         min_partitions: int | None = None) -> dict:
+                         min_partitions: int | None = None, skip_lost: bool = False) -> dict:
     """Options for ``spark.readStream.format("kafka")``: one topic from the start.
 
     Broker and topic are settings supplied by the caller, never constants.
     ``min_partitions`` splits large topic partitions into more Spark tasks,
-    so a topic with few partitions still parses on many cores.
+    so a topic with few partitions still parses on many cores.  Records that
+    expired before they were read fail the query, unless ``skip_lost``.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(not skip_lost).lower(),
     }
     if min_partitions:
         opts["minPartitions"] = str(int(min_partitions))
     return opts
 
 
-def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, binary: bool = False, streaming: bool = True) -> DataFrame:
+def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, binary: bool = False, streaming: bool = True,
+               skip_lost: bool = False) -> DataFrame:
     """Read a Kafka topic as envelope rows: value (text or bytes), record time,
     partition and offset; key and headers are dropped.
 
     Needs the spark-sql-kafka package on the classpath.
     """
-    opts = kafka_stream_options(bootstrap_servers, topic)
+    opts = kafka_stream_options(bootstrap_servers, topic, skip_lost=skip_lost)
     reader = spark.readStream if streaming else spark.read
-    if not streaming:
-        opts = {k: v for k, v in opts.items() if k != "failOnDataLoss"}
     raw = reader.format("kafka").options(**opts).load()
     value = F.col("value") if binary else F.col("value").cast("string")
     return raw.select(

@@ -19,11 +19,15 @@ watermark passes their end.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import threading
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from fleetstream.functions.time_buckets import utc_date
 from pyspark.sql import types as T
@@ -110,6 +114,7 @@ class RollupRun:
 
     root: str
     batches: list = field(default_factory=list)
+    quarantined: int = 0
 
     @property
     def rollup_table(self) -> str:
@@ -197,7 +202,7 @@ def quarantine_writer(run: RollupRun):
     table = quarantine_table(run)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        run.quarantined += table.write(batch, batch_id)
 
     return write
 
@@ -365,14 +370,33 @@ def start_rollup_job(envelope_stream: DataFrame, run: RollupRun, **kwargs):
     return (q_parse, *start_downstream(spark, run, **kwargs))
 
 
-def _as_dict(x) -> dict:
-    if isinstance(x, dict):
-        return x
-    if hasattr(x, "asDict"):
-        return x.asDict()
-    if hasattr(x, "jsonValue"):
-        return x.jsonValue()
-    return dict(x)
+class RunProgress(StreamingQueryListener):
+    """Collects the counts of every micro-batch of the queries it sees.
+
+    A query itself remembers only its last batches.
+    """
+
+    def __init__(self) -> None:
+        self._batches: dict[str, list[dict]] = {}
+        self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._batches.setdefault(str(event.progress.runId), []).append(_batch_counts(json.loads(event.progress.json)))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def batches(self, query) -> list[dict]:
+        """All batches of a query that has ended; its events arrive in order."""
+        if not self._ended[str(query.runId)].wait(timeout=60):
+            raise TimeoutError(f"the progress of query {query.runId} did not arrive")
+        return self._batches.get(str(query.runId), [])
 
 
 ACCOUNTING_SCHEMA = (
@@ -381,15 +405,14 @@ ACCOUNTING_SCHEMA = (
 )
 
 
-def _batch_counts(progress) -> dict:
+def _batch_counts(progress: dict) -> dict:
     """Counts of one micro-batch from its progress report."""
-    p = _as_dict(progress)
-    m = _as_dict(p.get("observedMetrics") or {})
-    late = sum(_as_dict(op).get("numRowsDroppedByWatermark", 0) for op in (p.get("stateOperators") or []))
+    seen = progress.get("observedMetrics") or {}
+    late = sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators") or [])
     return {
-        "batch_id": int(p["batchId"]),
-        "rows_read": int(_as_dict(m["records_in"]).get("rows_read", 0)) if "records_in" in m else 0,
-        "accepted": int(_as_dict(m["readings"]).get("accepted", 0)) if "readings" in m else 0,
+        "batch_id": int(progress["batchId"]),
+        "rows_read": int((seen.get("records_in") or {}).get("rows_read", 0)),
+        "accepted": int((seen.get("readings") or {}).get("accepted", 0)),
         "late_dropped": int(late),
     }
 
@@ -400,18 +423,25 @@ def run_rollup_job(spark: SparkSession, envelope_stream: DataFrame, run: RollupR
     The parse stage runs first, then the rollup and the quarantine.  Counts
     are appended to the run's accounting table, one row per micro-batch of
     each stage (parse: rows read; rollup: readings accepted after copies are
-    dropped, rows dropped as late, windows written; quarantine: records in
-    the quarantine so far); the totals are returned.
+    dropped, rows dropped as late, windows written; quarantine: records that
+    this run added); the totals are returned.  They cover every batch of this
+    run and none of an earlier one.
     """
-    q_parse = start_parse_stage(envelope_stream, run)
-    q_parse.awaitTermination()
-    q_roll, q_quar = start_downstream(spark, run, **kwargs)
-    q_roll.awaitTermination()
-    q_quar.awaitTermination()
+    run.batches.clear()
+    run.quarantined = 0
+    progress = RunProgress()
+    spark.streams.addListener(progress)
+    try:
+        q_parse = start_parse_stage(envelope_stream, run)
+        q_parse.awaitTermination()
+        q_roll, q_quar = start_downstream(spark, run, **kwargs)
+        q_roll.awaitTermination()
+        q_quar.awaitTermination()
+        parse_batches, roll_batches = progress.batches(q_parse), progress.batches(q_roll)
+    finally:
+        spark.streams.removeListener(progress)
     written = {b["batch_id"]: b["windows_written"] for b in run.batches}
-    parse_batches = [_batch_counts(p) for p in q_parse.recentProgress]
-    roll_batches = [_batch_counts(p) for p in q_roll.recentProgress]
-    rejected = quarantine_table(run).read(spark, schema=_QUARANTINE_READ_SCHEMA).count()
+    rejected = run.quarantined
     run_id = str(q_roll.runId)
     rows = [(run_id, "parse", b["batch_id"], b["rows_read"], 0, 0, 0, 0) for b in parse_batches]
     rows += [

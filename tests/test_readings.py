@@ -25,6 +25,15 @@ REJECT_CASES = [
     ('{"vehicleId":"A","telemetry":5,' + GOOD_TS + '}', "malformed"),
     ('{"vehicleId":"A","gps":{"latitude":"north"},' + GOOD_TS + '}', "malformed"),
     ('{"vehicleId":"A","driverBehavior":{"seatbeltFastened":"yes"},' + GOOD_TS + '}', "malformed"),
+    ('{"vehicleId":"A",' + GOOD_TS + '}]', "malformed"),
+    ('{"vehicleId":"A",' + GOOD_TS + '}] junk', "malformed"),
+    ("{'vehicleId':'A','timestamp':'2024-01-01T00:00:00'}", "malformed"),
+    ('{"vehicleId":true,' + GOOD_TS + '}', "malformed"),
+    ('{"vehicleId":{"a":1},' + GOOD_TS + '}', "malformed"),
+    ('{"vehicleId":"A","diagnostics":{"dtcCodes":["P0301",5]},' + GOOD_TS + '}', "malformed"),
+    ('{"vehicleId":"A","diagnostics":{"dtcCodes":[{"a":1}]},' + GOOD_TS + '}', "malformed"),
+    ('{"vehicleId":"A","gps":{"latitude":"-INF"},' + GOOD_TS + '}', "malformed"),
+    ('{"vehicleId":"A","telemetry":{"speed":"+INF"},' + GOOD_TS + '}', "malformed"),
     ('{' + GOOD_TS + '}', "missing_vehicle_id"),
     ('{"vehicle_id":"A",' + GOOD_TS + '}', "missing_vehicle_id"),
     ('{"vehicleId":null,' + GOOD_TS + '}', "missing_vehicle_id"),
@@ -46,6 +55,7 @@ ACCEPT_CASES = [
     ('{"vehicleId":"A","timestamp":"2024-01-01"}', "A", at(0)),
     ('{"vehicleId":"A","timestamp":"2024-01-01T00:00:00.250"}', "A", at(0.25)),
     ('{"vehicleId":794,' + GOOD_TS + '}', "794", at(0)),
+    ('{"vehicleId":"true","diagnostics":{"dtcCodes":["5","[a]",null]},' + GOOD_TS + '}', "true", at(0)),
     ('{"vehicleId":" a1 ","firmwareVersion":"7.3",' + GOOD_TS + '}', " a1 ", at(0)),
     ('{\n  "vehicleId": "A",\n  "telemetry": {"speed": 5.5, "rpm": null},\n  ' + GOOD_TS + '\n}\n', "A", at(0)),
 ]
@@ -66,7 +76,7 @@ def test_accepted_shapes(spark):
     for i, (_, vid, ts) in enumerate(ACCEPT_CASES):
         assert got[i]["vehicle_id"] == vid
         assert got[i]["payload_ts"].replace(tzinfo=None) == ts.replace(tzinfo=None)
-    assert got[7]["speed"] == 5.5 and got[7]["rpm"] == 0.0 and got[0]["fuel_level"] == 0.0
+    assert got[8]["speed"] == 5.5 and got[8]["rpm"] == 0.0 and got[0]["fuel_level"] == 0.0
 
 
 def test_golden_rollup(spark):

@@ -86,7 +86,7 @@ def test_bridge_and_quarantine_write_each_record_once_across_restarts(spark):
         counts = srl.run_rollup_job(spark, stream_messages(spark, source, name="*"), job, console=False)
     q = {r["offset"]: r["reason"] for r in read_batch_table(spark, job.quarantine_table).collect()}
     assert q == {10: "malformed", 11: "missing_vehicle_id"}
-    assert counts["rejected"] == 2
+    assert counts["rejected"] == 1  # the second run's own; the first one counted offset 10
     assert spark.read.parquet(job.accounting_table).count() >= 2
 
 
