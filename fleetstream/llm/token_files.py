@@ -61,17 +61,20 @@ class Encoder:
             self._memo.clear()
         get = self._memo.get
         cut = [None if any(s in text for s in self._special) else pieces(text) for text in texts]
-        ids = [None if x is None else list(map(get, x[1:])) for x in cut]
-        new = {p for x, found in zip(cut, ids) if found and None in found for p, known in zip(x[1:], found) if known is None}
+        # Texts that contain a special token, and every text's first piece, go to the library as they are.
+        heads = self._library([text if x is None else x[0] for x, text in zip(cut, texts)])
+        tails = [x[1:] if x else [] for x in cut]
+        ids = [list(map(get, x)) for x in tails]
+        # Each piece is looked up once; only the places of new ones are filled in later.
+        gaps = [[i for i, known in enumerate(found) if known is None] for found in ids]
+        new = {x[i] for x, places in zip(tails, gaps) for i in places}
         if new:
             self._learn(new)
-        # Texts that contain a special token, and every text's first piece, go to the library as they are.
-        heads = iter(self._library([text if x is None else x[0] for x, text in zip(cut, texts)]))
         result = []
-        for x, found in zip(cut, ids):
-            if found and None in found:
-                found = map(get, x[1:])
-            result.append(next(heads) + b"".join(found or ()))
+        for head, x, found, places in zip(heads, tails, ids, gaps):
+            for i in places:
+                found[i] = get(x[i])
+            result.append(head + b"".join(found))
         return result
 
 
