@@ -113,17 +113,34 @@ def _canonical_text(msg_col):
     return F.to_json(msg_col)
 
 
+def _recode_partition(batches):
+    for batch in batches:
+        again, reasons = decode_values(encode_messages(batch.column("msg").to_pylist()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("partition"), batch.column("offset"), batch.column("msg"), again, pa.array(reasons, pa.string())],
+            names=["partition", "offset", "msg", "again", "reason"],
+        )
+
+
+RECODED_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("msg", message_schema()),
+    T.StructField("again", message_schema()),
+    T.StructField("reason", T.StringType()),
+])
+
+
 def binary_round_trip(frames: DataFrame) -> DataFrame:
-    """Decode, encode canonically, decode again: ``same`` when nothing changed."""
-    first = decode_frames(frames)
-    again = decode_all(encode_frames(first)).select(
-        "partition", "offset", F.col("msg").alias("msg2"), F.col("reason").alias("reason2")
-    )
-    joined = first.join(again, ["partition", "offset"])
+    """Decode, encode canonically, decode again: ``same`` when nothing changed.
+
+    The first message travels with its second form, so they need no join.
+    """
+    both = decode_frames(frames).select("partition", "offset", "msg").mapInArrow(_recode_partition, RECODED_SCHEMA)
     same = F.coalesce(
-        F.col("reason2").isNull() & (_canonical_text(F.col("msg")) == _canonical_text(F.col("msg2"))), F.lit(False)
+        F.col("reason").isNull() & (_canonical_text(F.col("msg")) == _canonical_text(F.col("again"))), F.lit(False)
     )
-    return joined.select("partition", "offset", same.alias("same"))
+    return both.select("partition", "offset", same.alias("same"))
 
 
 def json_round_trip(messages: DataFrame) -> DataFrame:

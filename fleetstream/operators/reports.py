@@ -221,29 +221,26 @@ def vehicle_daily_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def trip_sessions(readings: DataFrame, gap_seconds: int = 60, block_seconds: int = 60) -> DataFrame:
+def trip_sessions(readings: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Split each vehicle's readings into trips at silences longer than ``gap_seconds``.
 
-    A reading starts a trip when no earlier reading of the vehicle lies within
-    the gap.  Both running maxima (previous reading time, then latest trip
-    start) are blockwise over time blocks of ``block_seconds``, so a vehicle
-    that sends a third of all rows is spread over many tasks.  Readings with
-    equal record time fall in the same trip.
+    Readings in one aligned block of ``gap_seconds`` always share a trip, so
+    each vehicle's readings are first summed up by block, which combines
+    map-side.  Only the blocks are put in order: a vehicle has one for each
+    minute it drove, however many readings it sent.
     """
-    from fleetstream.operators.ordered_scan import exclusive_running
-
-    us = F.unix_micros(F.col("record_ts"))
-    block = F.floor(F.col("_ts") / F.lit(block_seconds * 1_000_000))
-    rows = readings.select("vehicle_id", "record_ts", "speed").withColumn("_ts", us)
-    rows = exclusive_running(rows, ["vehicle_id"], "_ts", F.col("_ts"), "max", block, "_prev")
-    starts = F.when(
-        F.col("_prev").isNull() | ((F.col("_ts") - F.col("_prev")) > F.lit(gap_seconds * 1_000_000)), F.col("_ts")
-    )
-    rows = rows.withColumn("_start", starts)
-    rows = exclusive_running(rows, ["vehicle_id"], "_ts", F.col("_start"), "max", block, "_start_before")
-    trip = F.greatest(F.col("_start"), F.col("_start_before"))
-    return rows.groupBy("vehicle_id", F.timestamp_micros(trip).alias("trip_start")).agg(
-        F.max("record_ts").alias("trip_end"),
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("speed").alias("avg_speed"),
+    gap_us = gap_seconds * 1_000_000
+    blocks = readings.groupBy("vehicle_id", F.floor(F.unix_micros("record_ts") / F.lit(gap_us)).alias("_block")).agg(
+        F.min("record_ts").alias("_first"), F.max("record_ts").alias("_last"),
+        F.count(F.lit(1)).alias("_n"), F.sum("speed").alias("_speed"),
+    )
+    in_order = Window.partitionBy("vehicle_id").orderBy("_block")
+    silence = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    starts = blocks.withColumn("_start", F.when(F.coalesce(silence > F.lit(gap_us), F.lit(True)), F.col("_first")))
+    # Trip starts ascend, so the latest one so far is the largest.
+    trips = starts.withColumn("trip_start", F.max("_start").over(in_order))
+    return trips.groupBy("vehicle_id", "trip_start").agg(
+        F.max("_last").alias("trip_end"),
+        F.sum("_n").alias("readings"),
+        (F.sum("_speed") / F.sum("_n")).alias("avg_speed"),
     )

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from fleetstream.functions.message_json import message_to_json
 from fleetstream.functions.time_buckets import utc_date
 from fleetstream.operators.frames import decode_all
-from fleetstream.operators.history import merge_rollups
+from fleetstream.operators.history import history_latest, merge_rollups
 from fleetstream.operators.readings import parse_records, reading_columns, route
 from fleetstream.operators.rollup import window_averages
 from fleetstream.schema import READING_COLUMNS
+from fleetstream.session import materialize
 from fleetstream.sources.topic import distinct_records
 
 
@@ -104,16 +105,22 @@ def run_frames_rollup(spark: SparkSession, frames: DataFrame, out_root: str, win
     return {**bridge, **rollup}
 
 
-def run_upsert(spark: SparkSession, history: DataFrame, fresh: DataFrame, target: str, batch_id: int) -> str:
-    """Merge fresh rollups into the warehouse table and write it to ``target``.
+def create_rollup_table(history: DataFrame, target: str) -> None:
+    """Write the warehouse table's current rows to ``target``, a folder for each
+    window date, which is the form that merges update in place."""
+    dated = history_latest(history).withColumn("window_date", utc_date(F.col("window_start")))
+    dated.write.partitionBy("window_date").parquet(target)
 
-    When ``target`` is also where ``history`` is read from, the merged rows
-    are checkpointed first (in the shared checkpoint folder), which cuts the
-    lineage to the old files before they are overwritten.
+
+def run_upsert(spark: SparkSession, fresh: DataFrame, target: str, batch_id: int) -> None:
+    """Merge fresh rollups into the warehouse table at ``target``, in place.
+
+    Only the dates that fresh rows fall on are read and rewritten.  Spark
+    replaces a date's files when all new ones are complete, so a merge that
+    fails leaves the table as it was.
     """
-    merged = merge_rollups(history, fresh, batch_id)
-    merged = merged.checkpoint(eager=True)
-    merged.withColumn("window_date", utc_date(F.col("window_start"))).write.mode("overwrite").partitionBy(
-        "window_date"
-    ).parquet(target)
-    return target
+    fresh = materialize(fresh.withColumn("window_date", utc_date(F.col("window_start"))))
+    dates = [row[0] for row in fresh.select("window_date").distinct().collect()]  # one for each day
+    stored = spark.read.parquet(target).where(F.col("window_date").isin(dates))
+    merged = merge_rollups(stored, fresh, batch_id).withColumn("window_date", utc_date(F.col("window_start")))
+    write_partitioned(merged, target, "window_date")

@@ -311,8 +311,9 @@ def history_gap_check(spark, tables_dir):
 
 def rollup_upsert(spark, tables_dir):
     """Merge a fresh backfill into the warehouse table and read the table back."""
-    target = new_work_dir(spark, "rollup_upsert")
-    jobs.run_upsert(spark, _history(spark, tables_dir), _rollups(spark, tables_dir), target, batch_id=0)
+    target = new_work_dir(spark, "rollup_upsert") + "/rollups"
+    jobs.create_rollup_table(_history(spark, tables_dir), target)
+    jobs.run_upsert(spark, _rollups(spark, tables_dir), target, batch_id=0)
     return spark.read.parquet(target).select(*hist.HISTORY_COLUMNS)
 
 

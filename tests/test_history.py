@@ -1,6 +1,7 @@
 """Warehouse rollup table: latest row, rewrites, merge and sink clean-up."""
 
 import datetime as dt
+import pathlib
 
 from fleetstream.operators import history as h
 from fleetstream.plans import jobs
@@ -43,6 +44,12 @@ def test_latest_and_rewrites(spark):
     assert (rewrites[("B", T0 + 2 * W)]["writes"], rewrites[("B", T0 + 2 * W)]["versions"]) == (2, 2)
 
 
+def files(table, date):
+    """Names and write times of a date's files."""
+    folder = pathlib.Path(table.removeprefix("file:"), f"window_date={date}")
+    return {(f.name, f.stat().st_mtime_ns) for f in folder.glob("*.parquet")}
+
+
 def test_merge_replaces_keys_and_is_idempotent(spark):
     fresh = spark.createDataFrame([
         ("A", T0, T0 + W, 6, 11.0, 1.0, 2.0, 3.0, 12.5, 4.0),
@@ -50,18 +57,23 @@ def test_merge_replaces_keys_and_is_idempotent(spark):
     ], "vehicle_id string, window_start timestamp, window_end timestamp, n long, avg_speed float, avg_rpm float, "
        "avg_fuel_level float, avg_engine_temp float, avg_battery_voltage float, avg_odometer float")
     target = new_work_dir(spark, "test-upsert")
-    jobs.run_upsert(spark, history(spark), fresh, target, batch_id=99)
+    next_day = spark.createDataFrame([row("D", 20_000, 1, 60.0, 6, 4)], SCHEMA)
+    jobs.create_rollup_table(history(spark).union(next_day), target)
+    untouched = files(target, "2025-03-03")
+    assert untouched
+    jobs.run_upsert(spark, fresh, target, batch_id=99)
     once = spark.read.parquet(target).drop("window_date")
     cols = [c for c in once.columns if c != "written_at"]
     first = sorted(once.select(cols).collect())
     # Merging the same rows again into the merged table changes nothing but
     # the write stamps of the merged rows.
-    jobs.run_upsert(spark, once, fresh, target, batch_id=99)
+    jobs.run_upsert(spark, fresh, target, batch_id=99)
+    assert files(target, "2025-03-03") == untouched
     twice = spark.read.parquet(target).drop("window_date")
     key = ["vehicle_id", "window_start"]
     assert sorted(twice.select(cols).collect()) == first
     got = {(r["vehicle_id"], r["window_start"]): r for r in twice.collect()}
-    assert len(got) == 5 and twice.select(*key).distinct().count() == 5
+    assert len(got) == 6 and twice.select(*key).distinct().count() == 6
     assert (got[("A", T0)]["n"], got[("A", T0)]["batch_id"]) == (6, 99)
     assert got[("C", T0)]["avg_speed"] == 50.0
     assert got[("B", T0 + 2 * W)]["avg_speed"] == 41.0 and got[("B", T0 + 2 * W)]["batch_id"] == 5

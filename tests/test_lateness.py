@@ -99,6 +99,6 @@ def test_trip_sessions_equal_gap_split(spark):
         want.add((vid, start, count, round(total / count, 6)))
     got = {
         (r["vehicle_id"], r["trip_start"], r["readings"], round(r["avg_speed"], 6))
-        for r in trip_sessions(df, block_seconds=7).collect()
+        for r in trip_sessions(df).collect()
     }
     assert got == want

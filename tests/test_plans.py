@@ -28,3 +28,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf01):
 def test_strict_parse_plan_parses_once(spark, sf01):
     df = queries.strict_parse(spark, sf01)
     assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_trips_and_round_trip_need_no_join(spark, sf01):
+    for query in (queries.trip_sessions, queries.binary_round_trip):
+        assert "Join" not in _plan(query(spark, sf01))
+    assert "SortAggregate" not in _plan(queries.window_averages(spark, sf01))
