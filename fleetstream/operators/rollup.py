@@ -112,7 +112,3 @@ def sink_rows(rollups: DataFrame, clock: dt.datetime | None = None) -> DataFrame
     return rollups.select(
         F.col("vehicle_id").alias("vehicleId"), *AVG_COLUMNS, ts.alias("timestamp")
     )
-
-
-def select_rollup(df: DataFrame) -> DataFrame:
-    return df.select(*ROLLUP_COLUMNS)

@@ -47,15 +47,6 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-LATE_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("vehicle_id", T.StringType()),
-    T.StructField("record_ts", T.TimestampType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("watermark", T.TimestampType()),
-])
-
 # The insert time that sink_rows stamps when the caller fixes the clock.
 SINK_CLOCK = dt.datetime(2025, 3, 4, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -385,15 +376,6 @@ def quarantine_job(spark, tables_dir):
     return read_batch_table(spark, run.quarantine_table, schema=QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
-def stream_late_side_output(spark, tables_dir):
-    """Readings the rollup's watermark drops, kept in a side table."""
-    from fleetstream.sinks.tables import read_batch_table
-
-    run = srl.RollupRun(new_work_dir(spark, "stream_late_side_output"))
-    srl.run_late_side_output(spark, _message_stream(spark, tables_dir), run)
-    return read_batch_table(spark, run.late_table, schema=LATE_SCHEMA).select(*srl.LATE_COLUMNS)
-
-
 def write_accounting(spark, tables_dir):
     """Counts of one rollup run: rows read, records, rejected, accepted, windows, late."""
     run, counts = _rollup_job(spark, tables_dir, console=False)

@@ -22,18 +22,33 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, whichever the cluster uses."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = _hadoop_path(spark, path)
+    return fs.exists(found)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    found, fs = _hadoop_path(spark, path)
+    fs.mkdirs(found)
+
+
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    found, fs = _hadoop_path(spark, path)
+    if not fs.rename(found, _hadoop_path(spark, new)[0]):
+        raise OSError(f"cannot rename {path} to {new}")
 
 
 def read_batch_table(spark: SparkSession, path: str, keep_batch_id: bool = False, schema=None) -> DataFrame:
     """Read a batch table back; with ``schema``, a table no batch has written
     to yet reads as empty."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    if schema is not None and not _exists(spark, path):
+    if schema is not None and not path_exists(spark, path):
         df = spark.createDataFrame([], schema)
     else:
         df = reader.parquet(path)
@@ -54,7 +69,7 @@ class BatchTable:
         self.group_col = group_col
 
     def _earlier_keys(self, spark, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        if not _exists(spark, self.path):
+        if not path_exists(spark, self.path):
             return None
         schema = batch.withColumn(BATCH_COL, F.lit(0).cast("long")).schema
         table = spark.read.schema(schema).parquet(self.path).filter(F.col(BATCH_COL) < F.lit(batch_id))
@@ -95,7 +110,3 @@ class BatchTable:
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         return read_batch_table(spark, self.path, schema=schema)
-
-
-def table_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)

@@ -1,11 +1,16 @@
 """The streaming rollup job: parse once, then rollup, quarantine, late rows.
 
-The job is staged.  A parse query reads the topic, parses every record once
-and appends its reading columns, reject reason and (for rejects) the raw
-value to a Parquet table through the exactly-once file sink.  The rollup,
-the quarantine and the late-row queries each stream from that table, with
-their own checkpoints, and never parse JSON again: parsing is the dominant
-cost, and a second parse per downstream query would multiply it.
+The job is staged.  A parse query reads the topic, parses every record once,
+decides which readings are late, and adds one folder for each delivery to a
+Parquet table.  Two queries stream from that table with their own
+checkpoints: the rollup takes the readings that are on time, and the other
+sets rejected records and late readings aside.  Neither parses JSON again,
+which is the dominant cost.
+
+A reading is late if its window ends at or before the watermark of its
+delivery: the largest reading time of all earlier deliveries minus the delay.
+The rollup's own watermark never runs ahead of that one, so it drops nothing
+itself, and each reading is counted, waits in an open window or is set aside.
 
 Readings are watermarked on record time (largest record time minus the
 delay) after rejects are split off, so a bad record never moves the
@@ -22,10 +27,11 @@ import datetime as dt
 import json
 import os
 import threading
+import uuid
 from collections import defaultdict
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
@@ -37,7 +43,7 @@ from fleetstream.schema import READING_COLUMNS
 from fleetstream.operators.rollup import metric_means, sink_rows
 from fleetstream.schema import AVG_COLUMNS
 from fleetstream.sinks.console import print_rows
-from fleetstream.sinks.tables import BatchTable
+from fleetstream.sinks.tables import BatchTable, make_folder, path_exists, read_batch_table, rename
 
 DEFAULT_WINDOW_SECONDS = 5
 DEFAULT_DELAY_SECONDS = 5
@@ -115,6 +121,7 @@ class RollupRun:
     root: str
     batches: list = field(default_factory=list)
     quarantined: int = 0
+    late: int = 0
 
     @property
     def rollup_table(self) -> str:
@@ -145,12 +152,8 @@ class RollupRun:
         return os.path.join(self.root, "late_readings")
 
     @property
-    def watermark_table(self) -> str:
-        return os.path.join(self.root, "_watermarks")
-
-    @property
-    def late_checkpoint(self) -> str:
-        return os.path.join(self.root, "_checkpoints", "late")
+    def newest_times(self) -> str:
+        return os.path.join(self.root, "_newest_times")
 
     @property
     def rollup_checkpoint(self) -> str:
@@ -161,11 +164,6 @@ class RollupRun:
         return os.path.join(self.root, "_checkpoints", "quarantine")
 
 
-_QUARANTINE_READ_SCHEMA = (
-    "partition INT, offset BIGINT, record_ts TIMESTAMP, value STRING, reason STRING, batch_id BIGINT"
-)
-
-
 def rollup_tables(run: RollupRun) -> tuple[BatchTable, BatchTable]:
     rollups = BatchTable(run.rollup_table, key_cols=("vehicle_id", "window_start"), partition_cols=("window_date",))
     sink = BatchTable(run.sink_table, partition_cols=())
@@ -198,51 +196,32 @@ def fan_out_writer(run: RollupRun, console: bool = True, clock: dt.datetime | No
     return write
 
 
-def quarantine_writer(run: RollupRun):
-    table = quarantine_table(run)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        run.quarantined += table.write(batch, batch_id)
-
-    return write
-
-
-LATE_COLUMNS = ("partition", "offset", "vehicle_id", "record_ts", "window_start", "watermark")
-
-
-def late_side_writer(run: RollupRun, window_seconds: int, delay_seconds: int):
-    """``foreachBatch`` function keeping the readings a watermark drops.
+def late_table(run: RollupRun) -> BatchTable:
+    return BatchTable(
+        run.late_table, key_cols=("partition", "offset"), partition_cols=("partition",),
+        skip_existing=True, range_col="offset", group_col="partition",
+    )
 
-    The watermark in force for a batch is the largest record time of all
-    earlier batches minus the delay, as in Spark's own stateful operators.
-    Each batch's largest record time goes to a tiny table keyed by batch id,
-    so a retried batch sees the same watermark.  A reading is kept when its
-    window ends at or before that watermark.
-    """
-    from pyspark.sql import types as T
 
-    late = BatchTable(run.late_table, key_cols=("partition", "offset"), partition_cols=("partition",),
-                      skip_existing=True, range_col="offset", group_col="partition")
-    marks = BatchTable(run.watermark_table)
-    mark_schema = T.StructType([T.StructField("max_us", T.LongType()), T.StructField("batch_id", T.LongType())])
+def set_aside_writer(run: RollupRun):
+    """``foreachBatch`` function that sends rejected records to the quarantine
+    and late readings to the side table, each record once."""
+    rejects, late = quarantine_table(run), late_table(run)
+    key = ["partition", "offset"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        from fleetstream.sinks.tables import read_batch_table
-
-        earlier = read_batch_table(spark, run.watermark_table, keep_batch_id=True, schema=mark_schema)
-        best = earlier.filter(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_us")).first()[0]
-        if best is not None:
-            wm_us = best - delay_seconds * 1_000_000
-            size_us = window_seconds * 1_000_000
-            wstart_us = F.floor(F.unix_micros("record_ts") / F.lit(size_us)).cast("long") * F.lit(size_us)
-            dropped = batch.filter(wstart_us + F.lit(size_us) <= F.lit(wm_us)).select(
-                "partition", "offset", "vehicle_id", "record_ts",
-                F.timestamp_micros(wstart_us).alias("window_start"),
-                F.timestamp_micros(F.lit(wm_us)).alias("watermark"),
-            )
-            late.write(dropped, batch_id)
-        marks.write(batch.agg(F.max(F.unix_micros("record_ts")).alias("max_us")).filter(F.col("max_us").isNotNull()), batch_id)
+        batch = batch.persist()
+        try:
+            bad = batch.filter(F.col("reason").isNotNull()).select(*key, "record_ts", "value", "reason")
+            run.quarantined += rejects.write(bad, batch_id)
+            rows = batch.filter(F.col("reason").isNull()).select(*LATE_SCHEMA.fieldNames())
+            if not rows.isEmpty():
+                # A record landed again after its window closed was counted the first time.
+                on_time = parsed_records(batch.sparkSession, run).filter("reason IS NULL AND watermark IS NULL")
+                counted = on_time.select(*key).join(rows.select(*key), key, "left_semi")
+                run.late += late.write(rows.join(counted, key, "left_anti"), batch_id)
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -254,23 +233,68 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("record_ts", T.TimestampType()),
     T.StructField("payload_ts", T.TimestampType()),
     *[T.StructField(c, T.FloatType()) for c in READING_COLUMNS[5:]],
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("watermark", T.TimestampType()),  # of late readings only
     T.StructField("reason", T.StringType()),
-    T.StructField("value", T.StringType()),
+    T.StructField("value", T.StringType()),  # of rejected records only
 ])
+LATE_SCHEMA = T.StructType(PARSED_SCHEMA.fields[:-2])
+
 
+def newest_time(spark: SparkSession, run: RollupRun, batch_id: int) -> int | None:
+    """The largest reading time, in microseconds, up to and including a batch."""
+    if batch_id < 0:
+        return None
+    return spark.read.schema("newest BIGINT").parquet(f"{run.newest_times}/{batch_id}").first()[0]
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
 
+def parse_writer(run: RollupRun, window_seconds: int, delay_seconds: int, time_col: str):
+    """``foreachBatch`` function that adds a delivery to the parsed table.
 
-def start_parse_stage(envelope_stream: DataFrame, run: RollupRun, available_now: bool = True):
+    A delivery appears under its final name when it is complete.  One repeated
+    after a failure is left as it is, since the same records give the same rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = f"{run.parsed_table}/delivery-{batch_id}"
+        if path_exists(spark, target):
+            return
+        before = newest_time(spark, run, batch_id - 1)
+        size = window_seconds * 1_000_000
+        time = F.unix_micros(time_col)
+        start = F.floor(time / F.lit(size)).cast("long") * F.lit(size)
+        closed = F.lit(None if before is None else before - delay_seconds * 1_000_000).cast("long")
+        good = F.col("reason").isNull()
+        rows = batch.withColumn("window_start", F.timestamp_micros(start)).withColumn(
+            "watermark", F.when(good & (start + F.lit(size) <= closed), F.timestamp_micros(closed))
+        )
+        seen = Observation()
+        rows = rows.select(*PARSED_SCHEMA.fieldNames()).observe(seen, F.max(F.when(good, time)).alias("newest"))
+        part = f"{run.root}/_unfinished/{uuid.uuid4().hex}"
+        rows.write.parquet(part)
+        newest = max((t for t in (before, seen.get["newest"]) if t is not None), default=None)
+        mark = spark.createDataFrame([(newest,)], "newest BIGINT").coalesce(1)
+        mark.write.mode("overwrite").parquet(f"{run.newest_times}/{batch_id}")
+        make_folder(spark, run.parsed_table)
+        rename(spark, part, target)
+
+    return write
+
+
+def start_parse_stage(
+    envelope_stream: DataFrame,
+    run: RollupRun,
+    window_seconds: int = DEFAULT_WINDOW_SECONDS,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    time_col: str = "record_ts",
+    available_now: bool = True,
+):
     """Parse every record once and append it to the run's parsed table.
 
     Accepted and rejected records both land there: the reading columns
-    (missing metrics as 0.0), the reject reason, and the raw value for
-    rejects only.  The file sink commits each micro-batch exactly once.
+    (missing metrics as 0.0), the window, the watermark if the reading is late,
+    the reject reason, and the raw value for rejects only.
     """
     parsed = parse_records(envelope_stream).observe("records_in", F.count(F.lit(1)).alias("rows_read"))
     staged = parsed.select(
@@ -278,47 +302,29 @@ def start_parse_stage(envelope_stream: DataFrame, run: RollupRun, available_now:
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
     )
-    writer = (
-        staged.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", run.parse_checkpoint)
-        .option("path", run.parsed_table)
+    writer = staged.writeStream.foreachBatch(parse_writer(run, window_seconds, delay_seconds, time_col)).option(
+        "checkpointLocation", run.parse_checkpoint
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def parsed_stream(spark: SparkSession, run: RollupRun) -> DataFrame:
-    """The run's parsed table as a stream (read through the file sink's log)."""
-    _mkdirs(spark, run.parsed_table)
-    return spark.readStream.schema(PARSED_SCHEMA).parquet(run.parsed_table)
+def parsed_records(spark: SparkSession, run: RollupRun) -> DataFrame:
+    """The run's parsed table as it stands."""
+    return spark.read.schema(PARSED_SCHEMA).option("recursiveFileLookup", True).parquet(run.parsed_table)
 
 
-def reading_stream(spark: SparkSession, run: RollupRun) -> DataFrame:
-    return parsed_stream(spark, run).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
-
-
-def start_late_side_output(
-    spark: SparkSession,
-    run: RollupRun,
-    window_seconds: int = DEFAULT_WINDOW_SECONDS,
-    delay_seconds: int = DEFAULT_DELAY_SECONDS,
-    available_now: bool = True,
-):
-    """A query beside the rollup that writes, instead of losing, the readings
-    whose window had closed when they arrived.  Reads the parsed table."""
-    writer = reading_stream(spark, run).writeStream.foreachBatch(
-        late_side_writer(run, window_seconds, delay_seconds)
-    ).option("checkpointLocation", run.late_checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def parsed_stream(spark: SparkSession, run: RollupRun) -> DataFrame:
+    """The run's parsed table as a stream."""
+    make_folder(spark, run.parsed_table)
+    return spark.readStream.schema(PARSED_SCHEMA).option("recursiveFileLookup", True).parquet(run.parsed_table)
 
 
-def run_late_side_output(spark: SparkSession, envelope_stream: DataFrame, run: RollupRun, **kwargs) -> None:
-    """Parse what is available, then keep the late readings of it."""
-    start_parse_stage(envelope_stream, run).awaitTermination()
-    start_late_side_output(spark, run, **kwargs).awaitTermination()
+def reading_stream(spark: SparkSession, run: RollupRun) -> DataFrame:
+    """The readings that are on time."""
+    on_time = parsed_stream(spark, run).filter("reason IS NULL AND watermark IS NULL")
+    return on_time.select(*READING_COLUMNS)
 
 
 def start_downstream(
@@ -331,9 +337,9 @@ def start_downstream(
     clock: dt.datetime | None = None,
     time_col: str = "record_ts",
 ):
-    """Start the rollup query and the quarantine query on the parsed table.
+    """Start the rollup query and the one that sets records aside on the parsed table.
 
-    Each has its own checkpoint; the quarantine never touches the rollup's
+    Each has its own checkpoint; the second never touches the rollup's
     watermark or state, and rejects never reach the watermark.
     """
     rd = windowed_readings(reading_stream(spark, run), window_seconds, delay_seconds, time_col)
@@ -344,10 +350,8 @@ def start_downstream(
     )
     writer = agg.writeStream.outputMode("append").foreachBatch(fan_out_writer(run, console, clock))
     writer = writer.option("checkpointLocation", run.rollup_checkpoint)
-    bad = parsed_stream(spark, run).filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", "record_ts", "value", "reason"
-    )
-    qwriter = bad.writeStream.outputMode("append").foreachBatch(quarantine_writer(run)).option(
+    aside = parsed_stream(spark, run).filter("reason IS NOT NULL OR watermark IS NOT NULL")
+    qwriter = aside.writeStream.outputMode("append").foreachBatch(set_aside_writer(run)).option(
         "checkpointLocation", run.quarantine_checkpoint
     )
     if available_now:
@@ -356,8 +360,13 @@ def start_downstream(
     return writer.start(), qwriter.start()
 
 
+def _parse_settings(settings: dict) -> dict:
+    """Those settings of a job that its parse stage needs too."""
+    return {k: v for k, v in settings.items() if k in ("window_seconds", "delay_seconds", "time_col")}
+
+
 def start_rollup_job(envelope_stream: DataFrame, run: RollupRun, **kwargs):
-    """Start the whole job to run continuously: parse, rollup and quarantine.
+    """Start the whole job to run continuously: parse, rollup, quarantine and late rows.
 
     The parse query first processes what is available, so the downstream
     queries start on a committed parsed table; then all three keep running.
@@ -365,7 +374,7 @@ def start_rollup_job(envelope_stream: DataFrame, run: RollupRun, **kwargs):
     """
     spark = envelope_stream.sparkSession
     kwargs["available_now"] = False
-    q_parse = start_parse_stage(envelope_stream, run, available_now=False)
+    q_parse = start_parse_stage(envelope_stream, run, **_parse_settings(kwargs), available_now=False)
     q_parse.processAllAvailable()
     return (q_parse, *start_downstream(spark, run, **kwargs))
 
@@ -408,31 +417,30 @@ ACCOUNTING_SCHEMA = (
 def _batch_counts(progress: dict) -> dict:
     """Counts of one micro-batch from its progress report."""
     seen = progress.get("observedMetrics") or {}
-    late = sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators") or [])
     return {
         "batch_id": int(progress["batchId"]),
         "rows_read": int((seen.get("records_in") or {}).get("rows_read", 0)),
         "accepted": int((seen.get("readings") or {}).get("accepted", 0)),
-        "late_dropped": int(late),
     }
 
 
 def run_rollup_job(spark: SparkSession, envelope_stream: DataFrame, run: RollupRun, **kwargs) -> dict:
     """Run the job over everything available now and report the counts.
 
-    The parse stage runs first, then the rollup and the quarantine.  Counts
-    are appended to the run's accounting table, one row per micro-batch of
-    each stage (parse: rows read; rollup: readings accepted after copies are
-    dropped, rows dropped as late, windows written; quarantine: records that
-    this run added); the totals are returned.  They cover every batch of this
+    The parse stage runs first, then the other two queries.  Counts are appended
+    to the run's accounting table, one row per micro-batch of each stage (parse:
+    rows read; rollup: readings taken in after copies are dropped, windows
+    written), and one row for the rejected records and late readings that this
+    run set aside; the totals are returned, with late readings among the
+    accepted ones.  They cover every batch of this
     run and none of an earlier one.
     """
     run.batches.clear()
-    run.quarantined = 0
+    run.quarantined = run.late = 0
     progress = RunProgress()
     spark.streams.addListener(progress)
     try:
-        q_parse = start_parse_stage(envelope_stream, run)
+        q_parse = start_parse_stage(envelope_stream, run, **_parse_settings(kwargs))
         q_parse.awaitTermination()
         q_roll, q_quar = start_downstream(spark, run, **kwargs)
         q_roll.awaitTermination()
@@ -441,19 +449,53 @@ def run_rollup_job(spark: SparkSession, envelope_stream: DataFrame, run: RollupR
     finally:
         spark.streams.removeListener(progress)
     written = {b["batch_id"]: b["windows_written"] for b in run.batches}
-    rejected = run.quarantined
     run_id = str(q_roll.runId)
     rows = [(run_id, "parse", b["batch_id"], b["rows_read"], 0, 0, 0, 0) for b in parse_batches]
     rows += [
-        (run_id, "rollup", b["batch_id"], 0, b["accepted"], 0, b["late_dropped"], written.get(b["batch_id"], 0))
+        (run_id, "rollup", b["batch_id"], 0, b["accepted"], 0, 0, written.get(b["batch_id"], 0))
         for b in roll_batches
     ]
-    rows.append((run_id, "quarantine", -1, 0, 0, rejected, 0, 0))
+    rows.append((run_id, "set aside", -1, 0, run.late, run.quarantined, run.late, 0))
     spark.createDataFrame(rows, ACCOUNTING_SCHEMA).write.mode("append").parquet(run.accounting_table)
     return {
         "rows_read": sum(b["rows_read"] for b in parse_batches),
-        "accepted": sum(b["accepted"] for b in roll_batches),
-        "late_dropped": sum(b["late_dropped"] for b in roll_batches),
+        "accepted": sum(b["accepted"] for b in roll_batches) + run.late,
+        "late_dropped": run.late,
         "windows_written": sum(written.values()),
-        "rejected": rejected,
+        "rejected": run.quarantined,
     }
+
+
+def reading_ledger(
+    spark: SparkSession,
+    run: RollupRun,
+    window_seconds: int = DEFAULT_WINDOW_SECONDS,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
+) -> DataFrame:
+    """Where the readings of each vehicle and window went.
+
+    ``readings`` is their number, ``counted`` the number in the emitted rollup
+    row, ``late`` those in the side table, and ``open`` those on time in a window
+    that the final watermark has not closed.  The last three come from different
+    tables and add up to the first if nothing was lost or taken twice.
+    """
+    key = ["vehicle_id", "window_start"]
+    taken = parsed_records(spark, run).filter("reason IS NULL")
+    # Of a record landed in several deliveries, the first copy's fate counts.
+    records = taken.groupBy("partition", "offset", *key).agg(F.bool_or(F.col("watermark").isNull()).alias("on_time"))
+    windows = records.groupBy(*key).agg(F.count(F.lit(1)).alias("readings"), F.count_if("on_time").alias("on_time"))
+    emitted = read_batch_table(spark, run.rollup_table, schema=_EMITTED).groupBy(*key).agg(F.sum("n").alias("counted"))
+    late = read_batch_table(spark, run.late_table, schema=LATE_SCHEMA).groupBy(*key).agg(F.count(F.lit(1)).alias("late"))
+    newest = spark.read.option("recursiveFileLookup", True).schema("newest BIGINT").parquet(run.newest_times)
+    closed = newest.agg(F.max("newest")).scalar() - F.lit(delay_seconds * 1_000_000)
+    waits = F.unix_micros("window_start") + F.lit(window_seconds * 1_000_000) > closed
+    zero = F.lit(0).cast("long")
+    return windows.join(emitted, key, "left").join(late, key, "left").select(
+        *key, "readings", F.coalesce("counted", zero).alias("counted"), F.coalesce("late", zero).alias("late"),
+        F.when(waits, F.col("on_time")).otherwise(zero).alias("open"),
+    )
+
+
+_EMITTED = T.StructType([
+    T.StructField("vehicle_id", T.StringType()), T.StructField("window_start", T.TimestampType()), T.StructField("n", T.LongType()),
+])

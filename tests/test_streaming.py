@@ -37,20 +37,30 @@ def test_watermark_sequence_across_restarts(spark):
     assert read_batch_table(spark, run.rollup_table).count() == 3
 
 
-def test_late_side_output_keeps_dropped_readings(spark):
+def test_every_reading_is_counted_late_or_waiting(spark):
     root = new_work_dir(spark, "test-late-side")
     source = os.path.join(root, "source")
     run = srl.RollupRun(os.path.join(root, "job"))
-    offset = 0
-    for rows in DELIVERIES[:7]:
+    offset = late = 0
+    again = (0, 0, T0 + dt.timedelta(seconds=1), _value(1, 10))  # the first record, landed again when its window is closed
+    for i, rows in enumerate(DELIVERIES[:7]):
         env = [(0, offset + i, T0 + dt.timedelta(seconds=s), _value(s, v)) for i, (s, v) in enumerate(rows)]
         offset += len(rows)
+        env += [again] if i == 5 else []
         spark.createDataFrame(env, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        srl.run_late_side_output(spark, stream_messages(spark, source, name="*"), run)
-    late = read_batch_table(spark, run.late_table).collect()
-    # Files 4 and 5 arrive after the watermark reached 5 s: window [0, 5) had closed.
-    assert sorted(r["offset"] for r in late) == [5, 6]
-    assert {int((r["watermark"].replace(tzinfo=dt.timezone.utc) - T0).total_seconds()) for r in late} == {5}
+        # The last two deliveries arrive in one run, in micro-batches of their own.
+        if i != 5:
+            stream = stream_messages(spark, source, name="*", max_files_per_trigger=1)
+            late += srl.run_rollup_job(spark, stream, run, console=False)["late_dropped"]
+    rows = read_batch_table(spark, run.late_table).collect()
+    # Deliveries 5 and 6 arrive after the watermark reached 5 s: window [0, 5) had closed.
+    assert sorted(r["offset"] for r in rows) == [5, 6] and late == 2
+    assert {int((r["watermark"].replace(tzinfo=dt.timezone.utc) - T0).total_seconds()) for r in rows} == {5}
+    ledger = {
+        int((r["window_start"].replace(tzinfo=dt.timezone.utc) - T0).total_seconds()): tuple(r)[2:]
+        for r in srl.reading_ledger(spark, run).collect()
+    }
+    assert ledger == {0: (5, 3, 2, 0), 5: (1, 0, 0, 1), 10: (2, 0, 0, 2)}
 
 
 def test_bridge_and_quarantine_write_each_record_once_across_restarts(spark):
