@@ -30,7 +30,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Select documents so that domains, languages and sources have their target
     weights; a document stands in the result once for each epoch it is in."""
-    return mixing.mixture(docs, queries.DOMAIN, queries.MIXTURE).select(*docs.columns)
+    return mixing.mixture(docs, queries.source_domain(), queries.MIXTURE).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

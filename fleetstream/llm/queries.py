@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.llm import decontaminate, kneser_ney, mixing, pii, quality, simhash, token_count, token_files, url_filter, warc
@@ -18,15 +18,15 @@ URL_RULES = (
     url_filter.UrlRule("block", "example.com", "/de/"),
     url_filter.UrlRule("allow", "org", "/fr/"),
 )
-# The largest source is a crawl; the next nine are reference works, the others forums.
-DOMAIN = (
-    F.when(F.col("source") == "src0", "crawl")
-    .when(F.col("source").rlike(r"\Asrc[1-9]\z"), "reference")
-    .otherwise("forum")
-)
 MIXTURE = {"domain": {"crawl": 3, "reference": 4, "forum": 3}, "lang": {"en": 5, "fr": 2, "de": 2, "es": 2}}
 
 
+def source_domain() -> Column:
+    """The largest source is a crawl; the next nine are reference works, the others forums."""
+    source = F.col("source")
+    return F.when(source == "src0", "crawl").when(source.rlike(r"\Asrc[1-9]\z"), "reference").otherwise("forum")
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The byte-level BPE file in ``folder``, by default ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -53,8 +53,8 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of the training mixture, once for each epoch they are in."""
     docs = _table(spark, tables_dir, "documents")
-    chosen = mixing.mixture(docs, DOMAIN, MIXTURE, keep=["doc_id", "lang", "source"])
-    return chosen.select("doc_id", DOMAIN.alias("domain"), "lang", "source", "epoch")
+    chosen = mixing.mixture(docs, source_domain(), MIXTURE, keep=["doc_id", "lang", "source"])
+    return chosen.select("doc_id", source_domain().alias("domain"), "lang", "source", "epoch")
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
