@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstream.functions.message_json import is_non_finite
 from fleetstream.functions.time_buckets import seconds_between, utc_date, window_start
 from fleetstream.schema import leaf_paths
 from fleetstream.session import materialize
@@ -221,26 +222,70 @@ def vehicle_daily_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def trip_sessions(readings: DataFrame, gap_seconds: int = 60) -> DataFrame:
-    """Split each vehicle's readings into trips at silences longer than ``gap_seconds``.
+def _by_trip(rows: DataFrame, gap_seconds: int, columns: dict) -> DataFrame:
+    """Aggregates of each vehicle's trips, which silences longer than ``gap_seconds`` part.
 
-    Readings in one aligned block of ``gap_seconds`` always share a trip, so
-    each vehicle's readings are first summed up by block, which combines
+    ``columns`` maps a name to an aggregate of rows and the function that merges
+    such aggregates.  Rows in one aligned block of ``gap_seconds`` always share a
+    trip, so each vehicle's rows are first summed up by block, which combines
     map-side.  Only the blocks are put in order: a vehicle has one for each
     minute it drove, however many readings it sent.
     """
     gap_us = gap_seconds * 1_000_000
-    blocks = readings.groupBy("vehicle_id", F.floor(F.unix_micros("record_ts") / F.lit(gap_us)).alias("_block")).agg(
-        F.min("record_ts").alias("_first"), F.max("record_ts").alias("_last"),
-        F.count(F.lit(1)).alias("_n"), F.sum("speed").alias("_speed"),
+    blocks = rows.groupBy("vehicle_id", F.floor(F.unix_micros("record_ts") / F.lit(gap_us)).alias("_block")).agg(
+        F.min("record_ts").alias("_first"), F.max("record_ts").alias("trip_end"),
+        *(found.alias(name) for name, (found, _) in columns.items()),
     )
     in_order = Window.partitionBy("vehicle_id").orderBy("_block")
-    silence = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    silence = F.unix_micros("_first") - F.unix_micros(F.lag("trip_end").over(in_order))
     starts = blocks.withColumn("_start", F.when(F.coalesce(silence > F.lit(gap_us), F.lit(True)), F.col("_first")))
     # Trip starts ascend, so the latest one so far is the largest.
     trips = starts.withColumn("trip_start", F.max("_start").over(in_order))
     return trips.groupBy("vehicle_id", "trip_start").agg(
-        F.max("_last").alias("trip_end"),
-        F.sum("_n").alias("readings"),
-        (F.sum("_speed") / F.sum("_n")).alias("avg_speed"),
+        F.max("trip_end").alias("trip_end"), *(merge(name).alias(name) for name, (_, merge) in columns.items())
+    )
+
+
+def trip_sessions(readings: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Split each vehicle's readings into trips at silences longer than ``gap_seconds``."""
+    trips = _by_trip(readings, gap_seconds, {
+        "readings": (F.count(F.lit(1)), F.sum), "_speed": (F.sum("speed"), F.sum),
+    })
+    return trips.select(
+        "vehicle_id", "trip_start", "trip_end", "readings", (F.col("_speed") / F.col("readings")).alias("avg_speed")
     )
+
+
+def trip_logbook(messages: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """What happened on each trip: first and last position, distance by the
+    odometer, top speed, hardest braking, readings without a fastened seat belt,
+    and the distinct trouble codes."""
+    gps, behavior = F.col("msg.gps"), F.col("msg.driverBehavior")
+    place = F.when(
+        gps.latitude.isNotNull() & gps.longitude.isNotNull(),
+        F.struct("record_ts", "partition", "offset", gps.latitude.alias("latitude"), gps.longitude.alias("longitude")),
+    )
+    odometer = F.col("msg.telemetry.odometer").cast("double")
+    driven = F.when(odometer > 0, odometer)
+    zero = F.lit(0.0).cast("float")
+    braking = F.coalesce(behavior.deceleration, zero)
+    belted = F.coalesce(behavior.seatbeltFastened, F.lit(False))
+    trips = _by_trip(messages, gap_seconds, {
+        "_from": (F.min(place), F.min),
+        "_to": (F.max(place), F.max),
+        "_low": (F.min(driven), F.min),
+        "_high": (F.max(driven), F.max),
+        "max_speed": (F.max(F.coalesce("msg.telemetry.speed", zero)), F.max),
+        "max_deceleration": (F.max(F.when(behavior.isNotNull() & ~is_non_finite(braking), braking)), F.max),
+        "unbelted": (F.count_if(behavior.isNotNull() & ~belted), F.sum),
+        "dtc_codes": (_all_codes(F.collect_set("msg.diagnostics.dtcCodes")), lambda name: _all_codes(F.collect_set(name))),
+    })
+    return trips.select(
+        "vehicle_id", "trip_start", "trip_end",
+        *(F.col(f"{end}.{x}").alias(f"{name}_{x}") for end, name in (("_from", "start"), ("_to", "end")) for x in ("latitude", "longitude")),
+        (F.col("_high") - F.col("_low")).alias("distance"), "max_speed", "max_deceleration", "unbelted", "dtc_codes",
+    )
+
+
+def _all_codes(lists):
+    return F.array_sort(F.array_distinct(F.flatten(lists)))

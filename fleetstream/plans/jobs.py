@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.functions.message_json import message_to_json
 from fleetstream.functions.time_buckets import utc_date
-from fleetstream.operators.frames import decode_all
+from fleetstream.operators.frames import decode_all, encode_frames
 from fleetstream.operators.history import history_latest, merge_rollups
 from fleetstream.operators.readings import parse_records, reading_columns, route
 from fleetstream.operators.rollup import window_averages
@@ -105,6 +105,22 @@ def run_frames_rollup(spark: SparkSession, frames: DataFrame, out_root: str, win
     return {**bridge, **rollup}
 
 
+def run_binary_publish(spark: SparkSession, envelopes: DataFrame, out_root: str) -> dict:
+    """Publish accepted JSON records in binary form: protobuf bytes in a table with
+    the binary topic's columns, and rejected records in a quarantine table.
+
+    Records of earlier runs stay; a rerun over the same records replaces its own.
+    """
+    own = F.lit(input_id(envelopes)).alias("input")
+    parsed = materialize(distinct_records(parse_records(envelopes).select(
+        "partition", "offset", "record_ts", "msg", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    )))
+    topic_path, quarantine_path = os.path.join(out_root, "binary_topic"), os.path.join(out_root, "quarantine")
+    write_partitioned(encode_frames(parsed.where("reason IS NULL")).select("*", own), topic_path, "input", "partition")
+    write_partitioned(parsed.where("reason IS NOT NULL").drop("msg").select("*", own), quarantine_path, "input", "partition")
+    return {"binary_topic": topic_path, "quarantine": quarantine_path}
+
+
 def create_rollup_table(history: DataFrame, target: str) -> None:
     """Write the warehouse table's current rows to ``target``, a folder for each
     window date, which is the form that merges update in place."""

@@ -37,6 +37,7 @@ from fleetstream.sinks.tables import read_batch_table
 from fleetstream.sources.topic import distinct_records as _distinct, read_frames, read_messages, read_table
 from fleetstream.streaming import rollup as srl
 from fleetstream.streaming import transcode as stc
+from fleetstream.streaming.chain import run_bridge_and_rollup
 from fleetstream.sources.topic import stream_frames, stream_messages
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -102,6 +103,11 @@ def rejected_records(spark, tables_dir):
     return _rejected_records(read_messages(spark, tables_dir))
 
 
+def parse_messages_full(spark, tables_dir):
+    """The whole message of each accepted record, as it was sent."""
+    return _messages(spark, tables_dir).select("partition", "offset", "record_ts", "msg.*")
+
+
 def strict_parse(spark, tables_dir):
     """Readings, failing on the first rejected record."""
     return strict_readings(read_messages(spark, tables_dir))
@@ -207,6 +213,11 @@ def trip_sessions(spark, tables_dir):
     return rep.trip_sessions(_readings(spark, tables_dir))
 
 
+def trip_logbook(spark, tables_dir):
+    """Per trip: positions, distance, top speed, braking, seat belt and trouble codes."""
+    return rep.trip_logbook(_messages(spark, tables_dir))
+
+
 def last_known_position(spark, tables_dir):
     """Each vehicle's latest GPS fix."""
     return rep.last_known_position(_messages(spark, tables_dir))
@@ -453,3 +464,15 @@ def encode_frames(spark, tables_dir):
 def binary_round_trip(spark, tables_dir):
     """Whether each frame survives decode, encode and decode."""
     return fr.binary_round_trip(read_frames(spark, tables_dir))
+
+
+def binary_publish_job(spark, tables_dir):
+    """Accepted JSON records published in binary form, as read back."""
+    out = jobs.run_binary_publish(spark, read_messages(spark, tables_dir), new_work_dir(spark, "binary_publish_job"))
+    return spark.read.parquet(out["binary_topic"]).select("partition", "offset", "record_ts", "value")
+
+
+def bridge_and_rollup_run(spark, tables_dir):
+    """Both streaming jobs in one run: the rollup table of the binary topic."""
+    run, _ = run_bridge_and_rollup(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "bridge_and_rollup_run"))
+    return read_batch_table(spark, run.rollup_table).select(*ROLLUP_COLUMNS)

@@ -14,10 +14,9 @@ streaming state.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 
@@ -55,6 +54,13 @@ def read_batch_table(spark: SparkSession, path: str, keep_batch_id: bool = False
     return df if keep_batch_id else df.drop(BATCH_COL)
 
 
+def stream_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A batch table as a stream, from its first batch."""
+    make_folder(spark, path)
+    stored = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    return spark.readStream.schema(stored).parquet(path).select(*schema.fieldNames())
+
+
 class BatchTable:
     """A Parquet table appended to by batches, replace-on-retry per batch."""
 
