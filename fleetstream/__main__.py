@@ -1,6 +1,6 @@
 """Start a job from a shell, for example::
 
-    spark-submit fleetstream/__main__.py run --source /data/landed --out /data/jobs
+    python -m fleetstream run --source /data/landed --out /data/jobs
 
 ``bridge`` turns binary messages into JSON records, ``rollup`` averages JSON
 records, ``run`` does both, and ``publish-binary`` writes JSON records in binary
