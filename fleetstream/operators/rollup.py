@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.schema import AVG_COLUMNS, METRIC_COLUMNS, ROLLUP_COLUMNS
+from fleetstream.schema import AVG_COLUMNS, METRIC_COLUMNS
 from fleetstream.sources.topic import distinct_records
 
 DEFAULT_WINDOW_SECONDS = 5

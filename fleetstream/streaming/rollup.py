@@ -33,15 +33,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
 
 from fleetstream.functions.time_buckets import utc_date
-from pyspark.sql import types as T
-
 from fleetstream.operators.readings import parse_records, reading_columns, readings
-from fleetstream.schema import READING_COLUMNS
 from fleetstream.operators.rollup import metric_means, sink_rows
-from fleetstream.schema import AVG_COLUMNS
+from fleetstream.schema import AVG_COLUMNS, READING_COLUMNS
 from fleetstream.sinks.console import print_rows
 from fleetstream.sinks.tables import BatchTable, make_folder, path_exists, read_batch_table, rename
 
