@@ -20,6 +20,7 @@ from fleetstream.llm.token_count import slices
 from fleetstream.session import ship_package
 
 SHINGLE = 5
+_AT_ONCE = 1 << 17  # words whose bounds are added up at once
 _BLOCK = 4  # items whose largest term weights bound a passage's score together
 _ANSWER = re.compile(rb"(?<=[.!?])\s+(?=\S)")
 
@@ -100,8 +101,9 @@ class Index:
         """
         step, blocks = self.longest, self.bounds.shape[1]
         halves = []
-        for at in range(0, len(ids), 1000 * step):
-            part = ids[at : at + 1000 * step]
+        size = step * max(1, _AT_ONCE // step)
+        for at in range(0, len(ids), size):
+            part = ids[at : at + size]
             halves.append(np.add.reduceat(self.bounds[part], np.arange(0, len(part), step)))
         half = np.concatenate(halves)
         bound = half[:-1] + half[1:] if len(half) > 1 else half
@@ -128,15 +130,22 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     return values[first], [slice(a, b) for a, b in zip(first, np.append(first[1:], len(values)))]
 
 
-def overlaps(passage: list[bytes], item: bytes) -> tuple[float, float, float]:
-    """Shares of an item's five-word shingles, of its question's and of its
-    answer's words that the passage holds."""
-    whole = _shingles(_words(item))
-    found = whole & _shingles(passage) if len(whole) != 1 else {s for s in whole if s in b" ".join(passage)}
-    words = set(passage)
-    question, answer = split_item(item)
-    share = lambda part: sum(w in words for w in part) / len(part) if part else 1.0
-    return len(found) / len(whole), share(question), share(answer)
+class Passage:
+    """The words of a passage, and its five-word shingles, to look up items in."""
+
+    def __init__(self, words: list[bytes]) -> None:
+        self.words = set(words)
+        self.shingles = _shingles(words)
+        self.text = b" %b " % b" ".join(words)
+
+    def overlaps(self, item: bytes) -> tuple[float, float, float]:
+        """Shares of an item's five-word shingles, of its question's and of its
+        answer's words that the passage holds.  A shorter item is one shingle."""
+        whole = _shingles(_words(item))
+        found = sum(s in self.shingles for s in whole) if len(whole) > 1 else sum(b" %b " % s in self.text for s in whole)
+        question, answer = split_item(item)
+        share = lambda part: sum(w in self.words for w in part) / len(part) if part else 1.0
+        return found / len(whole), share(question), share(answer)
 
 
 def matches(
@@ -186,8 +195,11 @@ def matches(
                         words = _words(data.as_py())
                         ids = np.fromiter(map(known.terms.get, words, repeat(0)), np.int64, len(words))
                         best: dict[int, tuple] = {}
+                        start = passage = None
                         for a, b, i, score in known.above(ids, least_score) if len(ids) and known.items else ():
-                            whole, question, answer = overlaps(words[a:b], known.items[i][1])
+                            if a != start:
+                                start, passage = a, Passage(words[a:b])
+                            whole, question, answer = passage.overlaps(known.items[i][1])
                             if whole >= least_overlap and question >= least_overlap and answer >= 0.5:
                                 best[i] = max(best.get(i, (0.0,)), (whole, score, question, answer))
                         for i, (whole, score, question, answer) in best.items():

@@ -4,6 +4,7 @@ normalised copy whose spans are mapped back to the source."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,12 +80,15 @@ _HIDDEN = "­​‌‍⁠﻿"  # characters without width
 _DIGITS = "zero one two three four five six seven eight nine".split()
 _DIGIT = "|".join(_DIGITS)
 _GAP = r"[ \t]*"
+# White space before a disguise is taken from its first character only: a search
+# from every character of a long run would take quadratic time.
+_BEFORE = r"(?<![ \t])[ \t]*"
 # What a transducer rewrites, in the order tried at each place.  Bare "at" and
 # "dot" count only together, around an address: name at host dot org.
 _DISGUISE = re.compile(
     rf"(?P<drop>[{_HIDDEN}]+)"
-    rf"|(?P<at>{_GAP}(?:\[{_GAP}(?:at|@){_GAP}\]|\({_GAP}(?:at|@){_GAP}\)|\{{{_GAP}(?:at|@){_GAP}\}}|<{_GAP}at{_GAP}>){_GAP})"
-    rf"|(?P<dot>{_GAP}(?:\[{_GAP}(?:dot|\.){_GAP}\]|\({_GAP}(?:dot|\.){_GAP}\)|\{{{_GAP}(?:dot|\.){_GAP}\}}|<{_GAP}dot{_GAP}>){_GAP})"
+    rf"|(?P<at>{_BEFORE}(?:\[{_GAP}(?:at|@){_GAP}\]|\({_GAP}(?:at|@){_GAP}\)|\{{{_GAP}(?:at|@){_GAP}\}}|<{_GAP}at{_GAP}>){_GAP})"
+    rf"|(?P<dot>{_BEFORE}(?:\[{_GAP}(?:dot|\.){_GAP}\]|\({_GAP}(?:dot|\.){_GAP}\)|\{{{_GAP}(?:dot|\.){_GAP}\}}|<{_GAP}dot{_GAP}>){_GAP})"
     r"|(?P<bare_at>[ ]at[ ](?=[A-Za-z0-9-]+(?:[ ]dot[ ][A-Za-z0-9-]+)+))"
     r"|(?P<bare_dot>(?<=[A-Za-z0-9])[ ]dot[ ](?=[A-Za-z0-9]))"
     rf"|(?P<plus>\bplus[ ](?=(?:{_DIGIT}|[0-9])))"
@@ -147,11 +151,21 @@ def find_disguised(text: str) -> dict[str, list[Span]]:
 def all_spans(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     """Plain spans, and disguised ones that overlap no plain span of any kind."""
     base = find(text)
-    taken = sorted(x for spans in base.values() for x in spans)
+    starts: list[int] = []  # plain spans, joined where they overlap
+    ends: list[int] = []
+    for a, b in sorted(x for spans in base.values() for x in spans):
+        if ends and a < ends[-1]:
+            ends[-1] = max(b, ends[-1])
+        else:
+            starts.append(a)
+            ends.append(b)
+
+    def free(a: int, b: int) -> bool:
+        before = bisect_left(starts, b)
+        return not before or ends[before - 1] <= a
+
     more = find_disguised(text)
-    for kind, spans in more.items():
-        more[kind] = [(a, b) for a, b in spans if not any(a < d and c < b for c, d in taken)]
-    return base, more
+    return base, {kind: [x for x in spans if free(*x)] for kind, spans in more.items()}
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

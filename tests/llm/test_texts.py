@@ -47,6 +47,13 @@ def test_clean_text_has_no_personal_data(odd_docs):
     assert pii.personal_data(odd_docs).where("size(plain) + size(disguised) > 0").count() == 0
 
 
+def test_long_runs_of_spaces_are_read_once():
+    # Quadratic time would take hours here.
+    text = "one two" + " " * 2_000_000 + "jane [at] example" + "\t" * 1_000_000 + "(dot) com"
+    _, more = pii.all_spans(text)
+    assert [text[a : a + 9] for a, _ in more["email"]] == ["jane [at]"] and more["email"][0][1] == len(text)
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     seen = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
@@ -101,6 +108,21 @@ def test_benchmark_copies_are_found(spark, odd_docs, no_docs, tmp_path):
     assert decontaminate.matches(corpus, benchmark.where("item_id = 91")).count() == 0
 
 
+def test_short_items_match_whole_words_only(spark):
+    docs = spark.createDataFrame([(1, "a concatenated list"), (2, "The CAT sat"), (3, "cat")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "cat")], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.matches(docs, items).collect()} == {2, 3}
+
+
+def test_an_item_much_longer_than_the_others(spark):
+    words = [f"w{i}" for i in range(30000)]
+    items = [(0, " ".join(words)), *((i, " ".join(f"v{i}x{j}" for j in range(20))) for i in range(1, 50))]
+    text = " ".join(t for _, t in items)
+    docs = spark.createDataFrame([(1, text), (2, " ".join(words[:20000]))], "doc_id long, text string")
+    found = decontaminate.matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, i) for i in range(50)]
+
+
 def test_blocks_reach_aliases_and_allow_wins(spark):
     rules = [url_filter.UrlRule("block", "bad.test"), url_filter.UrlRule("allow", "good.test", "/ok/"), url_filter.UrlRule("block", "test", "/x")]
     page = '<link href="{0}" rel="canonical">'
