@@ -14,13 +14,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.functions.message_json import message_to_json
+from fleetstream.functions.message_json import message_to_json, with_defaults
 from fleetstream.functions.time_buckets import utc_date
 from fleetstream.operators.frames import decode_all, encode_frames
 from fleetstream.operators.history import history_latest, merge_rollups
 from fleetstream.operators.readings import parse_records, reading_columns, route
 from fleetstream.operators.rollup import window_averages
-from fleetstream.schema import READING_COLUMNS
+from fleetstream.schema import MESSAGE_GROUPS, READING_COLUMNS
 from fleetstream.session import materialize
 from fleetstream.sources.topic import distinct_records
 
@@ -40,7 +40,7 @@ def input_id(records: DataFrame) -> str:
     each topic partition.  The same records give the same name on every run."""
     spans = records.groupBy("partition").agg(F.min("offset").alias("a"), F.max("offset").alias("b"))
     text = F.array_join(F.array_sort(F.collect_list(F.concat_ws(":", "partition", "a", "b"))), ",")
-    return spans.agg(F.sha2(text, 256).alias("id")).first()["id"][:16]
+    return "records-" + spans.agg(F.substring(F.sha2(text, 256), 1, 16).alias("id")).first()["id"]
 
 
 def run_backfill(spark: SparkSession, envelopes: DataFrame, out_root: str, window_seconds: int = 5) -> dict:
@@ -121,6 +121,36 @@ def run_binary_publish(spark: SparkSession, envelopes: DataFrame, out_root: str)
     return {"binary_topic": topic_path, "quarantine": quarantine_path}
 
 
+def run_message_table(spark: SparkSession, messages: DataFrame, frames: DataFrame, out_root: str) -> dict:
+    """Store every accepted message of both topics with all its fields in one
+    table, a folder for each UTC date of record time.
+
+    The binary topic comes in through the bridge, so both topics follow one set
+    of rules.  In a group that was sent, absent fields have their defaults; a
+    group that was not sent is null.  Undecodable frames and rejected records go
+    to quarantine tables.  Messages of earlier runs stay; a rerun over the same
+    records replaces its own.
+    """
+    bridge = run_transcode(spark, frames, os.path.join(out_root, "bridge"))
+    published = spark.read.parquet(bridge["json_topic"]).where(F.col("input") == bridge.pop("input"))
+    table, quarantine = os.path.join(out_root, "messages"), os.path.join(out_root, "quarantine")
+    for topic, records in (("json", messages), ("binary", published)):
+        records = records.select("partition", "offset", "record_ts", "value")
+        own = [F.lit(topic).alias("topic"), F.lit(input_id(records)).alias("input")]
+        full = with_defaults(F.col("msg"))
+        parsed = materialize(parse_records(records).select(
+            "partition", "offset", "record_ts", utc_date(F.col("record_ts")).alias("record_date"),
+            F.col("msg.vehicleId").alias("vehicle_id"), "payload_ts",
+            *(full.getField(g).alias(g) for g in MESSAGE_GROUPS),
+            "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        ))
+        good = distinct_records(parsed.where("reason IS NULL").drop("reason", "value"))
+        write_partitioned(good.select("*", *own), table, "record_date", "topic", "input")
+        bad = distinct_records(parsed.where("reason IS NOT NULL").select("partition", "offset", "record_ts", "value", "reason"))
+        write_partitioned(bad.select("*", *own), quarantine, "topic", "input", "partition")
+    return {"messages": table, "quarantine": quarantine, "frame_quarantine": bridge["frame_quarantine"]}
+
+
 def create_rollup_table(history: DataFrame, target: str) -> None:
     """Write the warehouse table's current rows to ``target``, a folder for each
     window date, which is the form that merges update in place."""

@@ -31,13 +31,14 @@ from fleetstream.operators.readings import (
     strict_readings,
 )
 from fleetstream.plans import jobs
-from fleetstream.schema import ROLLUP_COLUMNS
+from fleetstream.schema import MESSAGE_GROUPS, ROLLUP_COLUMNS
 from fleetstream.session import new_work_dir
 from fleetstream.sinks.tables import read_batch_table
 from fleetstream.sources.topic import distinct_records as _distinct, read_frames, read_messages, read_table
 from fleetstream.streaming import rollup as srl
 from fleetstream.streaming import transcode as stc
 from fleetstream.streaming.chain import run_bridge_and_rollup
+from fleetstream.streaming.vehicle_state import VehicleStateRun, start_vehicle_state_job, vehicle_state
 from fleetstream.sources.topic import stream_frames, stream_messages
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -400,6 +401,13 @@ def write_accounting(spark, tables_dir):
     )
 
 
+def vehicle_state_stream(spark, tables_dir):
+    """Each vehicle's current metrics, position and trouble codes, kept by a stream."""
+    run = VehicleStateRun(new_work_dir(spark, "vehicle_state_stream"))
+    start_vehicle_state_job(_message_stream(spark, tables_dir), run).awaitTermination()
+    return vehicle_state(spark, run)
+
+
 # -- binary topic ------------------------------------------------------------
 
 def frame_decode_errors(spark, tables_dir):
@@ -476,3 +484,12 @@ def bridge_and_rollup_run(spark, tables_dir):
     """Both streaming jobs in one run: the rollup table of the binary topic."""
     run, _ = run_bridge_and_rollup(spark, _frame_stream(spark, tables_dir), new_work_dir(spark, "bridge_and_rollup_run"))
     return read_batch_table(spark, run.rollup_table).select(*ROLLUP_COLUMNS)
+
+
+def message_table_job(spark, tables_dir):
+    """Every accepted message of both topics with all its fields, in one table by date."""
+    out = jobs.run_message_table(
+        spark, read_messages(spark, tables_dir), read_frames(spark, tables_dir), new_work_dir(spark, "message_table_job")
+    )
+    columns = ["topic", "partition", "offset", "record_ts", "record_date", "vehicle_id", "payload_ts", *MESSAGE_GROUPS]
+    return spark.read.parquet(out["messages"]).select(*columns)

@@ -112,6 +112,9 @@ def message_schema() -> T.StructType:
     return T.StructType([T.StructField(f.json_name, spark_type(f)) for f in MESSAGE_FIELDS])
 
 
+MESSAGE_GROUPS = [f.json_name for f in MESSAGE_FIELDS if f.kind == "group"]
+
+
 def leaf_paths() -> list[tuple[str, Field]]:
     """All 27 leaf fields as (dotted JSON path, field), in field-number order."""
     out = []

@@ -5,11 +5,12 @@ partition overwrite, so a batch retried after a failure replaces its own
 earlier files instead of adding a second copy.  Extra partition columns
 (such as the window date) come first, so readers prune by them.
 
-With ``skip_existing`` the sink also refuses keys that an earlier batch
-already wrote: it anti-joins the batch with the table's keys, limited to the
-key range of the batch (pushed down to Parquet statistics).  That gives
-exactly-once output per key across batches and restarts without any
-streaming state.
+``RecordTable`` also refuses topic records that an earlier batch already
+wrote: it anti-joins the batch with the keys stored for the same topic
+partitions and blocks of offsets.  Each block has a folder of its own and only
+those folders are listed and read, so a batch costs the same however long the
+job has run.  That gives exactly-once output per record across batches and
+restarts without any streaming state.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
+BLOCK_COL = "offset_block"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -43,6 +45,17 @@ def rename(spark: SparkSession, path: str, new: str) -> None:
         raise OSError(f"cannot rename {path} to {new}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made earlier in this run."""
+    found, fs = _hadoop_path(spark, path)
+    fs.delete(found, True)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    found, fs = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(found)] if fs.exists(found) else []
+
+
 def read_batch_table(spark: SparkSession, path: str, keep_batch_id: bool = False, schema=None) -> DataFrame:
     """Read a batch table back; with ``schema``, a table no batch has written
     to yet reads as empty."""
@@ -51,57 +64,30 @@ def read_batch_table(spark: SparkSession, path: str, keep_batch_id: bool = False
         df = spark.createDataFrame([], schema)
     else:
         df = reader.parquet(path)
-    return df if keep_batch_id else df.drop(BATCH_COL)
+    return df.drop(BLOCK_COL) if keep_batch_id else df.drop(BATCH_COL, BLOCK_COL)
 
 
 def stream_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A batch table as a stream, from its first batch."""
+    """A record table as a stream, from its first batch."""
     make_folder(spark, path)
-    stored = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    stored = T.StructType([*schema.fields, *(T.StructField(c, T.LongType()) for c in (BLOCK_COL, BATCH_COL))])
     return spark.readStream.schema(stored).parquet(path).select(*schema.fieldNames())
 
 
 class BatchTable:
     """A Parquet table appended to by batches, replace-on-retry per batch."""
 
-    def __init__(self, path: str, key_cols=(), partition_cols=(), skip_existing: bool = False, range_col: str | None = None, group_col: str | None = None):
+    def __init__(self, path: str, key_cols=(), partition_cols=()):
         self.path = path
         self.key_cols = list(key_cols)
         self.partition_cols = list(partition_cols)
-        self.skip_existing = skip_existing
-        # For the key-range filter of skip_existing: rows are grouped by
-        # group_col (e.g. topic partition) and ranged by range_col (offset).
-        self.range_col = range_col
-        self.group_col = group_col
-
-    def _earlier_keys(self, spark, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        if not path_exists(spark, self.path):
-            return None
-        schema = batch.withColumn(BATCH_COL, F.lit(0).cast("long")).schema
-        table = spark.read.schema(schema).parquet(self.path).filter(F.col(BATCH_COL) < F.lit(batch_id))
-        if self.range_col and self.group_col:
-            bounds = batch.groupBy(self.group_col).agg(
-                F.min(self.range_col).alias("lo"), F.max(self.range_col).alias("hi")
-            ).collect()  # one row per topic partition in the batch
-            if not bounds:
-                return None
-            cond = F.lit(False)
-            for b in bounds:
-                cond = cond | (
-                    (F.col(self.group_col) == F.lit(b[self.group_col]))
-                    & F.col(self.range_col).between(b["lo"], b["hi"])
-                )
-            table = table.filter(cond)
-        return table.select(*self.key_cols)
+
+    def _new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.dropDuplicates(self.key_cols) if self.key_cols else batch
 
     def write(self, batch: DataFrame, batch_id: int) -> int:
         """Write one batch; returns the number of rows written."""
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates(self.key_cols) if self.key_cols else batch
-        if self.skip_existing and self.key_cols:
-            earlier = self._earlier_keys(spark, rows, batch_id)
-            if earlier is not None:
-                rows = rows.join(earlier, self.key_cols, "left_anti")
+        rows = self._new_rows(batch, batch_id)
         # The row count comes from an observation on the write itself, so
         # reporting it costs no second pass over the batch.
         written = Observation(f"written_{batch_id}")
@@ -116,3 +102,30 @@ class BatchTable:
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         return read_batch_table(spark, self.path, schema=schema)
+
+
+class RecordTable(BatchTable):
+    """Topic records, each (partition, offset) written once by whichever batch
+    has it first.  ``block`` offsets share a folder."""
+
+    def __init__(self, path: str, block: int = 1 << 20):
+        super().__init__(path, ("partition", "offset"), ("partition", BLOCK_COL))
+        self.block = block
+
+    def earlier_keys(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Keys that earlier batches stored where this batch's records belong."""
+        spark = batch.sparkSession
+        # One row for each topic partition and block that the batch touches.
+        places = batch.select("partition", BLOCK_COL).distinct().dropna().collect()
+        folders = [f"{self.path}/partition={r[0]}/{BLOCK_COL}={r[1]}" for r in places]
+        folders = [f for f in folders if path_exists(spark, f)]
+        if not folders:
+            return None
+        stored = spark.read.schema(f"partition INT, offset BIGINT, {BATCH_COL} BIGINT").option("basePath", self.path)
+        return stored.parquet(*folders).where(F.col(BATCH_COL) < batch_id).select(*self.key_cols)
+
+    def _new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        placed = batch.withColumn(BLOCK_COL, F.floor(F.col("offset") / F.lit(self.block)).cast("long"))
+        rows = super()._new_rows(placed, batch_id)
+        earlier = self.earlier_keys(placed, batch_id)
+        return rows if earlier is None else rows.join(earlier, self.key_cols, "left_anti")

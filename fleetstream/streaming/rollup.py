@@ -31,7 +31,7 @@ import uuid
 from collections import defaultdict
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
@@ -41,7 +41,7 @@ from fleetstream.operators.readings import parse_records, reading_columns, readi
 from fleetstream.operators.rollup import metric_means, sink_rows
 from fleetstream.schema import AVG_COLUMNS, READING_COLUMNS
 from fleetstream.sinks.console import print_rows
-from fleetstream.sinks.tables import BatchTable, make_folder, path_exists, read_batch_table, rename
+from fleetstream.sinks.tables import BatchTable, RecordTable, make_folder, path_exists, read_batch_table, rename
 
 DEFAULT_WINDOW_SECONDS = 5
 DEFAULT_DELAY_SECONDS = 5
@@ -153,6 +153,10 @@ class RollupRun:
     def newest_times(self) -> str:
         return os.path.join(self.root, "_newest_times")
 
+    @property
+    def delivery_hours(self) -> str:
+        return os.path.join(self.root, "_delivery_hours")
+
     @property
     def rollup_checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoints", "rollup")
@@ -168,13 +172,6 @@ def rollup_tables(run: RollupRun) -> tuple[BatchTable, BatchTable]:
     return rollups, sink
 
 
-def quarantine_table(run: RollupRun) -> BatchTable:
-    return BatchTable(
-        run.quarantine_table, key_cols=("partition", "offset"), partition_cols=("partition",),
-        skip_existing=True, range_col="offset", group_col="partition",
-    )
-
-
 def fan_out_writer(run: RollupRun, console: bool = True, clock: dt.datetime | None = None):
     """``foreachBatch`` function: each emitted batch goes to the rollup table,
     the eight-column sink table and the console, computed once (persisted)."""
@@ -194,17 +191,31 @@ def fan_out_writer(run: RollupRun, console: bool = True, clock: dt.datetime | No
     return write
 
 
-def late_table(run: RollupRun) -> BatchTable:
-    return BatchTable(
-        run.late_table, key_cols=("partition", "offset"), partition_cols=("partition",),
-        skip_existing=True, range_col="offset", group_col="partition",
-    )
+def on_time_records(spark: SparkSession, run: RollupRun, rows: DataFrame) -> DataFrame:
+    """Keys of the stored readings that were on time, from the deliveries with
+    records of the same hours as ``rows``.  Copies of a record have its time,
+    so their first one is in these deliveries, however many there are in all."""
+    hours = [r[0] for r in rows.select(_hour()).distinct().collect()]
+    folders = [f for f in (f"{run.delivery_hours}/hour={h}" for h in hours) if path_exists(spark, f)]
+    deliveries = []
+    if folders:
+        found = spark.read.schema("batch_id BIGINT").option("basePath", run.delivery_hours).parquet(*folders)
+        deliveries = [f"{run.parsed_table}/delivery-{r[0]}" for r in found.select("batch_id").distinct().collect()]
+    deliveries = [d for d in deliveries if path_exists(spark, d)]
+    if not deliveries:
+        return rows.limit(0).select("partition", "offset")
+    stored = spark.read.schema(PARSED_SCHEMA).parquet(*deliveries)
+    return stored.filter("reason IS NULL AND watermark IS NULL").select("partition", "offset")
+
+
+def _hour() -> Column:
+    return F.floor(F.unix_seconds("record_ts") / 3600).alias("hour")
 
 
 def set_aside_writer(run: RollupRun):
     """``foreachBatch`` function that sends rejected records to the quarantine
     and late readings to the side table, each record once."""
-    rejects, late = quarantine_table(run), late_table(run)
+    rejects, late = RecordTable(run.quarantine_table), RecordTable(run.late_table)
     key = ["partition", "offset"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -215,9 +226,8 @@ def set_aside_writer(run: RollupRun):
             rows = batch.filter(F.col("reason").isNull()).select(*LATE_SCHEMA.fieldNames())
             if not rows.isEmpty():
                 # A record landed again after its window closed was counted the first time.
-                on_time = parsed_records(batch.sparkSession, run).filter("reason IS NULL AND watermark IS NULL")
-                counted = on_time.select(*key).join(rows.select(*key), key, "left_semi")
-                run.late += late.write(rows.join(counted, key, "left_anti"), batch_id)
+                on_time = on_time_records(batch.sparkSession, run, rows)
+                run.late += late.write(rows.join(on_time, key, "left_anti"), batch_id)
         finally:
             batch.unpersist()
 
@@ -274,6 +284,8 @@ def parse_writer(run: RollupRun, window_seconds: int, delay_seconds: int, time_c
         newest = max((t for t in (before, seen.get["newest"]) if t is not None), default=None)
         mark = spark.createDataFrame([(newest,)], "newest BIGINT").coalesce(1)
         mark.write.mode("overwrite").parquet(f"{run.newest_times}/{batch_id}")
+        hours = spark.read.schema(PARSED_SCHEMA).parquet(part).filter("reason IS NULL").select(_hour()).distinct()
+        BatchTable(run.delivery_hours, partition_cols=("hour",)).write(hours.withColumn("delivery", F.lit(batch_id)), batch_id)
         make_folder(spark, run.parsed_table)
         rename(spark, part, target)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetstream.functions.message_json import message_to_json
 from fleetstream.operators.frames import decode_all
 from fleetstream.operators.readings import route
-from fleetstream.sinks.tables import BatchTable
+from fleetstream.sinks.tables import RecordTable
 
 
 @dataclass
@@ -37,13 +37,8 @@ class TranscodeRun:
         return os.path.join(self.root, "_checkpoints", "transcode")
 
 
-def _keyed(path: str) -> BatchTable:
-    return BatchTable(path, key_cols=("partition", "offset"), partition_cols=("partition",),
-                      skip_existing=True, range_col="offset", group_col="partition")
-
-
 def transcode_writer(run: TranscodeRun):
-    out, quarantine = _keyed(run.json_table), _keyed(run.quarantine_table)
+    out, quarantine = RecordTable(run.json_table), RecordTable(run.quarantine_table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_all(batch).persist()

@@ -18,6 +18,7 @@ KEYS = {
     "fleet_window_averages": ["window_start"], "messages_per_window": ["window_start"],
     "stream_fleet_window_averages": ["window_start"],
     "vehicle_activity": ["vehicle_id"], "odometer_span": ["vehicle_id"], "last_known_position": ["vehicle_id"],
+    "vehicle_state_stream": ["vehicle_id"],
     "vehicle_daily_summary": ["vehicle_id", "day"], "trip_sessions": ["vehicle_id", "trip_start"],
     "hot_vehicles": ["rank"], "top_speed_vehicles": ["rank"], "speed_histogram": ["bin"],
     "reject_reason_counts": ["partition", "reason"], "dtc_code_counts": ["code"], "field_presence": ["field"],

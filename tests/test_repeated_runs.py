@@ -62,3 +62,21 @@ def test_console_prints_one_line_per_row(spark, sf001, capsys):
     print_rows(rows)
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == 20 and all(line.startswith("('") for line in lines)
+
+
+def test_message_table_holds_both_topics_once(spark, sf001, tmp_path):
+    frames, messages = read_frames(spark, sf001), read_messages(spark, sf001)
+    counts = []
+    for _ in range(2):
+        table = spark.read.parquet(jobs.run_message_table(spark, messages, frames, str(tmp_path))["messages"])
+        counts.append({r["topic"]: r["count"] for r in table.groupBy("topic").count().collect()})
+    assert counts[0] == counts[1] and set(counts[0]) == {"json", "binary"}
+    assert counts[0]["json"] == queries.parse_readings(spark, sf001).count()
+    assert table.select("topic", "partition", "offset").distinct().count() == sum(counts[0].values())
+    # The same messages, sent in binary form, give the same rows.
+    both = str(tmp_path / "both")
+    sent = queries.encode_frames(spark, sf001)
+    table = spark.read.parquet(jobs.run_message_table(spark, messages, sent, both)["messages"]).drop("topic", "input")
+    texts = table.select("partition", "offset", "vehicle_id", "payload_ts", F.to_json(F.struct("telemetry", "gps", "diagnostics", "driverBehavior", "infotainment")).alias("groups"))
+    different = texts.groupBy("partition", "offset").agg(F.count("*").alias("n"), F.count_distinct("vehicle_id", "payload_ts", "groups").alias("forms"))
+    assert different.where("n = 2 AND forms > 1").count() == 0 and different.where("n = 2").count() > 0

@@ -5,9 +5,10 @@ import os
 
 from fleetstream.schema import ENVELOPE_SCHEMA
 from fleetstream.session import new_work_dir
-from fleetstream.sinks.tables import read_batch_table
-from fleetstream.sources.topic import stream_messages
+from fleetstream.sinks.tables import RecordTable, read_batch_table
+from fleetstream.sources.topic import read_messages, stream_messages
 from fleetstream.streaming import rollup as srl
+from fleetstream.streaming.vehicle_state import VehicleStateRun, start_vehicle_state_job, vehicle_state
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -63,6 +64,22 @@ def test_every_reading_is_counted_late_or_waiting(spark):
     assert ledger == {0: (5, 3, 2, 0), 5: (1, 0, 0, 1), 10: (2, 0, 0, 2)}
 
 
+def test_late_batches_read_no_more_than_early_ones(spark):
+    path = new_work_dir(spark, "test-record-table")
+    table = RecordTable(path, block=10)
+    read = []
+    for batch_id in range(12):
+        # Each batch repeats the last two records of the one before.
+        rows = spark.range(batch_id * 10 - 2 if batch_id else 0, batch_id * 10 + 10, numPartitions=1)
+        rows = rows.selectExpr("0 AS partition", "id AS offset")
+        placed = rows.selectExpr("*", "offset DIV 10 AS offset_block")
+        earlier = table.earlier_keys(placed, batch_id)
+        read.append(len(earlier.inputFiles()) if earlier else 0)
+        assert table.write(rows, batch_id) == 10
+    assert read == [0] + [1] * 11
+    assert read_batch_table(spark, path).count() == 120
+
+
 def test_bridge_and_quarantine_write_each_record_once_across_restarts(spark):
     from fleetstream.functions.protobuf_codec import message_class
     from fleetstream.schema import FRAME_SCHEMA
@@ -104,7 +121,6 @@ def test_stream_on_device_time(spark, sf001):
     from fleetstream.operators.readings import parse_records, readings
     from fleetstream.operators.rollup import window_averages
     from fleetstream.plans.queries import _stream_to_table
-    from fleetstream.sources.topic import read_messages
 
     streamed = _stream_to_table(
         srl.stream_window_averages(stream_messages(spark, sf001), time_col="payload_ts"), spark, "test-device-time"
@@ -115,3 +131,16 @@ def test_stream_on_device_time(spark, sf001):
     # Every emitted window equals its batch value; windows after the final
     # device-time watermark stay open.
     assert got and all(want[k] == n for k, n in got.items())
+
+
+def test_vehicle_state_does_not_depend_on_deliveries(spark, sf001, tmp_path):
+    rows = read_messages(spark, sf001)
+    shuffled = str(tmp_path / "topic.parquet")
+    rows.repartition(4, "offset").write.parquet(shuffled)  # any record may come late
+    states = []
+    for path, name, files in ((sf001, "vehicle_messages", None), (str(tmp_path), "topic", 1)):
+        run = VehicleStateRun(str(tmp_path / f"{name}-state"))
+        start_vehicle_state_job(stream_messages(spark, path, name, files), run).awaitTermination()
+        states.append(vehicle_state(spark, run))
+    assert states[0].count() > 0 and len(os.listdir(tmp_path / "topic-state" / "versions")) == 2
+    assert states[0].exceptAll(states[1]).count() == states[1].exceptAll(states[0]).count() == 0
