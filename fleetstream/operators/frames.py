@@ -17,24 +17,18 @@ from fleetstream.functions.device_time import parse_device_time
 from fleetstream.functions.message_json import is_non_finite, message_to_json, with_defaults, zero_filled
 from fleetstream.functions.protobuf_codec import decode_values, encode_messages
 from fleetstream.operators.readings import route
-from fleetstream.schema import METRICS, READING_COLUMNS, message_schema
+from fleetstream.schema import FRAME_SCHEMA, MESSAGE_FIELDS, METRICS, READING_COLUMNS, message_schema
 from fleetstream.session import ship_package
 from fleetstream.sources.topic import distinct_records
 
-DECODED_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("record_ts", T.TimestampType()),
-    T.StructField("value", T.BinaryType()),
-    T.StructField("msg", message_schema()),
-    T.StructField("reason", T.StringType()),
-])
+# The parts of a message that a reading is made of.
+READING_FIELDS = [f for f in MESSAGE_FIELDS if f.json_name in ("vehicleId", "telemetry", "timestamp")]
 
 
-def _decode_partition(batches):
+def _decode_partition(batches, fields):
     for batch in batches:
         values = batch.column("value").to_pylist()
-        msgs, reasons = decode_values(values)
+        msgs, reasons = decode_values(values, fields)
         kept_value = [v if r is not None else None for v, r in zip(values, reasons)]
         yield pa.RecordBatch.from_arrays(
             [
@@ -52,24 +46,26 @@ def _decode_partition(batches):
         )
 
 
-def decode_all(frames: DataFrame) -> DataFrame:
+def decode_all(frames: DataFrame, fields=MESSAGE_FIELDS) -> DataFrame:
     """Every frame with its decoded ``msg`` and a ``reason`` (null when decoded).
 
-    ``value`` is kept only for frames that fail, for the quarantine.
+    ``value`` is kept only for frames that fail, for the quarantine.  ``fields``
+    are the top-level fields that ``msg`` gets; fewer take less time.
     """
     ship_package(frames.sparkSession)  # the codec runs on the executors
-    return frames.select("partition", "offset", "record_ts", "value").mapInArrow(_decode_partition, DECODED_SCHEMA)
+    schema = T.StructType([*FRAME_SCHEMA.fields, T.StructField("msg", message_schema(fields)), T.StructField("reason", T.StringType())])
+    return frames.select(*FRAME_SCHEMA.fieldNames()).mapInArrow(lambda batches: _decode_partition(batches, fields), schema)
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
+def decode_frames(frames: DataFrame, fields=MESSAGE_FIELDS) -> DataFrame:
     """Distinct decodable frames: ``partition, offset, record_ts, msg``."""
-    decoded = route(decode_all(frames), F.col("reason").isNull(), "partition", "offset", "record_ts", "msg")
+    decoded = route(decode_all(frames, fields), F.col("reason").isNull(), "partition", "offset", "record_ts", "msg")
     return distinct_records(decoded)
 
 
 def frame_decode_errors(frames: DataFrame) -> DataFrame:
     """Distinct frames that cannot be decoded: ``null_value`` or ``undecodable``."""
-    bad = route(decode_all(frames), F.col("reason").isNotNull(), "partition", "offset", "record_ts", "value", "reason")
+    bad = route(decode_all(frames, MESSAGE_FIELDS[:1]), F.col("reason").isNotNull(), "partition", "offset", "record_ts", "value", "reason")
     return distinct_records(bad)
 
 
@@ -184,5 +180,5 @@ def frame_readings_all(decoded: DataFrame) -> DataFrame:
 
 def decode_frames_readings(frames: DataFrame) -> DataFrame:
     """Typed readings straight from binary frames, without JSON."""
-    scored = frame_readings_all(decode_frames(frames))
+    scored = frame_readings_all(decode_frames(frames, READING_FIELDS))
     return route(scored, F.col("reason").isNull(), *READING_COLUMNS)

@@ -107,9 +107,10 @@ def spark_type(field: Field) -> T.DataType:
     return _SPARK_TYPES[field.kind]
 
 
-def message_schema() -> T.StructType:
-    """The parsed message as a Spark struct, with the JSON (camelCase) names."""
-    return T.StructType([T.StructField(f.json_name, spark_type(f)) for f in MESSAGE_FIELDS])
+def message_schema(fields=None) -> T.StructType:
+    """The parsed message as a Spark struct, with the JSON (camelCase) names;
+    ``fields`` takes a part of its top-level fields."""
+    return T.StructType([T.StructField(f.json_name, spark_type(f)) for f in fields or MESSAGE_FIELDS])
 
 
 MESSAGE_GROUPS = [f.json_name for f in MESSAGE_FIELDS if f.kind == "group"]
