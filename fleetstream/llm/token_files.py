@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +24,8 @@ from fleetstream.session import ship_package
 
 
 _TASK_IDS = 1 << 24  # ids that one task reads back
+_LINES = 4096  # new words encoded in one call
+_LINE = re.compile(r"\S+(?:\n\S+)*")
 
 
 class Encoder:
@@ -37,6 +40,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids
         self._memo: dict[str, bytes] = {}
         self._most = memo
 
@@ -44,6 +48,31 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a space before each.
+
+        Most words go to the library many at a time, a line each, which saves
+        most of its cost for each call: between visible characters, a line's end
+        is a token of its own.  Where a tokenizer joins it to others, the number
+        of line ends is not as expected, and each word is encoded by itself.
+        """
+        plain = [x for x in words if _LINE.fullmatch(x)] if len(self._line_end) == 1 else []
+        found: dict[str, bytes] = {}
+        for at in range(0, len(plain), _LINES):
+            some = plain[at : at + _LINES]
+            text = " " + "\n ".join(some) + "\n"
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.flatnonzero(ids == self._line_end[0])
+            # A word with line ends of its own is over at the last of them.
+            last = np.cumsum([x.count("\n") + 1 for x in some])
+            if len(ends) == last[-1]:
+                data, size = ids.tobytes(), self.dtype.itemsize
+                stops = (ends[last - 1] * size).tolist()
+                found.update((x, data[a:b]) for x, a, b in zip(some, [0, *(b + size for b in stops)], stops))
+        rest = [x for x in words if x not in found]
+        found.update(zip(rest, self._library([" " + x for x in rest])))
+        return [found[x] for x in words]
+
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of pieces that follow a space.  A full stop or comma
         after a letter is always a pre-token of its own, so such pieces share
@@ -52,7 +81,7 @@ class Encoder:
         ended = {x for x in new if x[-1:] in (".", ",") and x[-2:-1].isalpha()}
         words = {x[:-1] for x in ended} | (new - ended)
         words = [x for x in words if x not in known]
-        known.update(zip(words, self._library([" " + x for x in words])))
+        known.update(zip(words, self._words(words)))
         marks = dict(zip(".,", self._library([".", ","])))
         known.update({x: known[x[:-1]] + marks[x[-1]] for x in ended})
 
