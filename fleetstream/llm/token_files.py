@@ -24,7 +24,7 @@ from fleetstream.session import ship_package
 
 
 _TASK_IDS = 1 << 24  # ids that one task reads back
-_LINES = 4096  # new words encoded in one call
+_LINES = 256  # new words encoded in one call; long texts leave the processor's caches
 _LINE = re.compile(r"\S+(?:\n\S+)*")
 
 
