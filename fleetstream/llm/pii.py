@@ -96,7 +96,6 @@ _DISGUISE = re.compile(
     re.IGNORECASE,
 )
 _SPELLED = re.compile(_DIGIT, re.IGNORECASE)
-_HINT = re.compile(rf"[{_HIDDEN}]|[\[({{<][ \t]*(?:at|dot|@|\.)[ \t]*[\])}}>]| dot |\b(?:{_DIGIT})[ -](?:{_DIGIT})\b", re.IGNORECASE)
 
 
 def normalise(text: str) -> tuple[str, np.ndarray]:
@@ -135,8 +134,8 @@ def find_disguised(text: str) -> dict[str, list[Span]]:
     spelled digit is covered whole.
     """
     none: dict[str, list[Span]] = {kind: [] for kind in KINDS}
-    if not _HINT.search(text) and (text.isascii() or text.translate(_TO_ASCII) == text):
-        return none
+    if not _DISGUISE.search(text) and (text.isascii() or text.translate(_TO_ASCII) == text):
+        return none  # normalising would change nothing
     plain, origin = normalise(text)
     for kind, found in find(plain).items():
         for a, b in found:

@@ -41,6 +41,28 @@ def test_disguises_map_back_to_the_source(text, kind, span):
     assert not any(plain.values()) and [text[a:b] for a, b in more[kind]] == [span]
 
 
+@pytest.mark.parametrize(
+    ("text", "kind"),
+    [
+        ("plus 49 30 12345678", "phone"),
+        ("+49 30 123 four 56", "phone"),
+        ("+49 (zero) 30 123456", "phone"),
+        ("one.two.three.four", "ip"),
+        ("10.0.0.seven", "ip"),
+        ("4111 1111 1111 111 one", "card"),
+        ("jane[at]example.com", "email"),
+        ("jane@example(dot)com", "email"),
+        ("jane@example dot com", "email"),
+        ("jane at example dot com", "email"),
+        ("jane@exam\u200bple.com", "email"),
+        ("10.0.0\uff0e7", "ip"),
+    ],
+)
+def test_each_disguise_is_found_alone(text, kind):
+    plain, more = pii.all_spans(f"see {text}, ok")
+    assert not any(plain.values()) and [(a - 4, b - 4) for a, b in more[kind]] == [(0, len(text))]
+
+
 def test_clean_text_has_no_personal_data(odd_docs):
     for text in ("look at example.com dot the i", "one two three", "version 1.2.3", "4111 1111 1111 1112"):
         assert not any(map(any, (x.values() for x in pii.all_spans(text))))
