@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetstream.session import new_work_dir
 
@@ -31,3 +32,14 @@ def free_name(taken, base: str) -> str:
     while name.lower() in used:
         name = "_" + name
     return name
+
+
+def stored_row(table: DataFrame) -> Column:
+    """What identifies a row of a table read from Parquet files: its file (as a
+    64-bit hash of the path) and its place in there.
+
+    Unlike a number given during a scan, it is the same in every scan, however
+    the files are divided among tasks.  Other tables raise an error.
+    """
+    place = table.metadataColumn("_metadata")
+    return F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("place"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.llm.common import free_name, stage
+from fleetstream.llm.common import free_name, stage, stored_row
 from fleetstream.llm.token_count import slices
 from fleetstream.session import ship_package
 
@@ -223,10 +223,10 @@ def matches(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The input rows whose texts hold no test item.
 
-    ``docs`` must be a stored table: its rows are numbered in each of two
-    scans, and the list of rows to drop is joined to the second.
+    ``docs`` must be a table read from Parquet files: it is scanned twice, and
+    the list of rows to drop is joined by their places in the files.
     """
-    row = free_name(docs.columns, "row_number_in_scan")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    row = free_name(docs.columns, "stored_row")
+    numbered = docs.withColumn(row, stored_row(docs))
     drop = stage(matches(numbered, benchmark, row, text).select(row).distinct(), "contaminated")
     return numbered.join(drop, row, "left_anti").select(*docs.columns)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.llm.common import free_name, stage
+from fleetstream.llm.common import free_name, stage, stored_row
 from fleetstream.llm.components import connected_components
 from fleetstream.session import ship_package
 
@@ -177,13 +177,13 @@ def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
     """The input rows with one document of each near-duplicate group: the one
-    with the smallest key (of repeated rows with that key, the first stored).
+    with the smallest key (of repeated rows with that key, one).
 
-    ``docs`` must be a stored table: its rows are numbered in each of two
-    scans, and the narrow list of rows to drop is joined to the second.
+    ``docs`` must be a table read from Parquet files: it is scanned twice, and
+    the narrow list of rows to drop is joined by their places in the files.
     """
-    row = free_name(docs.columns, "row_number_in_scan")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    row = free_name(docs.columns, "stored_row")
+    numbered = docs.withColumn(row, stored_row(docs))
     found = stage(near_duplicates(numbered, key, text, shingle, distance, [row]), "simhash-groups")
     order = F.struct(F.col(key).isNull().alias("a"), F.col(key).alias("b"), F.col(row).alias("c"))
     kept = stage(found.groupBy("group_print").agg(F.min(order)["c"].alias("kept")), "simhash-kept")

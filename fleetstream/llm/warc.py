@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.llm.common import stage
+from fleetstream.llm.common import stage, stored_row
 from fleetstream.llm.shared_files import Reader, coalesced, open_new
 from fleetstream.session import ship_package
 
@@ -105,7 +105,8 @@ def write_archives(
     with the smallest key becomes a response and the others revisits that refer
     to it; of repeated rows with that key, one is the response.  Null keys come
     last in that order, a null body is an empty payload, and a null URL leaves
-    the field out.  ``pages`` must be a stored table, as it is scanned twice.
+    the field out.  ``pages`` must be a table read from Parquet files: it is
+    scanned twice, and rows are told apart by their places in the files.
 
     Only digests that occur more than once are looked up while writing, so
     pages are shuffled only if those are too many to broadcast.
@@ -113,7 +114,7 @@ def write_archives(
     ship_package(pages.sparkSession)
     payload = F.coalesce(F.col(body).cast("binary"), F.lit(b""))
     rows = pages.select(
-        F.col(key).cast("long").alias("key"), F.col(url).alias("url"), payload.alias("payload"), F.monotonically_increasing_id().alias("row")
+        F.col(key).cast("long").alias("key"), F.col(url).alias("url"), payload.alias("payload"), stored_row(pages).alias("row")
     ).withColumn("sha1", F.unhex(F.sha1("payload")))
     order = F.struct(F.col("key").isNull().alias("a"), F.col("key").alias("key"), F.col("row").alias("row"))
     repeated = (

@@ -40,6 +40,19 @@ def test_round_trip_and_revisits(spark, pages, tmp_path):
     assert bodies[9] == "<p>é\r\n\r\n</p>".encode() and len(bodies[3]) == 300000
 
 
+def test_each_payload_is_stored_however_files_are_divided(spark, pages, tmp_path, monkeypatch):
+    def stage_then_divide(df, purpose, stage=warc.stage):
+        stored = stage(df, purpose)
+        spark.conf.unset("spark.sql.files.minPartitionNum")  # the next scan gets more tasks
+        return stored
+
+    monkeypatch.setattr(warc, "stage", stage_then_divide)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    index = warc.write_archives(pages, str(tmp_path))
+    stored = Counter(r.digest for r in index.where("record_type = 'response'").collect())
+    assert stored == Counter({r.digest: 1 for r in index.collect()})
+
+
 def test_selected_records_and_plain_gzip(spark, pages, tmp_path):
     index = warc.write_archives(pages, str(tmp_path))
     assert [r.key for r in warc.read_archives(index.where("key = 9"), str(tmp_path)).collect()] == [9]

@@ -78,3 +78,11 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns and kept.count() == groups
     assert kept.where(F.col("text") == odd_docs.where("doc_id = 3").first()["text"]).count() == 1
     assert simhash.drop_near_duplicates(no_docs).count() == 0
+
+
+def test_kept_documents_do_not_depend_on_how_files_are_divided(spark, odd_docs):
+    want = simhash.near_duplicates(odd_docs).groupBy("group_print").agg(F.min("doc_id").alias("doc_id")).collect()
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    kept = simhash.drop_near_duplicates(odd_docs)
+    spark.conf.unset("spark.sql.files.minPartitionNum")  # the last scan gets more tasks
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(r.doc_id for r in want)

@@ -124,7 +124,10 @@ def test_benchmark_copies_are_found(spark, odd_docs, no_docs, tmp_path):
     for at_once in (1024, 15):
         found = decontaminate.matches(corpus, benchmark, items_at_once=at_once).collect()
         assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
-    assert decontaminate.drop_contaminated(corpus, benchmark).count() == 60
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    clean = decontaminate.drop_contaminated(corpus, benchmark)
+    spark.conf.unset("spark.sql.files.minPartitionNum")  # the last scan gets more tasks
+    assert sorted(r.doc_id for r in clean.collect()) == sorted(i for i, _ in docs if i >= 100)
     assert decontaminate.drop_contaminated(odd_docs, benchmark).count() == odd_docs.count()
     assert decontaminate.drop_contaminated(no_docs, benchmark).count() == 0
     assert decontaminate.matches(corpus, benchmark.where("item_id = 91")).count() == 0
