@@ -94,16 +94,16 @@ def _open(folder: str, parts: tuple, width: int) -> SortedArrays:
     return SortedArrays(folder, list(parts), width)
 
 
-_WRITTEN = "first long, file string, size long, n1 long, n2 long, n3 long, n4 long, total long"
+_WRITTEN = "first long, file string, value_bytes long, size long, n1 long, n2 long, n3 long, n4 long, total long"
 
 
 def _written(folder: str, keys: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Table:
     """Store a part and report it with its counts of counts."""
-    name = write_part(folder, keys, values)
+    name, value_bytes = write_part(folder, keys, values)
     of = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
     first = int(keys[0]) if len(keys) else 0
     names = [x.split()[0] for x in _WRITTEN.split(", ")]
-    return pa.table([pa.array([x]) for x in (first, name, len(keys), *of, int(counts.sum()))], names=names)
+    return pa.table([pa.array([x]) for x in (first, name, value_bytes, len(keys), *of, int(counts.sum()))], names=names)
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
@@ -149,7 +149,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
         yield from flush_batches(counted(), lambda keys: (keys >> 32) * ranges // (types + 1))
 
-    both = _WRITTEN + ", context_file string, contexts long, " + PACKED_SCHEMA
+    both = _WRITTEN + ", context_file string, context_bytes long, contexts long, " + PACKED_SCHEMA
 
     def store_pairs(table: pa.Table) -> pa.Table:
         keys, counts = unpacked(table)
@@ -157,7 +157,8 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         context = keys >> 32
         at = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
         sums = [np.add.reduceat(x.astype(np.int64), at) for x in (counts, counts == 1, counts == 2, counts > 2)]
-        row = row.append_column("context_file", pa.array([write_part(folder, context[at], np.stack(sums, 1))]))
+        for name, value in zip(("context_file", "context_bytes"), write_part(folder, context[at], np.stack(sums, 1))):
+            row = row.append_column(name, pa.array([value]))
         row = row.append_column("contexts", pa.array([len(at)], pa.int64()))
         # Each distinct pair gives its second word one more predecessor.
         endings, times = np.unique(keys & 0xFFFFFFFF, return_counts=True)
@@ -182,7 +183,10 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         return [x or 0 for x in written.agg(*(F.sum(c) for c in ("n1", "n2", "n3", "n4", "size", "total"))).first()]
 
     p, e = sums(files), sums(endings)
-    contexts = files.select(F.shiftright("first", 32).alias("first"), F.col("context_file").alias("file"), F.col("contexts").alias("size"))
+    contexts = files.select(
+        F.shiftright("first", 32).alias("first"), F.col("context_file").alias("file"),
+        F.col("contexts").alias("size"), F.col("context_bytes").alias("value_bytes"),
+    )
     return Model(
         folder, tokens, types, word_parts, tuple(part_list(files)), tuple(part_list(contexts)), tuple(part_list(endings)),
         discounts(p[:4]), discounts(e[:4]), (e[5], e[0], e[1], e[4] - e[0] - e[1]),

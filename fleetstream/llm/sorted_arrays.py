@@ -46,34 +46,37 @@ def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return merge(np.concatenate(keys), np.concatenate(counts))
 
 
-def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
-    """Store sorted keys with rows of 32-bit values beside them.
+def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> tuple[str, int]:
+    """Store sorted keys with rows of values beside them; returns the file and
+    the bytes of a value: 4, or 8 if the largest one needs them.
 
     The file gets a name of its own, so another attempt of the task cannot
     change what a committed one wrote.
     """
     os.makedirs(folder, exist_ok=True)
     name = f"{uuid.uuid4().hex}.npy"
+    value_bytes = 4 if not values.size or values.max() < 1 << 32 else 8
     # Keys and values are stored apart, so that a search touches keys only.
     with open(os.path.join(folder, name), "wb") as file:
         file.write(np.ascontiguousarray(keys, "<i8").tobytes())
-        file.write(np.ascontiguousarray(np.minimum(values, 2**32 - 1), "<u4").tobytes())
-    return name
+        file.write(np.ascontiguousarray(values, f"<u{value_bytes}").tobytes())
+    return name, value_bytes
 
 
 class SortedArrays:
-    """Lookups in the parts of one table: (first key, file, number of keys)."""
+    """Lookups in the parts of one table: (first key, file, number of keys,
+    bytes of a value)."""
 
-    def __init__(self, folder: str, parts: list[tuple[int, str, int]], width: int) -> None:
+    def __init__(self, folder: str, parts: list[tuple[int, str, int, int]], width: int) -> None:
         parts = sorted(p for p in parts if p[2])
         self.width = width
         self.starts = np.array([p[0] for p in parts], np.int64)
         self.before = np.cumsum([0, *(p[2] for p in parts)])
         self._keys, self._values = [], []
-        for _, name, n in parts:
+        for _, name, n, value_bytes in parts:
             path = os.path.join(folder, name)
             self._keys.append(np.memmap(path, "<i8", "r", 0, (n,)))
-            self._values.append(np.memmap(path, "<u4", "r", 8 * n, (n, width)))
+            self._values.append(np.memmap(path, f"<u{value_bytes}", "r", 8 * n, (n, width)))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position among all keys of the table (-1: absent) and values (0) of
@@ -91,9 +94,10 @@ class SortedArrays:
         return place, values
 
 
-def part_list(written: DataFrame) -> list[tuple[int, str, int]]:
-    """First key, file and size of each written part: one row for each part."""
-    return [tuple(r) for r in written.select("first", "file", "size").collect()]
+def part_list(written: DataFrame) -> list[tuple[int, str, int, int]]:
+    """First key, file, size and bytes of a value of each written part: one row
+    for each part."""
+    return [tuple(r) for r in written.select("first", "file", "size", "value_bytes").collect()]
 
 
 def flush_batches(

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetstream.llm import decontaminate, kneser_ney, mixing, pii, quality, url_filter
+from fleetstream.llm.sorted_arrays import SortedArrays, write_part
 
 
 def test_plain_identifiers_match_their_patterns():
@@ -195,6 +196,16 @@ def test_mixture_reaches_its_weights(spark, odd_docs, no_docs, tmp_path):
     assert mixing.mixture(no_docs, F.col("source"), {}).count() == 0
 
 
+def test_counts_over_32_bits_are_stored_whole(tmp_path):
+    keys, counts = np.array([-5, 3, 8]), np.array([[1], [2**32 + 7], [2**40]])
+    parts = []
+    for a, b in ((0, 1), (1, 3)):
+        name, value_bytes = write_part(str(tmp_path), keys[a:b], counts[a:b])
+        parts.append((int(keys[a]), name, b - a, value_bytes))
+    place, found = SortedArrays(str(tmp_path), parts, 1).find(keys)
+    assert place.tolist() == [0, 1, 2] and (found == counts).all() and [p[3] for p in parts] == [4, 8]
+
+
 def test_model_is_a_distribution_and_beats_single_tokens(spark, odd_docs, no_docs):
     rng = random.Random(10)
     after = defaultdict(list)
