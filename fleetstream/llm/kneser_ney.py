@@ -1,4 +1,4 @@
-"""Language-model scores: an interpolated bigram model with modified
+"""Language-model scores: an interpolated n-gram model with modified
 Kneser-Ney discounts, counted in Spark and mapped into memory by the workers."""
 
 from __future__ import annotations
@@ -30,6 +30,18 @@ from fleetstream.session import new_work_dir, ship_package
 _END = xxhash.xxh64_intdigest(b"")  # no word is empty
 
 
+@dataclass(frozen=True)
+class Level:
+    """The n-grams of one length.  An n-gram's key is its context's id and its
+    last token's id; its own id is its position among the sorted keys.  A
+    context of starts only has the id after the last n-gram of its length."""
+
+    grams: tuple  # key: count; below the longest n-grams, number of distinct tokens before it
+    size: int  # distinct n-grams
+    contexts: tuple  # context id: followers' total count, followers seen once, twice, more often
+    discounts: tuple[float, float, float]
+
+
 @dataclass(frozen=True)
 class Model:
     """What a worker needs to open the model's files."""
@@ -38,10 +50,8 @@ class Model:
     tokens: int  # N: training tokens
     types: int  # V: distinct training tokens
     words: tuple  # word hash: count
-    pairs: tuple  # previous id and id: count
-    contexts: tuple  # id: followers' total count, followers seen once, twice, more often
+    levels: tuple[Level, ...]  # for n-grams of two tokens, of three, and so on
     endings: tuple  # id: number of distinct tokens before it
-    discounts: tuple[float, float, float]
     ending_discounts: tuple[float, float, float]
     ending_sizes: tuple[int, int, int, int]  # all distinct pairs; words with one, two, more predecessors
 
@@ -83,13 +93,48 @@ def _previous(ids: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
     return before
 
 
-def _ids(hashes: np.ndarray, words: SortedArrays) -> tuple[np.ndarray, np.ndarray]:
-    distinct, inverse = np.unique(hashes, return_inverse=True)
-    place, values = words.find(distinct)
-    return place[inverse], values[inverse, 0]
+def _find(keys: np.ndarray, table: SortedArrays) -> tuple[np.ndarray, np.ndarray]:
+    distinct, inverse = np.unique(keys, return_inverse=True)
+    place, values = table.find(distinct)
+    return place[inverse], values[inverse]
+
+
+def _bits(types: int) -> int:
+    """How many bits of an n-gram's key the last token's id takes."""
+    return max(1, types.bit_length())
+
+
+def _keys(contexts: np.ndarray, ids: np.ndarray, bits: int) -> np.ndarray:
+    return np.where((contexts < 0) | (ids < 0), -1, (contexts << bits) | ids)
+
 
+def _contexts(ids: np.ndarray, sizes: np.ndarray, tables: list[SortedArrays], starts: list[int], bits: int) -> list[np.ndarray]:
+    """The ids of the contexts of one token, of two and so on before each token.
 
-@functools.lru_cache(maxsize=8)
+    ``tables`` hold the n-grams of two tokens and more, ``starts`` the ids of
+    contexts of starts only.
+    """
+    found = [_previous(ids, sizes, starts[0])]
+    for table, start in zip(tables, starts[1:]):
+        found.append(_previous(_find(_keys(found[-1], ids, bits), table)[0], sizes, start))
+    return found
+
+
+def _without_first(keys: np.ndarray, tables: list[SortedArrays], starts: list[int], bits: int) -> np.ndarray:
+    """The keys of n-grams less their first token; ``tables`` and ``starts`` are
+    those of all shorter n-grams, as for ``_contexts``."""
+    last = keys & ((1 << bits) - 1)
+    if not tables:
+        return last
+    contexts, inverse = np.unique(keys >> bits, return_inverse=True)
+    inner = contexts < starts[-1]
+    shorter = _without_first(tables[-1].keys_at(contexts[inner]), tables[:-1], starts[:-1], bits)
+    place = np.full(len(contexts), starts[-2])
+    place[inner] = _find(shorter, tables[-2])[0] if len(tables) > 1 else shorter
+    return (place[inverse] << bits) | last
+
+
+@functools.lru_cache(maxsize=16)
 def _open(folder: str, parts: tuple, width: int) -> SortedArrays:
     return SortedArrays(folder, list(parts), width)
 
@@ -106,16 +151,19 @@ def _written(folder: str, keys: np.ndarray, values: np.ndarray, counts: np.ndarr
     return pa.table([pa.array([x]) for x in (first, name, value_bytes, len(keys), *of, int(counts.sum()))], names=names)
 
 
-def train(docs: DataFrame, text: str = "text") -> Model:
-    """Count the model over all rows of ``docs``; null texts count as empty.
+def train(docs: DataFrame, text: str = "text", order: int = 2) -> Model:
+    """Count n-grams of up to ``order`` (2 or more) tokens over all rows of ``docs``; null texts count as empty.
     Without rows, the model knows only the unknown token, with probability 1.
 
-    Words get the positions of their hashes in a sorted array as ids, and a
-    pair of ids is one 64-bit key, so up to 2**32 distinct words fit.  Tasks
+    Words get the positions of their hashes in a sorted array as ids, n-grams
+    those of their keys.  A context's id and a word's id share a 64-bit key; an
+    error is raised if there are too many of them for that.  Tasks
     merge their own counts before the shuffle and send them as packed arrays to
     one of ``spark.sql.shuffle.partitions`` key ranges, so a very frequent word
     or pair costs one entry for each task.
     """
+    if order < 2:
+        raise ValueError("the model needs n-grams of two tokens at least")
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_work_dir(spark, "ngrams")
@@ -135,61 +183,92 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     words = stage(words, "ngrams-words")
     tokens, types = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
     word_parts = tuple(part_list(words))
-    start = types  # the context before a text's first token
+    bits = _bits(types)
+    starts = [types]
+    known: list[tuple] = []  # the n-grams of two tokens and more whose ids longer ones need
 
-    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _open(folder, word_parts, 1)
+    def part_of(keys: np.ndarray, length: int) -> np.ndarray:
+        """Ranges of words, or of contexts, so that a context's n-grams stay together."""
+        return keys * ranges // types if length == 1 else (keys >> bits) * ranges // (starts[length - 2] + 1)
 
-        def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for batch in batches:
-                for part in slices(batch):
-                    hashes, sizes = _token_hashes(part.column(0))
-                    ids, _ = _ids(hashes, known)
-                    yield np.unique((_previous(ids, sizes, start) << 32) | ids, return_counts=True)
+    def counted(length: int) -> DataFrame:
+        """Packed counts of the n-grams of ``length`` tokens."""
+        if (starts[-1] + 1) << bits >= 1 << 63:
+            raise ValueError(f"too many distinct words and contexts for n-grams of {length} tokens")
 
-        yield from flush_batches(counted(), lambda keys: (keys >> 32) * ranges // (types + 1))
+        def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words = _open(folder, word_parts, 1)
+            tables = [_open(folder, parts, 1) for parts in known]
 
-    both = _WRITTEN + ", context_file string, context_bytes long, contexts long, " + PACKED_SCHEMA
+            def grams() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for batch in batches:
+                    for part in slices(batch):
+                        hashes, sizes = _token_hashes(part.column(0))
+                        ids, _ = _find(hashes, words)
+                        context = _contexts(ids, sizes, tables, starts, bits)[-1]
+                        yield np.unique(_keys(context, ids, bits), return_counts=True)
 
-    def store_pairs(table: pa.Table) -> pa.Table:
-        keys, counts = unpacked(table)
-        row = _written(folder, keys, counts[:, None], counts)
-        context = keys >> 32
-        at = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
-        sums = [np.add.reduceat(x.astype(np.int64), at) for x in (counts, counts == 1, counts == 2, counts > 2)]
-        for name, value in zip(("context_file", "context_bytes"), write_part(folder, context[at], np.stack(sums, 1))):
-            row = row.append_column(name, pa.array([value]))
-        row = row.append_column("contexts", pa.array([len(at)], pa.int64()))
-        # Each distinct pair gives its second word one more predecessor.
-        endings, times = np.unique(keys & 0xFFFFFFFF, return_counts=True)
-        more = packed(endings, times, endings * ranges // types)
-        more = pa.Table.from_batches([more])
-        # The file's description stands in the first row only.
-        for name in row.column_names:
-            filler = pa.nulls(len(more) - 1, row.schema.field(name).type)
-            more = more.append_column(name, pa.chunked_array([*row[name].chunks, filler]))
-        return more.select([x.split()[0] for x in both.split(", ")])
-
-    pairs = stage(texts.mapInArrow(pairs_of, PACKED_SCHEMA).groupBy("part").applyInArrow(store_pairs, both), "ngrams-pairs")
-    files = pairs.where("file is not null")
-
-    def store_endings(table: pa.Table) -> pa.Table:
+            yield from flush_batches(grams(), lambda keys: part_of(keys, length))
+
+        return texts.mapInArrow(grams_of, PACKED_SCHEMA)
+
+    def store(table: pa.Table) -> pa.Table:
         keys, counts = unpacked(table)
         return _written(folder, keys, counts[:, None], counts)
 
-    endings = stage(pairs.select("part", "keys", "counts").groupBy("part").applyInArrow(store_endings, _WRITTEN), "ngrams-endings")
+    for length in range(2, order):
+        grams = stage(counted(length).groupBy("part").applyInArrow(store, _WRITTEN), f"ngrams-{length}-ids")
+        parts = part_list(grams)
+        known.append(tuple(parts))
+        starts.append(sum(p[2] for p in parts))
+
+    both = _WRITTEN + ", context_file string, context_bytes long, contexts long, " + PACKED_SCHEMA
+
+    def stored(packs: DataFrame, length: int) -> DataFrame:
+        """Store n-grams and their contexts; also returns the packed counts of
+        distinct tokens before each n-gram that is one token shorter."""
+
+        def store_grams(table: pa.Table) -> pa.Table:
+            keys, counts = unpacked(table)
+            row = _written(folder, keys, counts[:, None], counts)
+            context = keys >> bits
+            at = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+            sums = [np.add.reduceat(x.astype(np.int64), at) for x in (counts, counts == 1, counts == 2, counts > 2)]
+            for name, value in zip(("context_file", "context_bytes"), write_part(folder, context[at], np.stack(sums, 1))):
+                row = row.append_column(name, pa.array([value]))
+            row = row.append_column("contexts", pa.array([len(at)], pa.int64()))
+            # Each distinct n-gram gives what follows its first token one more predecessor.
+            tables = [_open(folder, parts, 1) for parts in known[: length - 2]]
+            endings, times = np.unique(_without_first(keys, tables, starts[: length - 1], bits), return_counts=True)
+            more = pa.Table.from_batches([packed(endings, times, part_of(endings, length - 1))])
+            # The file's description stands in the first row only.
+            for name in row.column_names:
+                filler = pa.nulls(len(more) - 1, row.schema.field(name).type)
+                more = more.append_column(name, pa.chunked_array([*row[name].chunks, filler]))
+            return more.select([x.split()[0] for x in both.split(", ")])
+
+        return stage(packs.groupBy("part").applyInArrow(store_grams, both), f"ngrams-{length}")
 
     def sums(written: DataFrame) -> list[int]:
         return [x or 0 for x in written.agg(*(F.sum(c) for c in ("n1", "n2", "n3", "n4", "size", "total"))).first()]
 
-    p, e = sums(files), sums(endings)
-    contexts = files.select(
-        F.shiftright("first", 32).alias("first"), F.col("context_file").alias("file"),
-        F.col("contexts").alias("size"), F.col("context_bytes").alias("value_bytes"),
-    )
+    levels: list[Level] = []
+    packs = counted(order)
+    for length in range(order, 1, -1):
+        found = stored(packs, length)
+        packs = found.select("part", "keys", "counts")
+        files = found.where("file is not null")
+        contexts = files.select(
+            F.shiftright("first", bits).alias("first"), F.col("context_file").alias("file"),
+            F.col("contexts").alias("size"), F.col("context_bytes").alias("value_bytes"),
+        )
+        n = sums(files)
+        levels.insert(0, Level(tuple(part_list(files)), n[4], tuple(part_list(contexts)), discounts(n[:4])))
+    endings = stage(packs.groupBy("part").applyInArrow(store, _WRITTEN), "ngrams-endings")
+    e = sums(endings)
     return Model(
-        folder, tokens, types, word_parts, tuple(part_list(files)), tuple(part_list(contexts)), tuple(part_list(endings)),
-        discounts(p[:4]), discounts(e[:4]), (e[5], e[0], e[1], e[4] - e[0] - e[1]),
+        folder, tokens, types, word_parts, tuple(levels), tuple(part_list(endings)),
+        discounts(e[:4]), (e[5], e[0], e[1], e[4] - e[0] - e[1]),
     )
 
 
@@ -197,38 +276,40 @@ def _discounted(counts: np.ndarray, by: tuple[float, float, float]) -> np.ndarra
     return np.maximum(counts - np.array([0.0, *by])[np.minimum(counts, 3)], 0.0)
 
 
-def chances(previous: np.ndarray, ids: np.ndarray, model: Model) -> np.ndarray:
-    """The probability of each token after the one before it; -1 is an unknown token."""
+def chances(contexts: np.ndarray | list[np.ndarray], ids: np.ndarray, model: Model) -> np.ndarray:
+    """The probability of each token after its contexts of one token, of two and
+    so on; -1 is an unknown token or context."""
     # One more type stands for all unknown words, so probabilities add up to 1.
     total, once, twice, often = model.ending_sizes
     total = max(total, 1)
     kept = np.dot((once, twice, often), model.ending_discounts) / total
-    distinct, inverse = np.unique(ids, return_inverse=True)
-    _, before = _open(model.folder, model.endings, 1).find(distinct)
-    lower = _discounted(before[:, 0], model.ending_discounts) / total + (kept if model.types else 1.0) / (model.types + 1)
-    chance = lower[inverse]
-    distinct, inverse = np.unique(previous, return_inverse=True)
-    _, context = _open(model.folder, model.contexts, 4).find(distinct)
-    followers = np.maximum(context[:, 0], 1)
-    weight = np.where(context[:, 0] > 0, context[:, 1:] @ np.array(model.discounts) / followers, 1.0)
-    distinct, at = np.unique(np.where((previous < 0) | (ids < 0), -1, (previous << 32) | ids), return_inverse=True)
-    _, together = _open(model.folder, model.pairs, 1).find(distinct)
-    return _discounted(together[at, 0], model.discounts) / followers[inverse] + weight[inverse] * chance
+    _, before = _find(ids, _open(model.folder, model.endings, 1))
+    chance = _discounted(before[:, 0], model.ending_discounts) / total + (kept if model.types else 1.0) / (model.types + 1)
+    for level, context in zip(model.levels, np.atleast_2d(contexts)):
+        _, seen = _find(context, _open(model.folder, level.contexts, 4))
+        followers = np.maximum(seen[:, 0], 1)
+        weight = np.where(seen[:, 0] > 0, seen[:, 1:] @ np.array(level.discounts) / followers, 1.0)
+        _, together = _find(_keys(context, ids, _bits(model.types)), _open(model.folder, level.grams, 1))
+        chance = _discounted(together[:, 0], level.discounts) / followers + weight * chance
+    return chance
 
 
 def log_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
-    """Tokens, known tokens, add-one unigram and bigram log10 probability of each text."""
-    words = _open(model.folder, model.words, 1)
+    """Tokens, known tokens, add-one unigram and n-gram log10 probability of each text."""
     hashes, sizes = _token_hashes(texts)
-    ids, counts = _ids(hashes, words)
-    starts = np.cumsum(sizes) - sizes
+    ids, counts = _find(hashes, _open(model.folder, model.words, 1))
+    counts = counts[:, 0]
+    offsets = np.cumsum(sizes) - sizes
     base = np.log10((counts + 1) / (model.tokens + model.types + 1))
-    chance = chances(_previous(ids, sizes, model.types), ids, model)
+    shorter = model.levels[:-1]
+    tables = [_open(model.folder, level.grams, 1) for level in shorter]
+    contexts = _contexts(ids, sizes, tables, [model.types, *(level.size for level in shorter)], _bits(model.types))
+    chance = chances(contexts, ids, model)
     return (
         sizes,
-        np.add.reduceat((counts > 0).astype(np.int64), starts),
-        np.add.reduceat(base, starts),
-        np.add.reduceat(np.log10(chance), starts),
+        np.add.reduceat((counts > 0).astype(np.int64), offsets),
+        np.add.reduceat(base, offsets),
+        np.add.reduceat(np.log10(chance), offsets),
     )
 
 

@@ -113,10 +113,10 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score all documents with a bigram model of six sevenths of them."""
+    """Score all documents with a trigram model of six sevenths of them."""
     docs = _table(spark, tables_dir, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
-    model = kneser_ney.train(docs.where(~held_out))
+    model = kneser_ney.train(docs.where(~held_out), order=3)
     found = kneser_ney.score(docs, model, keep={"held_out": held_out})
     return found.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"

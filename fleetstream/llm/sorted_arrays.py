@@ -22,15 +22,30 @@ def merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on: high bytes are mostly
+    zero, and lie together for the compression of shuffles and tables."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: pa.Buffer, n: int, kind: str) -> np.ndarray:
+    """``n`` integers of the ``kind`` "i" or "u" from their byte planes."""
+    width = len(data) // n
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, n).T).view(f"<{kind}{width}")[:, 0]
+
+
 def packed(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys and counts as one row for each part; ``parts`` must not decrease."""
+    """Sorted keys and counts as one row for each part; ``parts`` must not decrease.
+
+    Keys are packed as differences from the one before.
+    """
     cuts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(parts) else np.zeros(0, np.int64)
     ends = np.append(cuts[1:], len(parts))
     counts = counts.astype("<u4") if not len(counts) or counts.max() < 1 << 32 else counts.astype("<u8")
     columns = [
         pa.array(parts[cuts], pa.int32()),
-        pa.array([keys[a:b].astype("<i8").tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-        pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+        pa.array([_planes(np.diff(keys[a:b].astype("<i8"), prepend=np.int64(0))) for a, b in zip(cuts, ends)], pa.binary()),
+        pa.array([_planes(counts[a:b]) for a, b in zip(cuts, ends)], pa.binary()),
     ]
     return pa.RecordBatch.from_arrays(columns, names=["part", "keys", "counts"])
 
@@ -39,23 +54,23 @@ def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All rows of one part merged into distinct sorted keys and their counts."""
     keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for k, c in zip(table["keys"], table["counts"]):
-        found = np.frombuffer(k.as_buffer(), "<i8")
-        size = len(c.as_buffer()) // max(1, len(found))
-        keys.append(found)
-        counts.append(np.frombuffer(c.as_buffer(), f"<u{size or 4}").astype(np.int64))
+        if n := len(k.as_buffer()) // 8:
+            keys.append(np.cumsum(_from_planes(k.as_buffer(), n, "i")))
+            counts.append(_from_planes(c.as_buffer(), n, "u").astype(np.int64))
     return merge(np.concatenate(keys), np.concatenate(counts))
 
 
 def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> tuple[str, int]:
     """Store sorted keys with rows of values beside them; returns the file and
-    the bytes of a value: 4, or 8 if the largest one needs them.
+    the bytes of a value: 1, 2, 4 or 8, as the largest one needs.
 
     The file gets a name of its own, so another attempt of the task cannot
     change what a committed one wrote.
     """
     os.makedirs(folder, exist_ok=True)
     name = f"{uuid.uuid4().hex}.npy"
-    value_bytes = 4 if not values.size or values.max() < 1 << 32 else 8
+    largest = int(values.max(initial=0))
+    value_bytes = next(n for n in (1, 2, 4, 8) if largest < 1 << 8 * n)
     # Keys and values are stored apart, so that a search touches keys only.
     with open(os.path.join(folder, name), "wb") as file:
         file.write(np.ascontiguousarray(keys, "<i8").tobytes())
@@ -93,6 +108,12 @@ class SortedArrays:
                 values[a + hit] = self._values[i][at[hit]]
         return place, values
 
+    def keys_at(self, places: np.ndarray) -> np.ndarray:
+        """The keys at sorted positions among all keys of the table."""
+        cuts = np.searchsorted(places, self.before).tolist()
+        found = [k[places[a:b] - first] for k, first, a, b in zip(self._keys, self.before, cuts, cuts[1:])]
+        return np.concatenate([np.zeros(0, np.int64), *found])
+
 
 def part_list(written: DataFrame) -> list[tuple[int, str, int, int]]:
     """First key, file, size and bytes of a value of each written part: one row

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetstream.llm import decontaminate, kneser_ney, mixing, pii, quality, url_filter
-from fleetstream.llm.sorted_arrays import SortedArrays, write_part
+from fleetstream.llm.sorted_arrays import SortedArrays, packed, unpacked, write_part
 
 
 def test_plain_identifiers_match_their_patterns():
@@ -203,7 +203,15 @@ def test_counts_over_32_bits_are_stored_whole(tmp_path):
         name, value_bytes = write_part(str(tmp_path), keys[a:b], counts[a:b])
         parts.append((int(keys[a]), name, b - a, value_bytes))
     place, found = SortedArrays(str(tmp_path), parts, 1).find(keys)
-    assert place.tolist() == [0, 1, 2] and (found == counts).all() and [p[3] for p in parts] == [4, 8]
+    assert place.tolist() == [0, 1, 2] and (found == counts).all() and [p[3] for p in parts] == [1, 8]
+
+
+def test_packed_keys_and_counts_come_back():
+    keys, counts = np.array([-(2**63), -7, 0, 2**63 - 1]), np.array([1, 300, 2**32, 5])
+    for some in (counts, np.minimum(counts, 9)):
+        table = pa.Table.from_batches([packed(keys, some, np.zeros(4, np.int64))] * 2)
+        found = unpacked(table)
+        assert (found[0] == keys).all() and (found[1] == 2 * some).all()
 
 
 def test_model_is_a_distribution_and_beats_single_tokens(spark, odd_docs, no_docs):
@@ -238,3 +246,33 @@ def test_model_is_a_distribution_and_beats_single_tokens(spark, odd_docs, no_doc
     empty = kneser_ney.train(no_docs)  # knows one token only, the unknown one
     assert kneser_ney.score(odd_docs, empty).where("score = 0").count() == len(rows)
     assert kneser_ney.score(no_docs, model).count() == 0 and np.isfinite(pairs).all()
+
+
+def plain_score(texts, order, text):
+    """The log10 probability of a text by the model's definition, from whole n-grams."""
+    padded = lambda t: ["<s>"] * (order - 1) + t.split() + ["</s>"]
+    grams = lambda t: [tuple(t[i : i + order]) for i in range(len(t) - order + 1)]
+    levels = [Counter(g for t in texts for g in grams(padded(t)))]
+    while len(levels) < order:
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    result = 0.0
+    for gram in grams(padded(text)):
+        chance = 1 / (len(levels[-1]) + 1)
+        for n, counts in enumerate(reversed(levels), 1):
+            cut = [0, *kneser_ney.discounts([sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)])]
+            followers = [c for g, c in counts.items() if g[:-1] == gram[-n:-1]]
+            if followers:
+                count = counts[gram[-n:]]
+                chance = (count - cut[min(count, 3)] + sum(cut[min(c, 3)] for c in followers) * chance) / sum(followers)
+        result += math.log10(chance)
+    return result
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_use_the_whole_context(spark, order):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices("abcde", k=rng.randint(0, 9))) for _ in range(60)]
+    model = kneser_ney.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=order)
+    new = [" ".join(rng.choices("abcdef", k=rng.randint(0, 9))) for _ in range(20)]
+    found = kneser_ney.log_scores(pa.array([t.encode() for t in new], pa.binary()), model)[3]
+    assert found.tolist() == pytest.approx([plain_score(texts, order, t) for t in new])
