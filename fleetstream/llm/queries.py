@@ -8,7 +8,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm import decontaminate, kneser_ney, mixing, pii, quality, simhash, token_count, token_files, url_filter, warc
+from fleetstream.llm import (
+    collocations,
+    decontaminate,
+    kneser_ney,
+    mixing,
+    pii,
+    quality,
+    recursive_bpe,
+    simhash,
+    token_alignment,
+    token_count,
+    token_files,
+    url_filter,
+    warc,
+)
 from fleetstream.session import new_work_dir
 
 END_ID = 2
@@ -27,9 +41,9 @@ def source_domain() -> Column:
     return F.when(source == "src0", "crawl").when(source.rlike(r"\Asrc[1-9]\z"), "reference").otherwise("forum")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE file in ``folder``, by default ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file in ``folder``, by default the byte-level BPE in ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -121,3 +135,29 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with a multilingual vocabulary, decode them again and
+    give digests of both."""
+    ranks = tokenizer_file(name="byte_bpe_multi_50k.tiktoken")
+    found = recursive_bpe.decoded(recursive_bpe.encoded(_table(spark, tables_dir, "documents"), ranks), ranks)
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie to each other in each document."""
+    found = token_alignment.alignments(
+        _table(spark, tables_dir, "documents"), tokenizer_file(), tokenizer_file(name="piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two to five words in each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"), top=2000, longest=5, least=100)

@@ -20,7 +20,7 @@ from fleetstream.session import ship_package
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in a byte-level
     vocabulary: printable Latin-1 bytes for themselves, the others in order
     from code point 256 on."""
@@ -33,7 +33,7 @@ class ArrayMerger:
     """Counts the symbols that byte-pair merges leave of many pre-tokens at once."""
 
     def __init__(self, vocab: dict[str, int], merges: Iterable[tuple[str, str]]) -> None:
-        letters = _byte_letters()
+        letters = byte_letters()
         self._bytes = np.array([vocab[letters[b]] for b in range(256)], np.int64)
         rows = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in merges], np.int64).reshape(-1, 3)
         self._base = max(vocab.values()) + 1
