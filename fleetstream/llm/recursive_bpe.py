@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.llm.common import free_name
-from fleetstream.llm.pretokens import MEMO_PIECES, pieces, sized_slices
+from fleetstream.llm.pretokens import pieces, sized_slices
 from fleetstream.llm.token_count import SPLIT
 from fleetstream.session import ship_package
 
+_MEMO = 300_000  # pieces and words that a worker remembers
+_WORDS = 20_000  # words that one query encodes
+_TOKENS = 1 << 19  # tokens that one query decodes
+
 # One step contracts the pair of lowest rank in each word, leftmost first, and
 # leaves out words without a pair to contract, so the last step of a word holds
 # its tokens.  The pair's other occurrences are contracted in the same step up to
@@ -66,7 +70,7 @@ class RankedBpe:
     """Encodes and decodes with a file of token ranks: a base64 token and its
     rank, which is also its id, in each line."""
 
-    def __init__(self, ranks: str, memo: int = MEMO_PIECES) -> None:
+    def __init__(self, ranks: str, memo: int = _MEMO) -> None:
         self._ids = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self._bytes = np.array([self._ids[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(SPLIT)
@@ -121,8 +125,10 @@ class RankedBpe:
         words = list({t for tokens in split for t in tokens if t not in known})
         whole = {t: np.int32(self._ids[t]).tobytes() for t in words if t in self._ids}
         known.update(whole)
-        if rest := [t for t in words if t not in whole]:
-            known.update(zip(rest, self.contract(rest)))
+        rest = [t for t in words if t not in whole]
+        for at in range(0, len(rest), _WORDS):
+            some = rest[at : at + _WORDS]
+            known.update(zip(some, self.contract(some)))
         self._memo.update((x, b"".join(map(known.__getitem__, tokens))) for x, tokens in zip(new, split))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -202,7 +208,7 @@ def decoded(rows: DataFrame, rank_file: str, ids: str = "ids", name: str = "deco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(ranks.value)
         for batch in batches:
-            for part in sized_slices(batch, at):
+            for part in sized_slices(batch, at, _TOKENS):
                 column = part.column(at)
                 sizes = column.value_lengths().fill_null(0).to_numpy()
                 texts = bpe.decode(column.flatten().to_numpy(), sizes)

@@ -6,6 +6,7 @@ import functools
 import itertools
 import os
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ _LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
 _CUT = rf"(?<=\S)(?= .)|(?<={_LETTER})(?=[.,])"
 _JOINS = re.compile(rf"[^▁]▁|{_LETTER}[.,]")  # pieces that go across such a place
 _MEMO = 300_000
+_BARE = str.maketrans("", "", "[] ")
 
 
 def groups(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int, int, int]]:
@@ -49,7 +51,12 @@ def links(group: tuple[int, int, int, int], a_ends: list[int], b_ends: list[int]
     """The pairs of tokens in a group that end together, as indexes in both lists."""
     i, a_stop, j, b_stop = group
     end = a_ends[a_stop - 1]
-    return [(x, y) for x in range(i, a_stop) if a_ends[x] == end for y in range(j, b_stop) if b_ends[y] == end]
+    x, y = a_stop - 1, b_stop - 1
+    while x > i and a_ends[x - 1] == end:
+        x -= 1
+    while y > j and b_ends[y - 1] == end:
+        y -= 1
+    return [(p, q) for p in range(x, a_stop) for q in range(y, b_stop)]
 
 
 def _ends(tokens: list[bytes]) -> list[int]:
@@ -94,17 +101,16 @@ class Aligner:
 
     def _aligned(self, text: str, a: list[int], b: list[int]) -> Stretch | None:
         """None if the tokens do not spell the text."""
-        a_tokens, b_tokens = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
+        a_tokens, b_tokens = list(map(self._a_bytes.__getitem__, a)), list(map(self._b_bytes.__getitem__, b))
         spelled = text.encode()
         if b"".join(a_tokens) != spelled or b"".join(b_tokens) != spelled:
             return None
         a_ends, b_ends = _ends(a_tokens), _ends(b_tokens)
         cut = groups(a_ends, b_ends)
-        return Stretch(
-            len(a), len(b), len(cut),
-            ";".join(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])) for i, k, j, m in cut),
-            np.array([b[y] * self.a_size + a[x] for group in cut for x, y in links(group, a_ends, b_ends)], "<i8").tobytes(),
-        )
+        linked = [b[y] * self.a_size + a[x] for group in cut for x, y in links(group, a_ends, b_ends)]
+        # A list's text is its items between brackets, with a space after each comma.
+        spelled = ";".join([f"{a[i:k]}|{b[j:m]}" for i, k, j, m in cut]).translate(_BARE)
+        return Stretch(len(a), len(b), len(cut), spelled, struct.pack(f"<{len(linked)}q", *linked))
 
     def align(self, texts: list[str]) -> list[list[Stretch] | None]:
         """The stretches of each text with a space before it; None for empty
