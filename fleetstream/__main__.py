@@ -38,7 +38,7 @@ def main(arguments: list[str] | None = None) -> dict:
     topic = args.topic or (FRAMES_TABLE if binary else MESSAGES_TABLE)
     if args.job == "publish-binary":
         records = read_topic(spark, args.source, topic, streaming=False) if args.live else read_messages(spark, args.source)
-        result = run_binary_publish(spark, records, args.out)
+        result = {"runs": run_binary_publish(spark, records, args.out).numbers()}
     else:
         if args.live:
             stream = read_topic(spark, args.source, topic, binary=binary)

@@ -18,6 +18,10 @@ from fleetstream.schema import AVG_COLUMNS, METRIC_COLUMNS
 from fleetstream.sources.topic import distinct_records
 
 DEFAULT_WINDOW_SECONDS = 5
+SUM_COLUMNS = tuple(f"sum_{c}" for c in METRIC_COLUMNS)
+SUMS_SCHEMA = (
+    "vehicle_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, " + ", ".join(f"{c} DOUBLE" for c in SUM_COLUMNS)
+)
 
 
 def _duration(seconds: int) -> str:
@@ -82,6 +86,24 @@ def rollup_of_rollups(rollups: DataFrame, window_seconds: int = 60) -> DataFrame
     )
 
 
+def window_sums(readings: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Count and metric sums of each vehicle and window: what averages are made of,
+    in a form that later readings can be added to.  Copies are dropped."""
+    w = F.window("record_ts", _duration(window_seconds))
+    sums = distinct_records(readings).groupBy("vehicle_id", w.alias("window")).agg(
+        F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(s) for c, s in zip(METRIC_COLUMNS, SUM_COLUMNS))
+    )
+    return sums.select("vehicle_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n", *SUM_COLUMNS)
+
+
+def averages_of_sums(sums: DataFrame, *more: Column) -> DataFrame:
+    """One row of averages for each vehicle and window, whose readings may be
+    spread over several rows of sums; ``more`` are further aggregates."""
+    n = F.sum("n")
+    means = [(F.sum(s) / n).cast("float").alias(a) for s, a in zip(SUM_COLUMNS, AVG_COLUMNS)]
+    return sums.groupBy("vehicle_id", "window_start", "window_end").agg(n.alias("n"), *means, *more)
+
+
 def fleet_window_averages(readings: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS, drop_copies: bool = True) -> DataFrame:
     """Fleet-wide load per window: distinct vehicles, readings, and the means of
     speed, rpm and engine temperature over readings (DOUBLE).

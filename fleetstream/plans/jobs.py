@@ -1,9 +1,9 @@
 """Batch jobs that write their results: backfill, bridge, merge.
 
 Each job reads its input once, keeps the parsed narrow projection persisted
-while it feeds several outputs, and writes every output with Spark's commit
-protocol, so a failed job leaves no partial table and a rerun for the same
-input replaces, not duplicates, its output.
+while it feeds several outputs, and makes all of them visible at once, so a
+failed job leaves no partial table.  A job that is run again takes only records
+that are new to it.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetstream.functions.message_json import message_to_json, with_defaults
 from fleetstream.functions.time_buckets import utc_date
 from fleetstream.operators.frames import decode_all, encode_frames
 from fleetstream.operators.history import history_latest, merge_rollups
 from fleetstream.operators.readings import parse_records, reading_columns, route
-from fleetstream.operators.rollup import window_averages
-from fleetstream.schema import MESSAGE_GROUPS, READING_COLUMNS
+from fleetstream.operators.rollup import SUMS_SCHEMA, averages_of_sums, window_sums
+from fleetstream.schema import ENVELOPE_SCHEMA, FRAME_SCHEMA, MESSAGE_GROUPS, READING_COLUMNS, message_schema
 from fleetstream.session import materialize
+from fleetstream.sinks.runs import TopicRuns
 from fleetstream.sources.topic import distinct_records
 
 
@@ -35,120 +37,138 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
-def input_id(records: DataFrame) -> str:
-    """A name for a set of topic records: a digest of the offsets it spans in
-    each topic partition.  The same records give the same name on every run."""
-    spans = records.groupBy("partition").agg(F.min("offset").alias("a"), F.max("offset").alias("b"))
-    text = F.array_join(F.array_sort(F.collect_list(F.concat_ws(":", "partition", "a", "b"))), ",")
-    return "records-" + spans.agg(F.substring(F.sha2(text, 256), 1, 16).alias("id")).first()["id"]
+REJECTS_SCHEMA = "partition INT, offset BIGINT, record_ts TIMESTAMP, value STRING, reason STRING"
+FRAME_REJECTS_SCHEMA = REJECTS_SCHEMA.replace("value STRING", "value BINARY")
+MESSAGES_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("record_ts", T.TimestampType()),
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("payload_ts", T.TimestampType()),
+    *(message_schema()[g] for g in MESSAGE_GROUPS),
+    T.StructField("record_date", T.DateType()),
+    T.StructField("topic", T.StringType()),
+])
 
 
-def run_backfill(spark: SparkSession, envelopes: DataFrame, out_root: str, window_seconds: int = 5) -> dict:
-    """Replay a whole topic table: rollups partitioned by window date, and the
-    rejected records in a quarantine table.  Returns the output paths.
+def _rejects(parsed: DataFrame) -> DataFrame:
+    return distinct_records(route(parsed, F.col("reason").isNotNull(), "partition", "offset", "record_ts", "value", "reason"))
 
-    Output is kept apart by input, so a rerun replaces what the same records
-    gave before and nothing else.
+
+def run_backfill(
+    spark: SparkSession, envelopes: DataFrame, out_root: str, window_seconds: int = 5, number: int | None = None
+) -> TopicRuns:
+    """Add the new records of a topic to the rollups and the quarantine below ``out_root``.
+
+    The first run replays the whole topic.  A later one takes only records that
+    none took before; readings of stored windows, however late, are added to
+    them.  ``stored_rollups`` and ``quarantined`` read the results.  ``number`` is
+    the schedule's own number of this run, by default the next one.
     """
-    own = F.lit(input_id(envelopes)).alias("input")
-    parsed = parse_records(envelopes)
+    runs = TopicRuns(spark, out_root)
+    parsed = parse_records(runs.new_records(envelopes))
     narrow = parsed.select(
         *reading_columns().values(), "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = route(narrow, F.col("reason").isNull(), *READING_COLUMNS)
-        rollups = window_averages(good, window_seconds).withColumn("window_date", utc_date(F.col("window_start")))
-        rollup_path = os.path.join(out_root, "rollups")
-        write_partitioned(rollups.select("*", own), rollup_path, "input", "window_date")
-        bad = distinct_records(
-            route(narrow, F.col("reason").isNotNull(), "partition", "offset", "record_ts", "value", "reason")
-        )
-        quarantine_path = os.path.join(out_root, "quarantine")
-        write_partitioned(bad.select("*", own), quarantine_path, "input", "partition")
+        sums = window_sums(good, window_seconds).withColumn("window_date", utc_date(F.col("window_start")))
+        runs.commit({"messages": narrow}, {"sums": (sums, ("window_date",)), "quarantine": (_rejects(narrow), ())}, number)
     finally:
         narrow.unpersist()
-    return {"rollups": rollup_path, "quarantine": quarantine_path}
+    return runs
 
 
-def run_transcode(spark: SparkSession, frames: DataFrame, out_root: str) -> dict:
-    """Decode every binary frame once; write proto3 JSON records to an envelope
-    table and undecodable frames to a quarantine table.
+def stored_rollups(runs: TopicRuns) -> DataFrame:
+    """The rollup table of ``run_backfill``: one row for each vehicle and window,
+    with the first and last run that brought it readings."""
+    sums = runs.read("sums", SUMS_SCHEMA + ", window_date DATE, run INT")
+    return averages_of_sums(sums, F.min("run").alias("first_run"), F.max("run").alias("last_run"))
 
-    Records of earlier runs stay; a rerun over the same frames replaces its own.
-    """
-    name = input_id(frames)
-    own = F.lit(name).alias("input")
-    decoded = decode_all(frames).persist(StorageLevel.MEMORY_AND_DISK)
+
+def quarantined(runs: TopicRuns) -> DataFrame:
+    """Rejected JSON records, each once."""
+    return runs.read("quarantine", REJECTS_SCHEMA).drop("run")
+
+
+def run_transcode(spark: SparkSession, frames: DataFrame, out_root: str) -> TopicRuns:
+    """Decode each new binary frame once; its proto3 JSON record goes to an envelope
+    table (``published_json``), an undecodable one to a quarantine table."""
+    runs = TopicRuns(spark, out_root)
+    decoded = decode_all(runs.new_records(frames)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = distinct_records(route(
             decoded, F.col("reason").isNull(), "partition", "offset", "record_ts",
             ("value", message_to_json(F.col("msg"))),
         ))
-        json_path = os.path.join(out_root, "json_topic")
-        write_partitioned(good.select("*", own), json_path, "input", "partition")
-        bad = distinct_records(route(
-            decoded, F.col("reason").isNotNull(), "partition", "offset", "record_ts", "value", "reason"
-        ))
-        quarantine_path = os.path.join(out_root, "frame_quarantine")
-        write_partitioned(bad.select("*", own), quarantine_path, "input", "partition")
+        runs.commit({"messages": decoded}, {"json_topic": (good, ()), "frame_quarantine": (_rejects(decoded), ())})
     finally:
         decoded.unpersist()
-    return {"json_topic": json_path, "frame_quarantine": quarantine_path, "input": name}
+    return runs
 
 
-def run_frames_rollup(spark: SparkSession, frames: DataFrame, out_root: str, window_seconds: int = 5) -> dict:
-    """Both jobs chained: transcode frames to JSON records, then backfill the
-    rollup from those records."""
-    bridge = run_transcode(spark, frames, os.path.join(out_root, "bridge"))
-    json_records = spark.read.parquet(bridge["json_topic"]).where(F.col("input") == bridge.pop("input")).select("partition", "offset", "record_ts", "value")
-    rollup = run_backfill(spark, json_records, os.path.join(out_root, "rollup"), window_seconds)
-    return {**bridge, **rollup}
+def published_json(runs: TopicRuns) -> DataFrame:
+    """All JSON records that ``run_transcode`` published."""
+    return runs.read("json_topic", ENVELOPE_SCHEMA).drop("run")
 
 
-def run_binary_publish(spark: SparkSession, envelopes: DataFrame, out_root: str) -> dict:
-    """Publish accepted JSON records in binary form: protobuf bytes in a table with
-    the binary topic's columns, and rejected records in a quarantine table.
+def run_frames_rollup(spark: SparkSession, frames: DataFrame, out_root: str, window_seconds: int = 5) -> TopicRuns:
+    """Both jobs chained: transcode new frames to JSON records, then add those to the rollup."""
+    bridge = run_transcode(spark, frames, os.path.join(out_root, "bridge"))
+    return run_backfill(spark, published_json(bridge), os.path.join(out_root, "rollup"), window_seconds)
 
-    Records of earlier runs stay; a rerun over the same records replaces its own.
-    """
-    own = F.lit(input_id(envelopes)).alias("input")
-    parsed = materialize(distinct_records(parse_records(envelopes).select(
+
+def run_binary_publish(spark: SparkSession, envelopes: DataFrame, out_root: str) -> TopicRuns:
+    """Publish each new accepted JSON record once in binary form, as protobuf bytes in
+    a table with the binary topic's columns (``published_frames``); rejected
+    records go to a quarantine table (``quarantined``)."""
+    runs = TopicRuns(spark, out_root)
+    parsed = materialize(distinct_records(parse_records(runs.new_records(envelopes)).select(
         "partition", "offset", "record_ts", "msg", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
     )))
-    topic_path, quarantine_path = os.path.join(out_root, "binary_topic"), os.path.join(out_root, "quarantine")
-    write_partitioned(encode_frames(parsed.where("reason IS NULL")).select("*", own), topic_path, "input", "partition")
-    write_partitioned(parsed.where("reason IS NOT NULL").drop("msg").select("*", own), quarantine_path, "input", "partition")
-    return {"binary_topic": topic_path, "quarantine": quarantine_path}
+    runs.commit({"messages": parsed}, {
+        "binary_topic": (encode_frames(parsed.where("reason IS NULL")), ()),
+        "quarantine": (parsed.where("reason IS NOT NULL").drop("msg"), ()),
+    })
+    return runs
+
+
+def published_frames(runs: TopicRuns) -> DataFrame:
+    """All binary records that ``run_binary_publish`` published."""
+    return runs.read("binary_topic", FRAME_SCHEMA).drop("run")
 
 
-def run_message_table(spark: SparkSession, messages: DataFrame, frames: DataFrame, out_root: str) -> dict:
-    """Store every accepted message of both topics with all its fields in one
-    table, a folder for each UTC date of record time.
+def run_message_table(spark: SparkSession, messages: DataFrame, frames: DataFrame, out_root: str) -> TopicRuns:
+    """Store each new accepted message of both topics with all its fields in one
+    table (``stored_messages``), a folder for each UTC date of record time.
 
     The binary topic comes in through the bridge, so both topics follow one set
     of rules.  In a group that was sent, absent fields have their defaults; a
     group that was not sent is null.  Undecodable frames and rejected records go
-    to quarantine tables.  Messages of earlier runs stay; a rerun over the same
-    records replaces its own.
+    to quarantine tables.
     """
     bridge = run_transcode(spark, frames, os.path.join(out_root, "bridge"))
-    published = spark.read.parquet(bridge["json_topic"]).where(F.col("input") == bridge.pop("input"))
-    table, quarantine = os.path.join(out_root, "messages"), os.path.join(out_root, "quarantine")
-    for topic, records in (("json", messages), ("binary", published)):
-        records = records.select("partition", "offset", "record_ts", "value")
-        own = [F.lit(topic).alias("topic"), F.lit(input_id(records)).alias("input")]
-        full = with_defaults(F.col("msg"))
-        parsed = materialize(parse_records(records).select(
-            "partition", "offset", "record_ts", utc_date(F.col("record_ts")).alias("record_date"),
-            F.col("msg.vehicleId").alias("vehicle_id"), "payload_ts",
-            *(full.getField(g).alias(g) for g in MESSAGE_GROUPS),
-            "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    runs = TopicRuns(spark, out_root)
+    full = with_defaults(F.col("msg"))
+    parsed = {
+        topic: materialize(parse_records(runs.new_records(records, topic)).select(
+            "partition", "offset", "record_ts", F.col("msg.vehicleId").alias("vehicle_id"), "payload_ts",
+            *(full.getField(g).alias(g) for g in MESSAGE_GROUPS), utc_date(F.col("record_ts")).alias("record_date"),
+            F.lit(topic).alias("topic"), "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         ))
-        good = distinct_records(parsed.where("reason IS NULL").drop("reason", "value"))
-        write_partitioned(good.select("*", *own), table, "record_date", "topic", "input")
-        bad = distinct_records(parsed.where("reason IS NOT NULL").select("partition", "offset", "record_ts", "value", "reason"))
-        write_partitioned(bad.select("*", *own), quarantine, "topic", "input", "partition")
-    return {"messages": table, "quarantine": quarantine, "frame_quarantine": bridge["frame_quarantine"]}
+        for topic, records in (("json", messages), ("binary", published_json(bridge)))
+    }
+    good = [distinct_records(p.where("reason IS NULL").drop("reason", "value")) for p in parsed.values()]
+    bad = [_rejects(p) for p in parsed.values()]
+    runs.commit(parsed, {
+        "messages": (good[0].unionByName(good[1]), ("record_date", "topic")), "quarantine": (bad[0].unionByName(bad[1]), ()),
+    })
+    return runs
+
+
+def stored_messages(runs: TopicRuns) -> DataFrame:
+    """The message table of ``run_message_table``."""
+    return runs.read("messages", MESSAGES_SCHEMA).drop("run")
 
 
 def create_rollup_table(history: DataFrame, target: str) -> None:

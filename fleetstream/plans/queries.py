@@ -167,8 +167,8 @@ def sink_rows(spark, tables_dir):
 
 def rollup_backfill(spark, tables_dir):
     """Replay the whole topic in batch; rollups partitioned by window date."""
-    out = jobs.run_backfill(spark, read_messages(spark, tables_dir), new_work_dir(spark, "rollup_backfill"))
-    return spark.read.parquet(out["rollups"]).select(*ROLLUP_COLUMNS)
+    runs = jobs.run_backfill(spark, read_messages(spark, tables_dir), new_work_dir(spark, "rollup_backfill"))
+    return jobs.stored_rollups(runs).select(*ROLLUP_COLUMNS)
 
 
 # -- fleet reports -----------------------------------------------------------
@@ -422,8 +422,7 @@ def decode_frames(spark, tables_dir):
 
 def transcode_job(spark, tables_dir):
     """The bridge in batch: binary frames to proto3 JSON records."""
-    out = jobs.run_transcode(spark, read_frames(spark, tables_dir), new_work_dir(spark, "transcode_job"))
-    return spark.read.parquet(out["json_topic"]).select("partition", "offset", "record_ts", "value")
+    return jobs.published_json(jobs.run_transcode(spark, read_frames(spark, tables_dir), new_work_dir(spark, "transcode_job")))
 
 
 def topic_publish(spark, tables_dir):
@@ -450,8 +449,8 @@ def decode_frames_readings(spark, tables_dir):
 
 def frames_rollup_job(spark, tables_dir):
     """Bridge then rollup: window means of the binary topic."""
-    out = jobs.run_frames_rollup(spark, read_frames(spark, tables_dir), new_work_dir(spark, "frames_rollup_job"))
-    return spark.read.parquet(out["rollups"]).select(*ROLLUP_COLUMNS)
+    runs = jobs.run_frames_rollup(spark, read_frames(spark, tables_dir), new_work_dir(spark, "frames_rollup_job"))
+    return jobs.stored_rollups(runs).select(*ROLLUP_COLUMNS)
 
 
 def messages_to_json(spark, tables_dir):
@@ -476,8 +475,9 @@ def binary_round_trip(spark, tables_dir):
 
 def binary_publish_job(spark, tables_dir):
     """Accepted JSON records published in binary form, as read back."""
-    out = jobs.run_binary_publish(spark, read_messages(spark, tables_dir), new_work_dir(spark, "binary_publish_job"))
-    return spark.read.parquet(out["binary_topic"]).select("partition", "offset", "record_ts", "value")
+    return jobs.published_frames(
+        jobs.run_binary_publish(spark, read_messages(spark, tables_dir), new_work_dir(spark, "binary_publish_job"))
+    )
 
 
 def bridge_and_rollup_run(spark, tables_dir):
@@ -488,8 +488,8 @@ def bridge_and_rollup_run(spark, tables_dir):
 
 def message_table_job(spark, tables_dir):
     """Every accepted message of both topics with all its fields, in one table by date."""
-    out = jobs.run_message_table(
+    runs = jobs.run_message_table(
         spark, read_messages(spark, tables_dir), read_frames(spark, tables_dir), new_work_dir(spark, "message_table_job")
     )
     columns = ["topic", "partition", "offset", "record_ts", "record_date", "vehicle_id", "payload_ts", *MESSAGE_GROUPS]
-    return spark.read.parquet(out["messages"]).select(*columns)
+    return jobs.stored_messages(runs).select(*columns)

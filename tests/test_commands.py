@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from fleetstream.__main__ import main
+from fleetstream.plans.jobs import published_frames
+from fleetstream.sinks.runs import TopicRuns
 from fleetstream.operators.frames import transcode
 from fleetstream.plans import queries
 
@@ -25,7 +27,8 @@ def test_commands_run_the_jobs_and_add_nothing_again(spark, sf001, tmp_path, cap
 def test_binary_form_reads_back_as_the_same_json(spark, sf001, tmp_path):
     for _ in range(2):
         out = main(["publish-binary", "--source", sf001, "--out", str(tmp_path)])
-    published = spark.read.parquet(out["binary_topic"]).select("partition", "offset", "record_ts", "value")
+    assert out == {"runs": [1]}
+    published = published_frames(TopicRuns(spark, str(tmp_path)))
     back = transcode(published).select("partition", "offset", F.col("value").alias("json"))
     assert _same(back, queries.messages_to_json(spark, sf001))
 
