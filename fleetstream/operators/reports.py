@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstream.functions.device_time import DATE_ONLY, HAS_ZONE
 from fleetstream.functions.message_json import is_non_finite
 from fleetstream.functions.time_buckets import seconds_between, utc_date, window_start
 from fleetstream.schema import leaf_paths
@@ -99,8 +100,11 @@ def dtc_code_counts(messages: DataFrame) -> DataFrame:
 
 
 def speed_histogram(readings: DataFrame, bin_width: int = 10) -> DataFrame:
-    """Readings per speed bin of ``bin_width`` (absent speed is 0)."""
-    b = (F.floor(F.col("speed") / F.lit(bin_width)) * F.lit(bin_width)).cast("int")
+    """Readings per speed bin of ``bin_width`` (absent speed is 0).  Speeds beyond
+    the INT range fall into its outermost whole bins."""
+    most = (2**31 - 1) // bin_width * bin_width
+    speed = F.greatest(F.lit(float(-most)), F.least(F.lit(float(most)), F.col("speed").cast("double")))
+    b = (F.floor(speed / F.lit(bin_width)) * F.lit(bin_width)).cast("int")
     return readings.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("readings"))
 
 
@@ -288,4 +292,32 @@ def trip_logbook(messages: DataFrame, gap_seconds: int = 60) -> DataFrame:
 
 
 def _all_codes(lists):
-    return F.array_sort(F.array_distinct(F.flatten(lists)))
+    return F.array_sort(F.array_distinct(F.array_compact(F.flatten(lists))))
+
+
+def event_time_repair(messages: DataFrame, step_minutes: int = 15) -> DataFrame:
+    """Each reading's true device time in UTC, ``event_ts``.
+
+    Most devices send local time without a zone.  ``shift_minutes`` is what has to
+    be added to it: the vehicle's median distance between record time and device
+    time, rounded to a multiple of ``step_minutes``, as time zones are.  Text
+    with a zone is true already; a bare date names no time, so both are null.
+    """
+    text = F.col("msg.timestamp")
+    kind = F.when(text.rlike(DATE_ONLY), "date").when(text.rlike(HAS_ZONE), "zoned").otherwise("local")
+    step = step_minutes * 60_000_000
+    # Rounding keeps order, so the median of rounded distances is the rounded
+    # median; there are few of them, however many readings a vehicle sends.
+    apart = F.unix_micros("record_ts") - F.unix_micros("payload_ts") + F.lit(step // 2)
+    rows = materialize(messages.select(
+        "partition", "offset", "vehicle_id", "payload_ts", kind.alias("kind"),
+        ((apart - F.pmod(apart, F.lit(step))) / F.lit(step)).cast("long").alias("steps"),
+    ))
+    shifts = rows.where("kind = 'local'").groupBy("vehicle_id").agg(
+        (F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY steps)").cast("long") * step_minutes).alias("shift")
+    )
+    minutes = F.when(F.col("kind") == "local", F.col("shift")).when(F.col("kind") == "zoned", F.lit(0).cast("long"))
+    event = F.timestamp_micros(F.unix_micros("payload_ts") + minutes * 60_000_000)
+    return rows.join(shifts, "vehicle_id", "left").select(
+        "partition", "offset", "vehicle_id", event.alias("event_ts"), minutes.alias("shift_minutes")
+    )

@@ -8,6 +8,7 @@ that are new to it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark import StorageLevel
@@ -20,10 +21,11 @@ from fleetstream.functions.time_buckets import utc_date
 from fleetstream.operators.frames import decode_all, encode_frames
 from fleetstream.operators.history import history_latest, merge_rollups
 from fleetstream.operators.readings import parse_records, reading_columns, route
-from fleetstream.operators.rollup import SUMS_SCHEMA, averages_of_sums, window_sums
-from fleetstream.schema import ENVELOPE_SCHEMA, FRAME_SCHEMA, MESSAGE_GROUPS, READING_COLUMNS, message_schema
+from fleetstream.operators.rollup import SUMS_SCHEMA, averages_of_sums, window_averages, window_sums
+from fleetstream.schema import AVG_COLUMNS, ENVELOPE_SCHEMA, FRAME_SCHEMA, MESSAGE_GROUPS, READING_COLUMNS, message_schema
 from fleetstream.session import materialize
 from fleetstream.sinks.runs import TopicRuns
+from fleetstream.sinks.snapshots import SnapshotTable
 from fleetstream.sources.topic import distinct_records
 
 
@@ -190,3 +192,60 @@ def run_upsert(spark: SparkSession, fresh: DataFrame, target: str, batch_id: int
     stored = spark.read.parquet(target).where(F.col("window_date").isin(dates))
     merged = merge_rollups(stored, fresh, batch_id).withColumn("window_date", utc_date(F.col("window_start")))
     write_partitioned(merged, target, "window_date")
+
+
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("n", T.LongType()),
+    *(T.StructField(c, T.FloatType()) for c in AVG_COLUMNS),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
+
+def run_compaction(table: SnapshotTable) -> DataFrame:
+    """Merge the small files of a rollup table's closed dates and report on each
+    date: rows, readings, and files that readers saw before and see after."""
+    before = table.compact().groupBy("window_date").agg(F.count(F.lit(1)).alias("files_before"))
+    after = table.files().groupBy("window_date").agg(F.count(F.lit(1)).alias("files_after"))
+    rows = table.read().groupBy("window_date").agg(F.count(F.lit(1)).alias("row_count"), F.sum("n").alias("readings"))
+    report = materialize(rows.join(before, "window_date").join(after, "window_date"))
+    table.remove_replaced()
+    return report.select("window_date", "row_count", "readings", "files_before", "files_after")
+
+
+def run_range_repair(
+    spark: SparkSession, envelopes: DataFrame, table: SnapshotTable, start: dt.datetime, end: dt.datetime,
+    quarantine: str, batch_id: int, window_seconds: int = 5,
+) -> None:
+    """Replay the topic records with a record time from ``start`` to ``end``
+    (exclusive) and put their windows in the place of all stored ones that start
+    there.  Both ends are window bounds.
+
+    The range reaches the scan as a filter, so Parquet skips the row groups that
+    cannot hold it; late records are found wherever they lie.  Only the dates of
+    the range are rewritten, readers see all of the repair or nothing, and
+    rejected records of the range are written to ``quarantine``.
+    """
+    for bound in (start, end):
+        if bound.timestamp() % window_seconds:
+            raise ValueError(f"{bound} is not a window bound")
+    inside = F.col("record_ts") >= F.lit(start), F.col("record_ts") < F.lit(end)
+    parsed = parse_records(envelopes.where(inside[0] & inside[1])).select(
+        *reading_columns().values(), "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _rejects(parsed).write.mode("overwrite").parquet(quarantine)
+        fresh = window_averages(route(parsed, F.col("reason").isNull(), *READING_COLUMNS), window_seconds)
+        fresh = fresh.withColumns({"batch_id": F.lit(batch_id).cast("long"), "written_at": F.current_timestamp()})
+        utc = dt.timezone.utc
+        first, last = start.astimezone(utc).date(), (end - dt.timedelta(microseconds=1)).astimezone(utc).date()
+        dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        started = F.col("window_start")
+        kept = table.read(dates).drop("window_date").where((started < F.lit(start)) | (started >= F.lit(end)))
+        rows = kept.unionByName(fresh).withColumn("window_date", utc_date(started))
+        table.replace(dates, rows)
+    finally:
+        parsed.unpersist()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetstream.functions.time_buckets import utc_date
 from fleetstream.operators import frames as fr
 from fleetstream.operators import history as hist
 from fleetstream.operators import lateness as late
@@ -33,6 +34,7 @@ from fleetstream.operators.readings import (
 from fleetstream.plans import jobs
 from fleetstream.schema import MESSAGE_GROUPS, ROLLUP_COLUMNS
 from fleetstream.session import new_work_dir
+from fleetstream.sinks.snapshots import SnapshotTable
 from fleetstream.sinks.tables import read_batch_table
 from fleetstream.sources.topic import distinct_records as _distinct, read_frames, read_messages, read_table
 from fleetstream.streaming import rollup as srl
@@ -229,6 +231,11 @@ def clock_offset_estimate(spark, tables_dir):
     return rep.clock_offset_estimate(_readings(spark, tables_dir))
 
 
+def event_time_repair(spark, tables_dir):
+    """Each reading's device time in UTC, local times without a zone included."""
+    return rep.event_time_repair(_messages(spark, tables_dir))
+
+
 def approx_vehicles_per_minute(spark, tables_dir):
     """Estimated distinct vehicles and exact readings per minute."""
     return rep.approx_vehicles_per_minute(_readings(spark, tables_dir))
@@ -320,6 +327,16 @@ def rollup_upsert(spark, tables_dir):
     return spark.read.parquet(target).select(*hist.HISTORY_COLUMNS)
 
 
+def rollup_range_repair(spark, tables_dir, start=dt.datetime(2025, 3, 3, 1, tzinfo=dt.timezone.utc),
+                        end=dt.datetime(2025, 3, 3, 2, tzinfo=dt.timezone.utc)):
+    """Replay one hour of the topic into the warehouse rollups and read the table back."""
+    root = new_work_dir(spark, "rollup_range_repair")
+    table = SnapshotTable(spark, f"{root}/rollups", jobs.HISTORY_SCHEMA)
+    table.append(hist.history_latest(_history(spark, tables_dir)).withColumn("window_date", utc_date(F.col("window_start"))))
+    jobs.run_range_repair(spark, read_messages(spark, tables_dir), table, start, end, f"{root}/quarantine", batch_id=0)
+    return table.read().select(*hist.HISTORY_COLUMNS)
+
+
 def sink_replay_cleanup(spark, tables_dir):
     """The old sink table folded to one row per original result."""
     return hist.sink_replay_cleanup(read_table(spark, tables_dir, "telemetry_sink"))

@@ -10,7 +10,7 @@ PO = ["partition", "offset"]
 VW = ["vehicle_id", "window_start"]
 KEYS = {
     "parse_readings": PO, "rejected_records": PO, "quarantine_job": PO, "distinct_records": PO, "topic_scan": PO,
-    "payload_time_parse": PO, "watermark_trace": PO, "drop_late": PO,
+    "payload_time_parse": PO, "event_time_repair": PO, "watermark_trace": PO, "drop_late": PO,
     "window_averages": VW, "window_averages_device_time": VW, "window_averages_minute": VW,
     "rollup_of_rollups": VW, "rollup_backfill": VW, "window_averages_on_time": VW, "open_windows": VW,
     "stream_window_averages": VW, "rollup_job": VW, "fan_out_sinks": VW, "rollup_table_write": VW,

@@ -2,7 +2,12 @@
 
 import math
 
+from pyspark.sql import functions as F
+
+from fleetstream.operators.readings import parse_records
+from fleetstream.operators.reports import speed_histogram, trip_logbook
 from fleetstream.plans import queries
+from helpers import envelopes
 
 
 def test_clock_offset_median_rank_within_one_percent(spark, sf01):
@@ -33,3 +38,15 @@ def test_approx_vehicles_per_minute_within_five_percent(spark, sf01):
         row = got[m.to_pydatetime()]
         assert abs(row["vehicles_est"] - n) <= 0.05 * n
         assert row["readings"] == counts[m]
+
+
+def test_absurd_speeds_fall_into_the_outermost_bins(spark):
+    rows = spark.createDataFrame([(3e9,), (1e30,), (-1e30,), (-0.5,), (12.0,)], "speed float")
+    found = {r["bin"]: r["readings"] for r in speed_histogram(rows).collect()}
+    assert found == {2147483640: 2, -2147483640: 1, -10: 1, 10: 1}
+
+
+def test_logbook_leaves_out_null_codes(spark):
+    text = '{"vehicleId":"A","timestamp":"2024-01-01T00:00:00","diagnostics":{"dtcCodes":["P1",null,"P1"]}}'
+    parsed = parse_records(envelopes(spark, [(1, 0, text)])).withColumn("vehicle_id", F.col("msg.vehicleId"))
+    assert trip_logbook(parsed).first()["dtc_codes"] == ["P1"]
