@@ -4,7 +4,7 @@ normalised copy whose spans are mapped back to the source."""
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,6 +74,8 @@ def find(text: str) -> dict[str, list[Span]]:
 _LOOKALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧον", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXov"))
 _LOOKALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 _LOOKALIKES |= {"‐": "-", "‑": "-", "–": "-", "−": "-", "․": ".", "。": ".", " ": " ", " ": " ", " ": " "}
+# Matching without regard to case takes these for s, i, I and K.
+_LOOKALIKES |= {"ſ": "s", "ı": "i", "İ": "I", "\u212a": "K"}
 _TO_ASCII = str.maketrans(_LOOKALIKES)
 _HIDDEN = "­​‌‍⁠﻿"  # characters without width
 
@@ -148,7 +150,8 @@ def find_disguised(text: str) -> dict[str, list[Span]]:
 
 
 def all_spans(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
-    """Plain spans, and disguised ones that overlap no plain span of any kind."""
+    """Plain spans, and disguised ones that overlap none of them or extend one of
+    their own kind, as "john@mail.example dot com" does."""
     base = find(text)
     starts: list[int] = []  # plain spans, joined where they overlap
     ends: list[int] = []
@@ -159,12 +162,17 @@ def all_spans(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
             starts.append(a)
             ends.append(b)
 
-    def free(a: int, b: int) -> bool:
-        before = bisect_left(starts, b)
-        return not before or ends[before - 1] <= a
+    def adds(kind: str, a: int, b: int) -> bool:
+        first, last = bisect_right(ends, a), bisect_left(starts, b)
+        if first == last:
+            return True
+        own = base[kind]
+        at = bisect_left(own, (a, a))
+        inside = at < len(own) and own[at][1] <= b and own[at] != (a, b)
+        return inside and a <= starts[first] and ends[last - 1] <= b
 
     more = find_disguised(text)
-    return base, {kind: [x for x in spans if free(*x)] for kind, spans in more.items()}
+    return base, {kind: [x for x in spans if adds(kind, *x)] for kind, spans in more.items()}
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

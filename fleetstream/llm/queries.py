@@ -94,8 +94,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or through its aliases."""
     pages = _table(spark, tables_dir, "pages")
-    edges = url_filter.page_links(pages).union(url_filter.same_pages(pages))
-    return url_filter.judged_urls(pages, URL_RULES, edges, keep=["page_id"])
+    return url_filter.judged_urls(pages, URL_RULES, url_filter.page_links(pages), keep=["page_id"])
 
 
 def token_output(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,14 +87,6 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return pages.select(F.col(url).alias("url"), F.explode(targets).alias("target")).where("target is not null")
 
 
-def same_pages(pages: DataFrame, url: str = "url") -> DataFrame:
-    """Edges from each URL to the plain form it redirects to by convention: no
-    mobile or "www" host, no query, https, no slash at the end."""
-    host = F.regexp_replace(host_of(F.col(url)), r"\A(?:www|m|mobile|amp)\.(?=[^.]+\.[^.]+)", "")
-    plain = F.concat(F.lit("https://"), host, F.regexp_replace(path_of(F.col(url)), r"/+\z", ""))
-    return pages.where(host_of(F.col(url)) != "").select(F.col(url).alias("url"), plain.alias("target"))
-
-
 def judged_urls(
     pages: DataFrame, rules: Iterable[UrlRule], edges: DataFrame, url: str = "url", keep: list[str] | None = None
 ) -> DataFrame:
