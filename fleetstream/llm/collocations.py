@@ -143,7 +143,22 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return found.withColumn("word", F.col("word").cast("string"))
 
 
-def _phrase_counts(texts: DataFrame, length: int, least: int, folder: str, vocabulary: tuple, levels: tuple, types: int, most: int) -> DataFrame:
+def _as_ids(texts: DataFrame, folder: str, vocabulary: tuple) -> DataFrame:
+    """The texts as runs of word ids (32 bits each), so that they are cut into words
+    only once.  Of several rare words or breaks in a row, one is kept."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = _vocabulary(folder, vocabulary)
+        for batch in batches:
+            for part in sized_slices(batch, 1):
+                at = own.ids(part.column(1).to_pylist(), part.column(0).to_pylist())
+                at = at[(at >= 0) | np.append(True, at[:-1] >= 0)]
+                yield pa.RecordBatch.from_arrays([pa.array([at.astype("<i4").tobytes()])], names=["ids"])
+
+    return texts.mapInArrow(run, "ids binary")
+
+
+def _phrase_counts(corpus: DataFrame, length: int, least: int, folder: str, levels: tuple, types: int, most: int) -> DataFrame:
     """``code, a`` of the phrases of ``length`` words that occur ``least`` times.
 
     Only phrases whose first and last ``length - 1`` words are frequent are
@@ -151,7 +166,7 @@ def _phrase_counts(texts: DataFrame, length: int, least: int, folder: str, vocab
     send sorted runs, cut by the first two words, to the task that merges
     that prefix.
     """
-    groups = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), most // _GROUP + 1)
+    groups = max(int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")), most // _GROUP + 1)
 
     def runs(entries: list[tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
         if not entries:
@@ -175,8 +190,8 @@ def _phrase_counts(texts: DataFrame, length: int, least: int, folder: str, vocab
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie(length)
         for batch in batches:
-            for part in sized_slices(batch, 1):
-                at = _vocabulary(folder, vocabulary).ids(part.column(1).to_pylist(), part.column(0).to_pylist())
+            for packed in batch.column(0):
+                at = np.frombuffer(packed.as_buffer(), "<i4").astype(np.int64)
                 shorter = _phrase_ids(at, levels, folder, types)
                 starts = np.flatnonzero((shorter[:-1] >= 0) & (shorter[1:] >= 0)) if len(at) > 1 else np.zeros(0, np.int64)
                 codes = shorter[starts] * types + at[starts + length - 1]
@@ -207,7 +222,7 @@ def _phrase_counts(texts: DataFrame, length: int, least: int, folder: str, vocab
         shorter = _phrase_ids(np.pad(frequent, ((0, 0), (0, 1)), constant_values=-1).ravel(), levels, folder, types)
         return pa.table({"code": shorter[:: length + 1] * types + frequent[:, -1], "a": sums[sums >= least]})
 
-    packs = texts.mapInArrow(count, "part int, phrases binary, counts binary")
+    packs = corpus.mapInArrow(count, "part int, phrases binary, counts binary")
     return packs.groupBy("part").applyInArrow(merge, "code long, a long")
 
 
@@ -234,6 +249,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text:
     known, vocabulary = _numbered(counts.where(F.col("a") >= least).select(code, "lang", "word", "a"), folder, "phrases-vocabulary")
     known = known.select("id", "lang", F.col("word").alias("phrase"), "a")
     types = max(1, sum(p[2] for p in vocabulary))
+    corpus = stage(_as_ids(texts, folder, vocabulary), "phrases-corpus")
     last = known.select(F.col("id").alias("last"), F.col("phrase").alias("word"))
     found, levels = [known.withColumn("size", F.lit(1))], ()
     for length in range(2, longest + 1):
@@ -243,7 +259,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text:
             break
         if number * types >= 1 << 63:
             raise ValueError(f"too many frequent phrases for codes of {length} words")
-        rows = _phrase_counts(texts, length, least, folder, vocabulary, levels, types, most)
+        rows = _phrase_counts(corpus, length, least, folder, levels, types, most)
         rows, parts = _numbered(rows, folder, f"phrases-{length}-codes")
         levels = (*levels, parts)
         rows = rows.withColumns({"first": F.expr(f"code div {types}"), "last": F.col("code") % types})
