@@ -36,6 +36,11 @@ def metric_means(cast_to: str | None = "float") -> list[Column]:
     return [F.count(F.lit(1)).alias("n"), *[m.alias(a) for m, a in zip(means, AVG_COLUMNS)]]
 
 
+def metric_sums() -> list[Column]:
+    """The six ``sum_*`` columns of a group of readings."""
+    return [F.sum(c).alias(s) for c, s in zip(METRIC_COLUMNS, SUM_COLUMNS)]
+
+
 def window_averages(
     readings: DataFrame,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
@@ -91,7 +96,7 @@ def window_sums(readings: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECOND
     in a form that later readings can be added to.  Copies are dropped."""
     w = F.window("record_ts", _duration(window_seconds))
     sums = distinct_records(readings).groupBy("vehicle_id", w.alias("window")).agg(
-        F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(s) for c, s in zip(METRIC_COLUMNS, SUM_COLUMNS))
+        F.count(F.lit(1)).alias("n"), *metric_sums()
     )
     return sums.select("vehicle_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n", *SUM_COLUMNS)
 

@@ -38,7 +38,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 
 from fleetstream.functions.time_buckets import utc_date
 from fleetstream.operators.readings import parse_records, reading_columns, readings
-from fleetstream.operators.rollup import metric_means, sink_rows
+from fleetstream.operators.rollup import SUM_COLUMNS, SUMS_SCHEMA, averages_of_sums, metric_means, metric_sums, sink_rows, window_sums
 from fleetstream.schema import AVG_COLUMNS, READING_COLUMNS
 from fleetstream.sinks.console import print_rows
 from fleetstream.sinks.tables import BatchTable, RecordTable, make_folder, path_exists, read_batch_table, rename
@@ -354,9 +354,9 @@ def start_downstream(
     """
     rd = windowed_readings(reading_stream(spark, run), window_seconds, delay_seconds, time_col)
     rd = rd.observe("readings", F.count(F.lit(1)).alias("accepted"))
-    agg = rd.groupBy("vehicle_id", "window").agg(*metric_means()).select(
-        "vehicle_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "n", *AVG_COLUMNS,
+    agg = rd.groupBy("vehicle_id", "window").agg(F.count(F.lit(1)).alias("n"), *metric_sums()).select(
+        "vehicle_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n",
+        *((F.col(s) / F.col("n")).cast("float").alias(a) for s, a in zip(SUM_COLUMNS, AVG_COLUMNS)), *SUM_COLUMNS,
     )
     writer = agg.writeStream.outputMode("append").foreachBatch(fan_out_writer(run, console, clock))
     writer = writer.option("checkpointLocation", run.rollup_checkpoint)
@@ -476,6 +476,32 @@ def run_rollup_job(spark: SparkSession, envelope_stream: DataFrame, run: RollupR
     }
 
 
+def rollups_with_late(spark: SparkSession, run: RollupRun, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """The run's rollups with its late readings put back into their windows.
+
+    The rollup table keeps the sums that its averages were made of, so a late
+    reading is added to them and the result is that of a replay of all closed
+    windows.  Late readings of windows that had no other open a row of their own.
+    """
+    emitted = read_batch_table(spark, run.rollup_table, schema=SUMS_SCHEMA).drop("window_date")
+    late = read_batch_table(spark, run.late_table, schema=LATE_SCHEMA).select(*READING_COLUMNS)
+    return averages_of_sums(emitted.unionByName(window_sums(late, window_seconds)))
+
+
+def waiting_windows(spark: SparkSession, run: RollupRun) -> DataFrame:
+    """The windows that the rollup holds open, from its state: ``vehicle_id,
+    window_start, window_end, n``.  It works while the job runs, too, and shows the
+    last finished micro-batch."""
+    operators = spark.read.format("state-metadata").load(run.rollup_checkpoint)
+    # One row for each stateful operator of the query.
+    number = operators.where("operatorName = 'stateStoreSave'").agg(F.max("operatorId")).first()[0]
+    state = spark.read.format("statestore").option("operatorId", number).load(run.rollup_checkpoint)
+    return state.select(
+        "key.vehicle_id", F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+        F.col("value.count").alias("n"),
+    )
+
+
 def reading_ledger(
     spark: SparkSession,
     run: RollupRun,
