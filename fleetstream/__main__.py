@@ -29,7 +29,7 @@ def main(arguments: list[str] | None = None) -> dict:
     parser.add_argument("--topic", help="name of the topic or its table")
     parser.add_argument("--live", action="store_true", help="read a live topic from its earliest offset")
     parser.add_argument("--out", required=True, help="folder for tables and checkpoints")
-    parser.add_argument("--console", action="store_true", help="print each rollup row")
+    parser.add_argument("--console", action="store_true", help="print each rollup row, or with bridge each message")
     args = parser.parse_args(arguments)
 
     spark = build_session()
@@ -50,7 +50,7 @@ def main(arguments: list[str] | None = None) -> dict:
             result = run_rollup_job(spark, stream, RollupRun(f"{args.out}/rollup"), console=args.console)
         else:
             run = TranscodeRun(f"{args.out}/bridge")
-            start_transcode_job(stream, run).awaitTermination()
+            start_transcode_job(stream, run, echo=args.console).awaitTermination()
             result = {"json_topic": run.json_table}
     print(json.dumps(result))
     return result

@@ -1,4 +1,4 @@
-"""Console output: one printed line per rollup row."""
+"""Console output: one printed line for each rollup row or published message."""
 
 from __future__ import annotations
 
@@ -26,3 +26,10 @@ def print_rows(df: DataFrame) -> None:
     for row in df.select(*CONSOLE_COLUMNS).toLocalIterator():
         sys.stdout.write(format_rollup_line(row.asDict()) + "\n")
     sys.stdout.flush()
+
+
+def print_messages(records: DataFrame) -> None:
+    """Print each JSON record with its place in the topic, ``partition:offset``, in order."""
+    for row in records.select("partition", "offset", "value").orderBy("partition", "offset").toLocalIterator():
+        sys.stdout.write(f"{row['partition']}:{row['offset']} {row['value']}\n")
+    sys.stdout.flush()

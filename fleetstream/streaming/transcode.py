@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from fleetstream.functions.message_json import message_to_json
 from fleetstream.operators.frames import decode_all
 from fleetstream.operators.readings import route
-from fleetstream.sinks.tables import RecordTable
+from fleetstream.schema import ENVELOPE_SCHEMA
+from fleetstream.sinks.console import print_messages
+from fleetstream.sinks.tables import BATCH_COL, RecordTable, read_batch_table
 
 
 @dataclass
@@ -37,7 +39,9 @@ class TranscodeRun:
         return os.path.join(self.root, "_checkpoints", "transcode")
 
 
-def transcode_writer(run: TranscodeRun):
+def transcode_writer(run: TranscodeRun, echo: bool = False):
+    """``foreachBatch`` function that publishes decoded messages and sets the other
+    frames aside; with ``echo``, it prints the messages that the batch published."""
     out, quarantine = RecordTable(run.json_table), RecordTable(run.quarantine_table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -48,14 +52,18 @@ def transcode_writer(run: TranscodeRun):
             bad = route(decoded, F.col("reason").isNotNull(), "partition", "offset", "record_ts", "value", "reason")
             out.write(good, batch_id)
             quarantine.write(bad, batch_id)
+            if echo:
+                published = read_batch_table(batch.sparkSession, run.json_table, keep_batch_id=True, schema=ENVELOPE_SCHEMA)
+                if BATCH_COL in published.columns:  # else nothing was published yet
+                    print_messages(published.where(F.col(BATCH_COL) == batch_id))
         finally:
             decoded.unpersist()
 
     return write
 
 
-def start_transcode_job(frame_stream: DataFrame, run: TranscodeRun, available_now: bool = True):
-    writer = frame_stream.writeStream.foreachBatch(transcode_writer(run)).option("checkpointLocation", run.checkpoint)
+def start_transcode_job(frame_stream: DataFrame, run: TranscodeRun, available_now: bool = True, echo: bool = False):
+    writer = frame_stream.writeStream.foreachBatch(transcode_writer(run, echo)).option("checkpointLocation", run.checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -41,3 +41,11 @@ def test_logbook_agrees_with_trips_and_readings(spark, sf001):
     assert _same(tops, book.groupBy("vehicle_id").agg(F.max("max_speed")))
     codes = queries.dtc_code_counts(spark, sf001).select("code")
     assert _same(codes, book.select(F.explode("dtc_codes")).distinct())
+
+
+def test_bridge_prints_each_message_once(spark, sf001, tmp_path, capsys):
+    out = main(["bridge", "--source", sf001, "--out", str(tmp_path), "--console"])
+    main(["bridge", "--source", sf001, "--out", str(tmp_path), "--console"])
+    lines = [x.split(" ", 1) for x in capsys.readouterr().out.splitlines() if x[:1].isdigit()]
+    published = spark.read.parquet(out["json_topic"]).collect()
+    assert sorted(map(tuple, lines)) == sorted((f"{r['partition']}:{r['offset']}", r["value"]) for r in published) != []
