@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 
 # Before a single space that a visible character follows, such a tokenizer's
 # split pattern always starts a new pre-token, whatever stands before it.  So a
@@ -28,7 +28,7 @@ def sized_slices(batch: pa.RecordBatch, column: int, most: int = 1 << 22) -> Ite
     """The batch in runs of rows whose texts or lists in ``column`` have at most
     ``most`` bytes or items together; a longer one comes alone."""
     values = batch.column(column)
-    sizes = values.value_lengths() if pa.types.is_list(values.type) else pa.compute.binary_length(values)
+    sizes = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
     at = done = 0
     while at < batch.num_rows:
