@@ -66,6 +66,40 @@ def has_wrong_type(value: Column, msg: Column) -> Column:
     return F.coalesce(odd_vehicle, F.lit(False)) | F.coalesce(odd_codes, F.lit(False)) | odd_number
 
 
+def in_usual_form(value: Column) -> Column:
+    """JSON text with schema spellings of keys (``fuel_level``) and quoted numbers
+    of number fields (``"12.5"``) put in the form that ``parse_message`` reads.
+
+    The wider rules of proto3 JSON allow both.  Quotes inside a JSON string are
+    escaped, so the patterns match keys only.
+    """
+    fields = [f for top in MESSAGE_FIELDS for f in (top, *top.children)]
+    for f in fields:
+        if f.proto_name != f.json_name:
+            value = F.regexp_replace(value, rf'"{f.proto_name}"(?=\s*:)', f'"{f.json_name}"')
+    numbers = "|".join(f.json_name for f in fields if f.kind in (FLOAT, DOUBLE))
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(value, rf'("(?:{numbers})"\s*:\s*)"({number})"', "$1$2")
+
+
+def has_both_spellings(value: Column) -> Column:
+    """True when an object of the message holds a field under both of its names."""
+
+    def both(text: Column, fields) -> Column:
+        keys = F.json_object_keys(text)
+        found = F.lit(False)
+        for f in fields:
+            if f.proto_name != f.json_name:
+                found = found | (F.array_contains(keys, f.json_name) & F.array_contains(keys, f.proto_name))
+        return F.coalesce(found, F.lit(False))
+
+    found = both(value, MESSAGE_FIELDS)
+    for group in (f for f in MESSAGE_FIELDS if f.kind == "group"):
+        text = F.coalesce(*(F.get_json_object(value, f"$.{name}") for name in (group.json_name, group.proto_name)))
+        found = found | both(text, group.children)
+    return found
+
+
 def is_non_finite(x: Column) -> Column:
     return F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
 

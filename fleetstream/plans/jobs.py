@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetstream.functions.message_json import message_to_json, with_defaults
+from fleetstream.functions.message_json import has_both_spellings, in_usual_form, message_to_json, with_defaults
 from fleetstream.functions.time_buckets import utc_date
 from fleetstream.operators.frames import decode_all, encode_frames
 from fleetstream.operators.history import history_latest, merge_rollups
-from fleetstream.operators.readings import parse_records, reading_columns, route
+from fleetstream.operators.readings import parse_records, reading_columns, readings, route
 from fleetstream.operators.rollup import SUMS_SCHEMA, averages_of_sums, window_averages, window_sums
 from fleetstream.schema import AVG_COLUMNS, ENVELOPE_SCHEMA, FRAME_SCHEMA, MESSAGE_GROUPS, READING_COLUMNS, message_schema
 from fleetstream.session import materialize
@@ -81,16 +81,40 @@ def run_backfill(
     return runs
 
 
+def run_redrive(runs: TopicRuns, window_seconds: int = 5) -> int | None:
+    """Recover quarantined records of ``run_backfill`` that are valid by the wider
+    rules of proto3 JSON, and add their readings to the rollup.
+
+    A record is recovered if it is accepted once its keys and numbers are in the
+    usual form, unless an object in it holds both spellings of a field.  Its
+    reading joins the rollup and it leaves the quarantine in the same step, so a
+    job that is run again, or was broken off, counts nothing twice.  All others
+    stay with their reason.  Returns the run's number, or None if no record was recovered.
+    """
+    value = F.col("value")
+    waiting = quarantined(runs).where(~has_both_spellings(value)).withColumn("value", in_usual_form(value))
+    found = readings(parse_records(waiting)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sums = window_sums(found, window_seconds).withColumns(
+            {"recovered": F.col("n"), "window_date": utc_date(F.col("window_start"))}
+        )
+        return runs.commit({"quarantine": found}, {"sums": (sums, ("window_date",))})
+    finally:
+        found.unpersist()
+
+
 def stored_rollups(runs: TopicRuns) -> DataFrame:
     """The rollup table of ``run_backfill``: one row for each vehicle and window,
-    with the first and last run that brought it readings."""
-    sums = runs.read("sums", SUMS_SCHEMA + ", window_date DATE, run INT")
-    return averages_of_sums(sums, F.min("run").alias("first_run"), F.max("run").alias("last_run"))
+    with the first and last run that brought it readings, and how many of these
+    were recovered from the quarantine."""
+    sums = runs.read("sums", SUMS_SCHEMA + ", recovered BIGINT, window_date DATE, run INT")
+    recovered = F.coalesce(F.sum("recovered"), F.lit(0))
+    return averages_of_sums(sums, F.min("run").alias("first_run"), F.max("run").alias("last_run"), recovered.alias("recovered"))
 
 
 def quarantined(runs: TopicRuns) -> DataFrame:
-    """Rejected JSON records, each once."""
-    return runs.read("quarantine", REJECTS_SCHEMA).drop("run")
+    """Rejected JSON records, each once, without those recovered since."""
+    return runs.new_records(runs.read("quarantine", REJECTS_SCHEMA).drop("run"), "quarantine")
 
 
 def run_transcode(spark: SparkSession, frames: DataFrame, out_root: str) -> TopicRuns:

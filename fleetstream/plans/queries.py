@@ -40,6 +40,7 @@ from fleetstream.sources.topic import distinct_records as _distinct, read_frames
 from fleetstream.streaming import rollup as srl
 from fleetstream.streaming import transcode as stc
 from fleetstream.streaming.chain import run_bridge_and_rollup
+from fleetstream.streaming.fault_events import FaultEventRun, fault_events, start_fault_event_job
 from fleetstream.streaming.vehicle_state import VehicleStateRun, start_vehicle_state_job, vehicle_state
 from fleetstream.sources.topic import stream_frames, stream_messages
 
@@ -173,6 +174,13 @@ def rollup_backfill(spark, tables_dir):
     return jobs.stored_rollups(runs).select(*ROLLUP_COLUMNS)
 
 
+def quarantine_redrive_job(spark, tables_dir):
+    """The rollup table after quarantined records were recovered by wider JSON rules."""
+    runs = jobs.run_backfill(spark, read_messages(spark, tables_dir), new_work_dir(spark, "quarantine_redrive_job"))
+    jobs.run_redrive(runs)
+    return jobs.stored_rollups(runs).select(*ROLLUP_COLUMNS, "recovered")
+
+
 # -- fleet reports -----------------------------------------------------------
 
 def vehicle_activity(spark, tables_dir):
@@ -425,6 +433,13 @@ def vehicle_state_stream(spark, tables_dir):
     return vehicle_state(spark, run)
 
 
+def fault_event_stream(spark, tables_dir):
+    """Trouble codes raised and cleared, as a stream finds them."""
+    run = FaultEventRun(new_work_dir(spark, "fault_event_stream"))
+    start_fault_event_job(_message_stream(spark, tables_dir), run).awaitTermination()
+    return fault_events(spark, run)
+
+
 # -- binary topic ------------------------------------------------------------
 
 def frame_decode_errors(spark, tables_dir):
