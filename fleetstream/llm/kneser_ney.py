@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.llm.common import stage
+from fleetstream.llm.follower_runs import FollowerRuns, context_sums, write_runs, write_values
 from fleetstream.llm.sorted_arrays import (
     PACKED_SCHEMA,
     SortedArrays,
@@ -36,9 +37,8 @@ class Level:
     last token's id; its own id is its position among the sorted keys.  A
     context of starts only has the id after the last n-gram of its length."""
 
-    grams: tuple  # key: count; below the longest n-grams, number of distinct tokens before it
+    grams: tuple  # runs with counts; below the longest n-grams, numbers of distinct tokens before each
     size: int  # distinct n-grams
-    contexts: tuple  # context id: followers' total count, followers seen once, twice, more often
     discounts: tuple[float, float, float]
 
 
@@ -99,6 +99,11 @@ def _find(keys: np.ndarray, table: SortedArrays) -> tuple[np.ndarray, np.ndarray
     return place[inverse], values[inverse]
 
 
+def _place(keys: np.ndarray, runs: FollowerRuns) -> np.ndarray:
+    distinct, inverse = np.unique(keys, return_inverse=True)
+    return runs.find(distinct)[inverse]
+
+
 def _bits(types: int) -> int:
     """How many bits of an n-gram's key the last token's id takes."""
     return max(1, types.bit_length())
@@ -108,7 +113,7 @@ def _keys(contexts: np.ndarray, ids: np.ndarray, bits: int) -> np.ndarray:
     return np.where((contexts < 0) | (ids < 0), -1, (contexts << bits) | ids)
 
 
-def _contexts(ids: np.ndarray, sizes: np.ndarray, tables: list[SortedArrays], starts: list[int], bits: int) -> list[np.ndarray]:
+def _contexts(ids: np.ndarray, sizes: np.ndarray, tables: list[FollowerRuns], starts: list[int], bits: int) -> list[np.ndarray]:
     """The ids of the contexts of one token, of two and so on before each token.
 
     ``tables`` hold the n-grams of two tokens and more, ``starts`` the ids of
@@ -116,11 +121,11 @@ def _contexts(ids: np.ndarray, sizes: np.ndarray, tables: list[SortedArrays], st
     """
     found = [_previous(ids, sizes, starts[0])]
     for table, start in zip(tables, starts[1:]):
-        found.append(_previous(_find(_keys(found[-1], ids, bits), table)[0], sizes, start))
+        found.append(_previous(_place(_keys(found[-1], ids, bits), table), sizes, start))
     return found
 
 
-def _without_first(keys: np.ndarray, tables: list[SortedArrays], starts: list[int], bits: int) -> np.ndarray:
+def _without_first(keys: np.ndarray, tables: list[FollowerRuns], starts: list[int], bits: int) -> np.ndarray:
     """The keys of n-grams less their first token; ``tables`` and ``starts`` are
     those of all shorter n-grams, as for ``_contexts``."""
     last = keys & ((1 << bits) - 1)
@@ -130,7 +135,7 @@ def _without_first(keys: np.ndarray, tables: list[SortedArrays], starts: list[in
     inner = contexts < starts[-1]
     shorter = _without_first(tables[-1].keys_at(contexts[inner]), tables[:-1], starts[:-1], bits)
     place = np.full(len(contexts), starts[-2])
-    place[inner] = _find(shorter, tables[-2])[0] if len(tables) > 1 else shorter
+    place[inner] = _place(shorter, tables[-2]) if len(tables) > 1 else shorter
     return (place[inverse] << bits) | last
 
 
@@ -139,16 +144,32 @@ def _open(folder: str, parts: tuple, width: int) -> SortedArrays:
     return SortedArrays(folder, list(parts), width)
 
 
+@functools.lru_cache(maxsize=16)
+def _open_runs(folder: str, parts: tuple, bits: int) -> FollowerRuns:
+    return FollowerRuns(folder, parts, bits)
+
+
 _WRITTEN = "first long, file string, value_bytes long, size long, n1 long, n2 long, n3 long, n4 long, total long"
 
 
 def _written(folder: str, keys: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Table:
     """Store a part and report it with its counts of counts."""
     name, value_bytes = write_part(folder, keys, values)
-    of = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
     first = int(keys[0]) if len(keys) else 0
-    names = [x.split()[0] for x in _WRITTEN.split(", ")]
-    return pa.table([pa.array([x]) for x in (first, name, value_bytes, len(keys), *of, int(counts.sum()))], names=names)
+    return _row(_WRITTEN, first, name, value_bytes, len(keys), *_sizes(counts))
+
+
+def _sizes(counts: np.ndarray) -> list[int]:
+    """How many counts are one, two, three and four, and their total."""
+    return [*(int((counts == k).sum()) for k in (1, 2, 3, 4)), int(counts.sum())]
+
+
+def _row(schema: str, *values) -> pa.Table:
+    return pa.table([pa.array([x]) for x in values], names=[x.split()[0] for x in schema.split(", ")])
+
+
+_RUNS = "part long, first long, contexts long, file string, size long"
+_VALUES = "counts_file string, large_counts long, sums_file string, large_sums long, n1 long, n2 long, n3 long, n4 long, total long"
 
 
 def train(docs: DataFrame, text: str = "text", order: int = 2) -> Model:
@@ -160,13 +181,16 @@ def train(docs: DataFrame, text: str = "text", order: int = 2) -> Model:
     error is raised if there are too many of them for that.  Tasks
     merge their own counts before the shuffle and send them as packed arrays to
     one of ``spark.sql.shuffle.partitions`` key ranges, so a very frequent word
-    or pair costs one entry for each task.
+    or pair costs one entry for each task.  Workers map the model's files into
+    memory, so the checkpoint folder must be a mounted one.
     """
     if order < 2:
         raise ValueError("the model needs n-grams of two tokens at least")
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_work_dir(spark, "ngrams")
+    if "://" in folder:
+        raise ValueError(f"the model's files are mapped into memory, which needs a mounted checkpoint folder, not {folder}")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
 
@@ -198,7 +222,7 @@ def train(docs: DataFrame, text: str = "text", order: int = 2) -> Model:
 
         def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = _open(folder, word_parts, 1)
-            tables = [_open(folder, parts, 1) for parts in known]
+            tables = [_open_runs(folder, parts, bits) for parts in known]
 
             def grams() -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 for batch in batches:
@@ -216,32 +240,40 @@ def train(docs: DataFrame, text: str = "text", order: int = 2) -> Model:
         keys, counts = unpacked(table)
         return _written(folder, keys, counts[:, None], counts)
 
+    def store_runs(table: pa.Table) -> pa.Table:
+        return _row(_RUNS, table["part"][0].as_py(), *write_runs(folder, unpacked(table)[0], bits))
+
+    def run_parts(written: DataFrame) -> dict[int, tuple]:
+        """The runs' files by part: one row for each."""
+        return {r[0]: tuple(r[1:]) for r in written.select(*(x.split()[0] for x in _RUNS.split(", "))).collect()}
+
+    files: dict[int, dict[int, tuple]] = {}
     for length in range(2, order):
-        grams = stage(counted(length).groupBy("part").applyInArrow(store, _WRITTEN), f"ngrams-{length}-ids")
-        parts = part_list(grams)
-        known.append(tuple(parts))
-        starts.append(sum(p[2] for p in parts))
+        runs = stage(counted(length).groupBy("part").applyInArrow(store_runs, _RUNS), f"ngrams-{length}-ids")
+        files[length] = run_parts(runs)
+        known.append(tuple(files[length].values()))
+        starts.append(sum(p[3] for p in known[-1]))
 
-    both = _WRITTEN + ", context_file string, context_bytes long, contexts long, " + PACKED_SCHEMA
+    both = f"{_RUNS}, {_VALUES}, ending_part int, keys binary, counts binary"
 
     def stored(packs: DataFrame, length: int) -> DataFrame:
-        """Store n-grams and their contexts; also returns the packed counts of
-        distinct tokens before each n-gram that is one token shorter."""
+        """Store the counts of n-grams and of their contexts, and the longest
+        n-grams themselves; shorter ones are stored already.  Also returns the
+        packed counts of distinct tokens before each n-gram that is one token
+        shorter."""
 
         def store_grams(table: pa.Table) -> pa.Table:
+            part = table["part"][0].as_py()
             keys, counts = unpacked(table)
-            row = _written(folder, keys, counts[:, None], counts)
-            context = keys >> bits
-            at = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
-            sums = [np.add.reduceat(x.astype(np.int64), at) for x in (counts, counts == 1, counts == 2, counts > 2)]
-            for name, value in zip(("context_file", "context_bytes"), write_part(folder, context[at], np.stack(sums, 1))):
-                row = row.append_column(name, pa.array([value]))
-            row = row.append_column("contexts", pa.array([len(at)], pa.int64()))
+            runs = write_runs(folder, keys, bits) if length == order else files[length][part]
+            values = *write_values(folder, counts), *write_values(folder, context_sums(keys, counts, bits))
+            row = _row(f"{_RUNS}, {_VALUES}", part, *runs, *values, *_sizes(counts))
             # Each distinct n-gram gives what follows its first token one more predecessor.
-            tables = [_open(folder, parts, 1) for parts in known[: length - 2]]
+            tables = [_open_runs(folder, parts, bits) for parts in known[: length - 2]]
             endings, times = np.unique(_without_first(keys, tables, starts[: length - 1], bits), return_counts=True)
             more = pa.Table.from_batches([packed(endings, times, part_of(endings, length - 1))])
-            # The file's description stands in the first row only.
+            more = more.rename_columns(["ending_part", "keys", "counts"])
+            # The files' description stands in the first row only.
             for name in row.column_names:
                 filler = pa.nulls(len(more) - 1, row.schema.field(name).type)
                 more = more.append_column(name, pa.chunked_array([*row[name].chunks, filler]))
@@ -256,14 +288,11 @@ def train(docs: DataFrame, text: str = "text", order: int = 2) -> Model:
     packs = counted(order)
     for length in range(order, 1, -1):
         found = stored(packs, length)
-        packs = found.select("part", "keys", "counts")
-        files = found.where("file is not null")
-        contexts = files.select(
-            F.shiftright("first", bits).alias("first"), F.col("context_file").alias("file"),
-            F.col("contexts").alias("size"), F.col("context_bytes").alias("value_bytes"),
-        )
-        n = sums(files)
-        levels.insert(0, Level(tuple(part_list(files)), n[4], tuple(part_list(contexts)), discounts(n[:4])))
+        packs = found.select(F.col("ending_part").alias("part"), "keys", "counts")
+        written = found.where("file is not null")
+        parts = written.select("first", "contexts", "file", "size", "counts_file", "large_counts", "sums_file", "large_sums")
+        n = sums(written)
+        levels.insert(0, Level(tuple(tuple(r) for r in parts.collect()), n[4], discounts(n[:4])))
     endings = stage(packs.groupBy("part").applyInArrow(store, _WRITTEN), "ngrams-endings")
     e = sums(endings)
     return Model(
@@ -285,12 +314,16 @@ def chances(contexts: np.ndarray | list[np.ndarray], ids: np.ndarray, model: Mod
     kept = np.dot((once, twice, often), model.ending_discounts) / total
     _, before = _find(ids, _open(model.folder, model.endings, 1))
     chance = _discounted(before[:, 0], model.ending_discounts) / total + (kept if model.types else 1.0) / (model.types + 1)
+    bits = _bits(model.types)
     for level, context in zip(model.levels, np.atleast_2d(contexts)):
-        _, seen = _find(context, _open(model.folder, level.contexts, 4))
+        runs = _open_runs(model.folder, level.grams, bits)
+        distinct, inverse = np.unique(context, return_inverse=True)
+        seen = runs.followers(distinct)[inverse]
         followers = np.maximum(seen[:, 0], 1)
         weight = np.where(seen[:, 0] > 0, seen[:, 1:] @ np.array(level.discounts) / followers, 1.0)
-        _, together = _find(_keys(context, ids, _bits(model.types)), _open(model.folder, level.grams, 1))
-        chance = _discounted(together[:, 0], level.discounts) / followers + weight * chance
+        distinct, inverse = np.unique(_keys(context, ids, bits), return_inverse=True)
+        together = runs.counts(runs.find(distinct))[inverse]
+        chance = _discounted(together, level.discounts) / followers + weight * chance
     return chance
 
 
@@ -302,8 +335,9 @@ def log_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
     offsets = np.cumsum(sizes) - sizes
     base = np.log10((counts + 1) / (model.tokens + model.types + 1))
     shorter = model.levels[:-1]
-    tables = [_open(model.folder, level.grams, 1) for level in shorter]
-    contexts = _contexts(ids, sizes, tables, [model.types, *(level.size for level in shorter)], _bits(model.types))
+    bits = _bits(model.types)
+    tables = [_open_runs(model.folder, level.grams, bits) for level in shorter]
+    contexts = _contexts(ids, sizes, tables, [model.types, *(level.size for level in shorter)], bits)
     chance = chances(contexts, ids, model)
     return (
         sizes,
