@@ -47,10 +47,15 @@ def write_values(folder: str, values: np.ndarray) -> tuple[str, int]:
     return name, len(large)
 
 
+def _mapped(path: str, kind: str, offset: int, size: int) -> np.ndarray:
+    """Part of a file as a plain array, whose lookups cost less than a memmap's."""
+    return np.asarray(np.memmap(path, kind, "r", offset, (size,))) if size else np.zeros(0, kind)
+
+
 class _Values:
     def __init__(self, path: str, size: int, large: int) -> None:
-        self._places, self._large = np.memmap(path, "<i8", "r", 0, (2, large)) if large else np.zeros((2, 0), np.int64)
-        self._small = np.memmap(path, np.uint8, "r", 16 * large, (size,))
+        self._places, self._large = _mapped(path, "<i8", 0, 2 * large).reshape(2, large)
+        self._small = _mapped(path, "u1", 16 * large, size)
 
     def at(self, places: np.ndarray) -> np.ndarray:
         found = self._small[places].astype(np.int64)
@@ -61,15 +66,17 @@ class _Values:
 
 def _search(ids: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """For each i, the first place from low[i] to high[i] whose id is not below wanted[i]."""
-    low, high = low.copy(), high.copy()
-    left = np.flatnonzero(low < high)
-    while len(left):
-        middle = (low[left] + high[left]) >> 1
-        below = ids[middle] < wanted[left]
-        low[left[below]] = middle[below] + 1
-        high[left[~below]] = middle[~below]
-        left = left[low[left] < high[left]]
-    return low
+    found = low.copy()
+    at = np.flatnonzero(low < high)
+    low, high, wanted = low[at], high[at], wanted[at]
+    while len(at):
+        middle = (low + high) >> 1
+        below = ids[middle] < wanted
+        low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+        left = low < high
+        found[at[~left]] = low[~left]
+        at, low, high, wanted = at[left], low[left], high[left], wanted[left]
+    return found
 
 
 class FollowerRuns:
@@ -85,8 +92,8 @@ class FollowerRuns:
         self._ids, self._ends, self._counts, self._sums = [], [], [], []
         for _, contexts, name, size, *values in parts:
             path, kind = os.path.join(folder, name), _kind(1 << bits)
-            self._ids.append(np.memmap(path, kind, "r", 0, (size,)))
-            self._ends.append(np.memmap(path, _kind(size), "r", size * np.dtype(kind).itemsize, (contexts,)))
+            self._ids.append(_mapped(path, kind, 0, size))
+            self._ends.append(_mapped(path, _kind(size), size * np.dtype(kind).itemsize, contexts))
             if values:
                 self._counts.append(_Values(os.path.join(folder, values[0]), size, values[1]))
                 self._sums.append(_Values(os.path.join(folder, values[2]), 3 * contexts, values[3]))
@@ -99,40 +106,42 @@ class FollowerRuns:
         start = np.where(here > 0, ends[np.maximum(here, 1) - 1], 0).astype(np.int64)
         return np.where(contexts - self._first[i] < len(ends), start, end), end
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The position among all n-grams of each of the sorted ``keys``; -1 if absent."""
-        place = np.full(len(keys), -1, np.int64)
+    def _parts(self, keys: np.ndarray):
+        """For each part that sorted ``keys`` fall in: its number, where its keys
+        begin and end, their contexts' runs, and their places, -1 if absent."""
         cuts = np.append(np.searchsorted(keys, self._first << self._bits), len(keys)).tolist()
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
                 ids, wanted = self._ids[i], keys[a:b] & ((1 << self._bits) - 1)
                 start, end = self._runs(i, keys[a:b] >> self._bits)
                 at = _search(ids, start, end, wanted)
-                hit = np.flatnonzero((at < end) & (ids[np.minimum(at, len(ids) - 1)] == wanted))
-                place[a + hit] = self._before[i] + at[hit]
-        return place
+                yield i, a, b, start, end, np.where((at < end) & (ids[np.minimum(at, len(ids) - 1)] == wanted), at, -1)
 
-    def counts(self, places: np.ndarray) -> np.ndarray:
-        """The counts of n-grams at positions from ``find``; 0 for absent ones."""
-        found = np.zeros(len(places), np.int64)
-        known = np.flatnonzero(places >= 0)
-        cuts = np.searchsorted(places[known], self._before).tolist()
-        for values, before, a, b in zip(self._counts, self._before, cuts, cuts[1:]):
-            found[known[a:b]] = values.at(places[known[a:b]] - before)
-        return found
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position among all n-grams of each of the sorted ``keys``; -1 if absent."""
+        place = np.full(len(keys), -1, np.int64)
+        for i, a, b, _, _, at in self._parts(keys):
+            place[a:b] = np.where(at >= 0, at + self._before[i], -1)
+        return place
 
-    def followers(self, contexts: np.ndarray) -> np.ndarray:
-        """For each of the sorted ``contexts``: its followers' total count, and how
-        many distinct ones have a count of one, of two, and above."""
-        found = np.zeros((len(contexts), 4), np.int64)
-        cuts = np.append(np.searchsorted(contexts, self._first), len(contexts)).tolist()
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            start, end = self._runs(i, contexts[a:b])
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions as from ``find`` and counts of n-grams (0 if absent), and four
+        numbers on each one's context, also where only that is known: its
+        followers' total count, and how many of them have a count of one, of two,
+        and above."""
+        place = np.full(len(keys), -1, np.int64)
+        counts = np.zeros(len(keys), np.int64)
+        followers = np.zeros((4, len(keys)), np.int64)
+        for i, a, b, start, end, at in self._parts(keys):
+            hit = np.flatnonzero(at >= 0)
+            place[a + hit] = at[hit] + self._before[i]
+            counts[a + hit] = self._counts[i].at(at[hit])
             known = np.flatnonzero(start < end)
-            at = 3 * (contexts[a:b][known] - self._first[i])
-            found[a + known, :3] = np.stack([self._sums[i].at(at + k) for k in range(3)], 1)
-            found[a + known, 3] = (end - start)[known] - found[a + known, 1] - found[a + known, 2]
-        return found
+            sums = 3 * ((keys[a:b][known] >> self._bits) - self._first[i])
+            for k in range(3):
+                followers[k, a + known] = self._sums[i].at(sums + k)
+            followers[3, a:b] = end - start - followers[1, a:b] - followers[2, a:b]
+        return place, counts, followers
 
     def keys_at(self, places: np.ndarray) -> np.ndarray:
         """The keys at sorted positions."""

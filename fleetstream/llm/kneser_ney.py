@@ -305,25 +305,35 @@ def _discounted(counts: np.ndarray, by: tuple[float, float, float]) -> np.ndarra
     return np.maximum(counts - np.array([0.0, *by])[np.minimum(counts, 3)], 0.0)
 
 
-def chances(contexts: np.ndarray | list[np.ndarray], ids: np.ndarray, model: Model) -> np.ndarray:
-    """The probability of each token after its contexts of one token, of two and
-    so on; -1 is an unknown token or context."""
+def _shortest(ids: np.ndarray, model: Model) -> np.ndarray:
+    """The probability of each token whatever comes before it."""
     # One more type stands for all unknown words, so probabilities add up to 1.
     total, once, twice, often = model.ending_sizes
     total = max(total, 1)
     kept = np.dot((once, twice, often), model.ending_discounts) / total
     _, before = _find(ids, _open(model.folder, model.endings, 1))
-    chance = _discounted(before[:, 0], model.ending_discounts) / total + (kept if model.types else 1.0) / (model.types + 1)
+    return _discounted(before[:, 0], model.ending_discounts) / total + (kept if model.types else 1.0) / (model.types + 1)
+
+
+def _longer(chance: np.ndarray, level: Level, context: np.ndarray, ids: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each token after a context, given that after one token
+    less, and the ids of the n-grams that they make."""
     bits = _bits(model.types)
+    # The id after the last word's follows no context, so it stands for unknown words.
+    keys, inverse = np.unique(_keys(context, np.where(ids < 0, model.types, ids), bits), return_inverse=True)
+    place, together, (total, *seen) = _open_runs(model.folder, level.grams, bits).look_up(keys)
+    followers = np.maximum(total, 1)
+    weight = np.where(total > 0, np.dot(level.discounts, seen) / followers, 1.0)
+    own = _discounted(together, level.discounts) / followers
+    return own[inverse] + weight[inverse] * chance, place[inverse]
+
+
+def chances(contexts: np.ndarray | list[np.ndarray], ids: np.ndarray, model: Model) -> np.ndarray:
+    """The probability of each token after its contexts of one token, of two and
+    so on; -1 is an unknown token or context."""
+    chance = _shortest(ids, model)
     for level, context in zip(model.levels, np.atleast_2d(contexts)):
-        runs = _open_runs(model.folder, level.grams, bits)
-        distinct, inverse = np.unique(context, return_inverse=True)
-        seen = runs.followers(distinct)[inverse]
-        followers = np.maximum(seen[:, 0], 1)
-        weight = np.where(seen[:, 0] > 0, seen[:, 1:] @ np.array(level.discounts) / followers, 1.0)
-        distinct, inverse = np.unique(_keys(context, ids, bits), return_inverse=True)
-        together = runs.counts(runs.find(distinct))[inverse]
-        chance = _discounted(together, level.discounts) / followers + weight * chance
+        chance, _ = _longer(chance, level, context, ids, model)
     return chance
 
 
@@ -334,11 +344,10 @@ def log_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, ...]:
     counts = counts[:, 0]
     offsets = np.cumsum(sizes) - sizes
     base = np.log10((counts + 1) / (model.tokens + model.types + 1))
-    shorter = model.levels[:-1]
-    bits = _bits(model.types)
-    tables = [_open_runs(model.folder, level.grams, bits) for level in shorter]
-    contexts = _contexts(ids, sizes, tables, [model.types, *(level.size for level in shorter)], bits)
-    chance = chances(contexts, ids, model)
+    chance, context = _shortest(ids, model), _previous(ids, sizes, model.types)
+    for level in model.levels:
+        chance, grams = _longer(chance, level, context, ids, model)
+        context = _previous(grams, sizes, level.size)
     return (
         sizes,
         np.add.reduceat((counts > 0).astype(np.int64), offsets),

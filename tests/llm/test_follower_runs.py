@@ -28,12 +28,11 @@ def test_lookups_equal_a_dictionary(tmp_path, seed):
     places = runs.find(wanted)
     order = {k: i for i, k in enumerate(keys.tolist())}
     assert places.tolist() == [order.get(k, -1) for k in wanted.tolist()]
-    assert runs.counts(places).tolist() == [table.get(k, 0) for k in wanted.tolist()]
+    found, counts, followers = runs.look_up(wanted)
+    assert found.tolist() == places.tolist()
+    assert counts.tolist() == [table.get(k, 0) for k in wanted.tolist()]
     assert runs.keys_at(np.arange(len(keys))).tolist() == keys.tolist()
 
-    contexts = np.arange(-1, 1300)
-    expected = []
-    for c in contexts.tolist():
-        found = [n for k, n in table.items() if k >> BITS == c]
-        expected.append([sum(found), found.count(1), found.count(2), sum(n > 2 for n in found)])
-    assert runs.followers(contexts).tolist() == expected
+    for key, sums in zip(wanted.tolist(), followers.T.tolist()):
+        same = [n for k, n in table.items() if k >> BITS == key >> BITS]
+        assert sums == [sum(same), same.count(1), same.count(2), sum(n > 2 for n in same)]
