@@ -146,9 +146,13 @@ def json_round_trip(messages: DataFrame) -> DataFrame:
     fields that are left out filled with their defaults on both sides, so a
     field that the export forgets shows.
     """
+    # The text is read back in a step of its own: with_defaults refers to every field,
+    # and each would otherwise export and parse the whole message again.
     back = F.from_json(message_to_json(F.col("msg")), message_schema())
-    both = messages.select("partition", "offset", with_defaults(F.col("msg")).alias("a"), with_defaults(back).alias("b"))
-    same = F.coalesce(_canonical_text(F.col("a")) == _canonical_text(F.col("b")), F.lit(False))
+    both = messages.select(
+        "partition", "offset", _canonical_text(with_defaults(F.col("msg"))).alias("sent"), back.alias("back")
+    )
+    same = F.coalesce(F.col("sent") == _canonical_text(with_defaults(F.col("back"))), F.lit(False))
     return both.select("partition", "offset", same.alias("same"))
 
 

@@ -34,3 +34,8 @@ def test_trips_and_round_trip_need_no_join(spark, sf01):
     for query in (queries.trip_sessions, queries.binary_round_trip):
         assert "Join" not in _plan(query(spark, sf01))
     assert "SortAggregate" not in _plan(queries.window_averages(spark, sf01))
+
+
+def test_json_round_trip_parses_each_message_and_its_export_once(spark, sf01):
+    plan = queries.json_round_trip(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2
